@@ -36,6 +36,8 @@ def parse_setting(kind: Any, text: str) -> Any:
         return _SWITCHES[text.lower()]
     if kind is datetime:
         return as_utc(datetime.fromisoformat(text))
+    if get_origin(kind) is tuple:
+        return tuple(parse_setting(get_args(kind)[0], part) for part in text.split(","))
     return json.loads(text) if get_origin(kind) is dict else kind(text)
 
 

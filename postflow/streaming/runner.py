@@ -1,5 +1,6 @@
 """Start a stream, hand its batches to a function, and always stop it again."""
 
+import threading
 import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -18,6 +19,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,7 @@ class StreamJob:
         else:
             writer = writer.trigger(availableNow=True)
             writer = writer.foreachBatch(paced(self.handle, self.pace_seconds))
-        with _unless_set(self.rows.sparkSession, _STATE_ON_DISK):
+        with _starting, _unless_set(self.rows.sparkSession, _STATE_ON_DISK):
             query = writer.start(outputMode=self.output_mode, checkpointLocation=self.checkpoint)
         try:
             yield query

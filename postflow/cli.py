@@ -110,7 +110,8 @@ def _consume(arguments: argparse.Namespace) -> None:
 
 def _relay(arguments: argparse.Namespace) -> None:
     """Run the producer and the consumer together, on one topic."""
-    sending, storing = _settings(ProducerSettings, arguments), _settings(ConsumerSettings, arguments)
+    sending = _settings(ProducerSettings, arguments)
+    storing = _settings(ConsumerSettings, arguments)
     with _session(arguments, "relay", sending.broker, storing.collection) as spark:
         relay(spark, sending, storing)
 

@@ -12,9 +12,9 @@ def is_blank(text: Column | str) -> Column:
     return ~F.rlike(text, F.lit(f"[^{_WHITE_SPACE}]"))
 
 
-def title_key(title: Column | str) -> Column:
-    """A title in lower case with single spaces, under which its reposts meet."""
-    return F.trim(F.regexp_replace(F.lower(title), f"[{_WHITE_SPACE}]+", " "))
+def normalised(text: Column | str) -> Column:
+    """Text in lower case with single spaces: the form in which its stray spellings meet."""
+    return F.trim(F.regexp_replace(F.lower(text), f"[{_WHITE_SPACE}]+", " "))
 
 
 def terms(title: Column | str) -> Column:
@@ -22,6 +22,11 @@ def terms(title: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(title), F.lit(TERM_PATTERN), 0)
 
 
+def distinct_terms(title: Column | str) -> Column:
+    """Each of the title's terms once. A null title has none."""
+    return F.array_distinct(terms(F.coalesce(title, F.lit(""))))
+
+
 def fingerprint(content: Column | str) -> Column:
     """32 bytes that stand in for text or bytes of any length; null for null."""
     return F.unhex(F.sha2(content, 256))

@@ -48,5 +48,5 @@ def _ascii_string(text: Column) -> Column:
 
 def _escape_run(run: Column) -> Column:
     """Keep a printable ASCII run; spell any other as UTF-16 units, which yields surrogate pairs."""
-    units = F.lower(F.hex(F.encode(run, "UTF-16BE")))
+    units = F.translate(F.hex(F.encode(run, "UTF-16BE")), "ABCDEF", "abcdef")
     return F.when(run.rlike("^[ -~]"), run).otherwise(F.regexp_replace(units, "....", r"\\u$0"))

@@ -63,12 +63,12 @@ class _Split:
         self.modularity: float = self._gains["modularity"]
 
     def is_settled(self, tolerance: float, patient: bool) -> bool:
-        """No single step is worth taking and, for the patient, neither are all small ones at once."""
+        """No single step is worth taking and, if ``patient``, neither are all of them at once."""
         together = self._gains["merge_gain"] + self._gains["move_gain"]
         return self._gains["top_gain"] <= tolerance and not (patient and together > 10 * tolerance)
 
     def after_steps(self, share: float, seed: int) -> DataFrame:
-        """The members after a share of the better kind of steps or, at share 0, the one best step."""
+        """The members after a share of the better kind of steps or, at 0, the one best step."""
         steps = self._steps.rows.where("gain > 0")
         if share:
             merging = self._gains["merge_gain"] > self._gains["move_gain"]
@@ -78,10 +78,9 @@ class _Split:
             steps = steps.orderBy(F.desc("gain"), "merges", "mover").limit(1)
             merging = steps.first().merges
         moved = F.col("community" if merging else "node") == F.col("mover")
+        target = f"coalesce(target, concat({seed}, ':', node))"
         return self.members.rows.join(steps, moved, "left").selectExpr(
-            "node",
-            "strength",
-            f"if(mover IS NULL, community, coalesce(target, concat({seed}, ':', node))) AS community",
+            "node", "strength", f"if(mover IS NULL, community, {target}) AS community"
         )
 
     def discard(self) -> None:
@@ -95,8 +94,9 @@ class _Split:
         """
         total, members = f"{arcs.measures['total']}D", self.members.for_join()
         sizes = self.members.rows.groupBy("community").agg(F.expr("sum(strength) AS size"))
+        sources = members.selectExpr("node AS src", "strength", "community AS home")
         ties = (
-            arcs.rows.join(members.selectExpr("node AS src", "strength", "community AS home"), "src")
+            arcs.rows.join(sources, "src")
             .join(members.selectExpr("node AS dst", "community AS target"), "dst")
             .selectExpr(
                 "stack(2, false, src, strength, true, home, NULL) AS (merges, mover, strength)",

@@ -3,6 +3,8 @@
 Every step is saved to shared storage, so plans stay short and a lost executor costs one step.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,10 +48,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Going back from the smallest graph, each node inherits the component of the node it joined.
     labels = choices.pop()
     for chosen in reversed(choices):
-        labels = Saved(
-            chosen.rows.join(labels.for_join().toDF("component", "final"), "component", "left")
-            .selectExpr("node", "coalesce(final, component) AS component")
-        )
+        joined = chosen.rows.join(labels.for_join().toDF("component", "final"), "component", "left")
+        labels = Saved(joined.selectExpr("node", "coalesce(final, component) AS component"))
     return labels.rows
 
 
@@ -57,8 +57,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0009
     """Each ``node`` and its ``rank``, for edges with a ``weight``. The ranks sum to 1.
 
     Nodes without outgoing edges give their rank to all nodes alike. That only scales the solution,
-    so the iteration is ``x = 1 + damping * inflow(x)`` with one division at the end. It stops when
-    no value rises by more than ``tolerance``, which then bounds every node's relative error.
+    so the iteration is ``x = 1 + damping * inflow(x)`` with one division at the end.
+
+    It stops once every node's relative error is provably within ``tolerance``. The last step's
+    greatest rise is one bound on that error. Its greatest relative rise times the number of steps
+    is another, which needs no more steps for a large graph than for a small one.
     """
     links = Saved(_links(edges, damping), lanes=F.max("lane") + 1)
     ranks = Saved(
@@ -73,7 +76,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0009
         F.expr("max(if(share = 0, x, NULL)) AS x_before"),
         F.expr("max(if(share = 0, last_lane, NULL)) AS last_lane"),
     ]
-    while True:
+    for steps in count(STEPS_PER_SAVE, STEPS_PER_SAVE):
         current = ranks.rows
         for _ in range(STEPS_PER_SAVE):
             senders = current.withColumnRenamed("node", "src")
@@ -81,12 +84,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0009
                 senders = senders.selectExpr("*", "explode(sequence(0L, last_lane)) AS lane")
             on = ["src", "lane"] if in_lanes else "src"
             current = senders.join(table, on).groupBy(node).agg(*update)
-        stepped = Saved(current, rise=F.expr("max(x - x_before)"), total=F.sum("x"))
+        error = F.expr(f"least(max(x - x_before), {steps} * max(x / x_before - 1))")
+        stepped = Saved(current, error=error, total=F.sum("x"))
         ranks.discard()
         ranks = stepped
-        if (ranks.measures["rise"] or 0) <= tolerance:
-            total = F.lit(ranks.measures["total"]).cast("double")
-            return ranks.rows.select("node", (F.col("x") / total).alias("rank"))
+        if (ranks.measures["error"] or 0) <= tolerance:
+            break
+    total = F.lit(ranks.measures["total"]).cast("double")
+    return ranks.rows.select("node", (F.col("x") / total).alias("rank"))
 
 
 def _links(edges: DataFrame, damping: float) -> DataFrame:

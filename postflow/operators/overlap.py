@@ -30,29 +30,34 @@ def overlapping_pairs(holdings: DataFrame, meet: Column | None = None) -> DataFr
     crowded = materialize(_with_crowds(holdings))
     heaviest = lookup(
         crowded.groupBy("member")
-        .agg(F.expr("max((weight, token)) AS top"), F.expr("min((weight, token)) AS bottom"))
+        .agg(
+            F.expr("max((weight, token)) AS top"),
+            F.expr("min((weight, token)) AS bottom"),
+            F.expr("count(*) AS held"),
+        )
         .where("top != bottom")
         .drop("bottom")
     )
     light = crowded.join(heaviest, "member").where("token != top.token")
+    both = "(a.held, a.member), (b.held, b.member)"
     proposed = (
         _meetings(light)
         .where(meet)
         .groupBy(
-            F.expr("least(a.member, b.member) AS first"),
-            F.expr("greatest(a.member, b.member) AS second"),
+            F.expr(f"least({both}).member AS quiet"),
+            F.expr(f"greatest({both}).member AS busy"),
             # Of the two heaviest tokens, only the lighter can be held by both.
             F.expr("least(a.top, b.top).token AS left_out"),
         )
         .agg(F.expr(f"{shared} AS light_tokens"))
     )
-    both_hold = F.expr("b.member = second AND b.token = left_out AND b.cell = a.cell")
+    # The look-up starts from the quiet member, so a busy one's cells are not copied to each pair.
+    quiet_holds = F.expr("a.member = quiet AND a.token = left_out")
+    busy_holds = F.expr("b.member = busy AND b.token = left_out AND b.cell = a.cell")
     return (
-        proposed.join(
-            crowded.alias("a"), F.expr("a.member = first AND a.token = left_out"), "left"
-        )
-        .join(crowded.alias("b"), both_hold & meet, "left")
-        .groupBy("first", "second")
+        proposed.join(crowded.alias("a"), quiet_holds, "left")
+        .join(crowded.alias("b"), busy_holds & meet, "left")
+        .groupBy(F.expr("least(quiet, busy) AS first"), F.expr("greatest(quiet, busy) AS second"))
         .agg(F.expr("max(light_tokens + int(b.member IS NOT NULL)) AS shared"))
         .where("shared >= 2")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's greatest row by the ``order`` columns. Nulls are lowest; text is in code points."""
+    """Each key's greatest row by ``order``. Nulls are lowest, and text sorts by code point."""
     return _extreme_row(F.max, rows, keys, order)
 
 

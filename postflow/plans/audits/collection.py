@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.functions.clock import MICROS, utc_day
+from postflow.functions.clock import HOUR, MICROS, utc_day
 from postflow.functions.text import is_blank
 from postflow.operators.codec import decode
 from postflow.operators.ordering import values_at_ranks
+from postflow.operators.picking import least_row
 from postflow.operators.posts import with_stamp
 from postflow.schemas import POST, POST_FIELDS, subset
 from postflow.sources.tables import read_table
@@ -24,7 +25,8 @@ def trace_posts(sightings: DataFrame, records: DataFrame, documents: DataFrame)
         .unionByName(documents.selectExpr("id", "'stored' AS stage"))
         .where("id IS NOT NULL")
     )
-    counts = (F.expr(f"count_if(stage = '{at}') AS {at}_rows") for at in ("feed", "topic", "stored"))
+    stages = ("feed", "topic", "stored")
+    counts = (F.expr(f"count_if(stage = '{stage}') AS {stage}_rows") for stage in stages)
     status = """
         CASE WHEN stored_rows = 0 AND topic_rows = 0 THEN 'not_published'
              WHEN stored_rows = 0 THEN 'not_stored'
@@ -35,7 +37,7 @@ def trace_posts(sightings: DataFrame, records: DataFrame, documents: DataFrame)
 
 
 def reconcile_feed_topic_collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace every post through feed, topic and collection to see where it was lost or multiplied."""
+    """Trace every post from feed to collection to see where it was lost or multiplied."""
     stages = ("feed_posts", "topic_records", "stored_posts")
     return trace_posts(*(read_table(spark, data_dir, name) for name in stages))
 
@@ -98,3 +100,34 @@ def field_profile(documents: DataFrame) -> DataFrame:
 def collection_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the stored fields day by day, to see when lenient decoding let odd values in."""
     return field_profile(read_table(spark, data_dir, "stored_posts"))
+
+
+def exposure(documents: DataFrame, notices: DataFrame) -> DataFrame:
+    """Per reason of a post's first notice: how long it had been stored, and if it came back."""
+    about_posts = notices.where("post_id IS NOT NULL").drop("author")
+    first_notices = least_row(about_posts, ["post_id"], ["noticed_at", "removal_id"])
+    stays = (
+        with_stamp(documents)
+        .groupBy("id")
+        .agg(F.expr("min(stamp) AS first_stored"), F.expr("max(stamp) AS last_stored"))
+    )
+    hours = f"(unix_micros(noticed_at) - unix_micros(first_stored)) / {HOUR * MICROS} AS hours"
+    return (
+        first_notices.join(stays, F.expr("post_id = id"), "left")
+        .selectExpr("*", hours)
+        .groupBy("reason")
+        .agg(
+            F.expr("count(*) AS removed_posts"),
+            F.expr("count(id) AS stored_count"),
+            F.expr("count_if(last_stored > noticed_at) AS stored_after_notice"),
+            F.expr("avg(hours) FILTER (WHERE hours >= 0) AS mean_hours"),
+            F.expr("max(hours) FILTER (WHERE hours >= 0) AS max_hours"),
+        )
+    )
+
+
+def removal_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long removed posts were stored before their notice, and which were stored after."""
+    return exposure(
+        read_table(spark, data_dir, "stored_posts"), read_table(spark, data_dir, "removals")
+    )

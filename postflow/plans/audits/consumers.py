@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from postflow.functions.clock import utc_day
 from postflow.operators.intervals import join_intervals
+from postflow.operators.logs import committed
 from postflow.operators.ordering import Ordering, block_of
 from postflow.schemas import PARTITION, POSITION
-from postflow.sources.tables import committed, read_table
+from postflow.sources.tables import read_table
 from postflow.storage import materialize
 
 
@@ -117,3 +118,31 @@ def outages(batches: DataFrame) -> DataFrame:
 def sink_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the progress log into sink outages: unbroken runs of skipped batches."""
     return outages(read_table(spark, data_dir, "consumer_batches"))
+
+
+def uneven_stretches(batches: DataFrame) -> DataFrame:
+    """Each stretch of offsets that a consumer's attempts covered twice or more, or passed over.
+
+    A range adds one read at its start and takes one away at its end. Where one batch ends and the
+    next begins these cancel out, so a healthy log shrinks to two rows per partition.
+    """
+    reader = ["consumer", *PARTITION]
+    steps = materialize(
+        batches.where("from_offset < until_offset")
+        .distinct()
+        .selectExpr(*reader, "stack(2, from_offset, 1, until_offset, -1) AS (at, step)")
+        .groupBy(*reader, "at")
+        .agg(F.expr("sum(step) AS step"))
+        .where("step != 0")
+    )
+    in_order = Ordering(reader, "at", block_of("at"))
+    return (
+        in_order.with_previous(in_order.sum_before(steps, F.col("step"), "reads"), "at")
+        .where("previous IS NOT NULL AND reads != 1")
+        .selectExpr(*reader, "previous.at AS from_offset", "at AS until_offset", "reads")
+    )
+
+
+def offset_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the offsets that a consumer read again, a source of copies, or never read at all."""
+    return uneven_stretches(read_table(spark, data_dir, "consumer_batches"))

@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.schemas import PARTITION
+from postflow.functions.clock import utc_day
+from postflow.operators.codec import decode
+from postflow.operators.logs import offset_bounds
+from postflow.schemas import PARTITION, POSITION, POST, subset
 from postflow.sources.tables import read_table
+from postflow.storage import lookup
 
 
 def delivery_summary(acks: DataFrame) -> DataFrame:
@@ -27,10 +31,45 @@ def delivery_summary(acks: DataFrame) -> DataFrame:
         F.expr("min(lowest) FILTER (WHERE arrived) AS first_offset"),
         F.expr("max(highest) FILTER (WHERE arrived) AS last_offset"),
         F.expr("sum(if(arrived, 0, reports)) / sum(reports) AS failure_rate"),
-        F.expr("min_by(error_code, (-reports, error_code)) FILTER (WHERE NOT arrived) AS top_error"),
+        F.expr("min_by(error_code, (arrived, -reports, error_code)) AS top_error"),
     )
 
 
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up by topic and partition what arrived, at which offsets, and what failed why."""
     return delivery_summary(read_table(spark, data_dir, "delivery_acks"))
+
+
+def checked_deliveries(acks: DataFrame, records: DataFrame) -> DataFrame:
+    """Give each report of a delivery a ``verdict``, by what the log holds at its position.
+
+    ``confirmed``   the post that was reported.
+    ``other_post``  a different post.
+    ``unreadable``  a payload without an id.
+    ``expired``     nothing, and the position is below the partition's oldest record.
+    ``missing``     nothing, although retention does not explain it.
+    """
+    reports = acks.where("error_code IS NULL").dropna(subset=POSITION).distinct()
+    logged = decode(records, subset(POST, "id")).selectExpr(*POSITION, "id", "true AS retained")
+    verdict = """
+        CASE WHEN id = post_id THEN 'confirmed'
+             WHEN id != post_id THEN 'other_post'
+             WHEN retained THEN 'unreadable'
+             WHEN msg_offset < lowest THEN 'expired'
+             ELSE 'missing' END AS verdict
+    """
+    return (
+        reports.join(logged, list(POSITION), "left")
+        .join(lookup(offset_bounds(records)), list(PARTITION), "left")
+        .selectExpr(*acks.columns, verdict)
+    )
+
+
+def verify_delivery_acks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check per day whether the messages that senders took for delivered are really in the log."""
+    checked = checked_deliveries(
+        read_table(spark, data_dir, "delivery_acks"), read_table(spark, data_dir, "topic_records")
+    )
+    return checked.groupBy("topic", utc_day("reported_at").alias("day"), "verdict").agg(
+        F.expr("count(*) AS reports"), F.expr("count(DISTINCT post_id) AS posts")
+    )

@@ -8,7 +8,7 @@ from postflow.functions.members import json_type, marked_members, unmarked
 from postflow.functions.text import fingerprint
 from postflow.operators.codec import decode
 from postflow.operators.intervals import join_intervals
-from postflow.operators.ordering import Ordering, block_of
+from postflow.operators.logs import log_order
 from postflow.schemas import PARTITION, POSITION, POST, POST_FIELDS, subset
 from postflow.sources.tables import read_table
 from postflow.storage import materialize
@@ -18,8 +18,7 @@ SILENCE_SECONDS = 600
 
 def offset_gaps(records: DataFrame, acks: DataFrame) -> DataFrame:
     """Each run of offsets missing between two records, with how many of them were acknowledged."""
-    log_order = Ordering(PARTITION, "msg_offset", block_of("msg_offset"))
-    neighbours = log_order.with_previous(
+    neighbours = log_order().with_previous(
         records.select(*POSITION, "msg_timestamp"), "msg_offset", "msg_timestamp"
     )
     gaps = materialize(
@@ -49,7 +48,7 @@ def offset_gaps(records: DataFrame, acks: DataFrame) -> DataFrame:
 
 
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the holes that a consumer passes over silently, and the delivered messages lost in them."""
+    """Find the holes that consumers skip silently, and the delivered messages lost in them."""
     return offset_gaps(
         read_table(spark, data_dir, "topic_records"), read_table(spark, data_dir, "delivery_acks")
     )
@@ -108,7 +107,8 @@ def daily_load(records: DataFrame) -> DataFrame:
         F.expr("max(size) AS largest_payload"),
         F.expr("max(sent) AS peak_minute_records"),
     )
-    return days.selectExpr("*", "records / avg(records) OVER (PARTITION BY topic, day) AS load_ratio")
+    topic_mean = F.avg("records").over(Window.partitionBy("topic", "day"))
+    return days.withColumn("load_ratio", F.col("records") / topic_mean)
 
 
 def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:

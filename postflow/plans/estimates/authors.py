@@ -37,6 +37,6 @@ def rolling_authors(sketches: DataFrame) -> DataFrame:
 
 
 def approx_rolling_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per channel and day, and estimate daily and weekly authors from those alone."""
+    """Store a sketch per channel and day, and estimate daily and weekly authors from them."""
     sketches = daily_sketches(read_table(spark, data_dir, "stored_posts"))
     return rolling_authors(write_table(sketches, run_folder(spark, "authors") / "sketches"))

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions.clock import utc_day
+from postflow.operators.logs import committed, offset_bounds
+from postflow.operators.moderation import moderate
 from postflow.schemas import PARTITION, POST_FIELDS
 from postflow.settings import PACE_SECONDS, TOPIC, ConsumerSettings
-from postflow.sources.tables import committed, read_table, read_topic, table_path
+from postflow.sources.tables import read_table, read_topic, table_path
 from postflow.storage import Folder, materialize, run_folder, write_table
 from postflow.streaming.consumer import Consumer
-from postflow.streaming.deliveries import offset_bounds
 
 POSITIONED_POST = ("msg_partition", "msg_offset", *POST_FIELDS)
 REPLAY_TIME = datetime(2025, 4, 14, 18, tzinfo=UTC)
@@ -30,7 +31,8 @@ def settings_in(folder: Folder, broker: Folder | str, **changes: Any) -> Consume
     )
 
 
-def _retained_log(data_dir: str) -> str:
+def retained_log(data_dir: str) -> str:
+    """The address under which the stored log can be read as a broker."""
     return table_path(data_dir, "topic_records")
 
 
@@ -43,8 +45,8 @@ def _consume(spark: SparkSession, settings: ConsumerSettings, **extras: Any) ->
 def consume_topic_to_collection(
     spark: SparkSession, data_dir: str, topic: str = TOPIC
 ) -> DataFrame:
-    """Stream a topic into a new collection: one stamped document per record, bad payloads as nulls."""
-    settings = settings_in(run_folder(spark, "consume"), _retained_log(data_dir), topic=topic)
+    """Stream a topic into a new collection: one stamped document per record, however bad."""
+    settings = settings_in(run_folder(spark, "consume"), retained_log(data_dir), topic=topic)
     return _consume(spark, settings).stored()
 
 
@@ -59,7 +61,7 @@ def consume_rate_limited(
         batch_limit = max(1, (read_topic(spark, data_dir, TOPIC).count() + 3) // 4)
     settings = settings_in(
         run_folder(spark, "rate-limited"),
-        _retained_log(data_dir),
+        retained_log(data_dir),
         keep_position=True,
         batch_limit=batch_limit,
         pace_seconds=pace_seconds,
@@ -77,35 +79,17 @@ def replay_from_time(
     """
     folder = run_folder(spark, "replay")
     settings = settings_in(
-        folder, _retained_log(data_dir), keep_position=True, start_time=start_time
+        folder, retained_log(data_dir), keep_position=True, start_time=start_time
     )
     stored = _consume(spark, settings).stored()
     return stored.select("msg_partition", "msg_offset", "msg_timestamp", *POST_FIELDS)
 
 
-def consume_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set malformed and mistyped messages aside unchanged, and show where each record went."""
-    folder = run_folder(spark, "quarantine")
-    settings = settings_in(
-        folder, _retained_log(data_dir), quarantine=f"{folder}/quarantine", **EXACTLY_ONCE
-    )
-    consumer = _consume(spark, settings)
-    accepted = consumer.stored().selectExpr(*POSITIONED_POST, "'collection' AS destination")
-    rejected = consumer.quarantined().selectExpr(
-        "msg_partition",
-        "msg_offset",
-        "'quarantine' AS destination",
-        "fault",
-        "length(msg_value) AS payload_bytes",
-    )
-    return rejected.unionByName(accepted, allowMissingColumns=True)
-
-
 def consume_and_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all topics' posts, archive their raw records by day, and compare what the two hold."""
     folder = run_folder(spark, "archive")
     settings = settings_in(
-        folder, _retained_log(data_dir), topic=None, archive=f"{folder}/archive", **EXACTLY_ONCE
+        folder, retained_log(data_dir), topic=None, archive=f"{folder}/archive", **EXACTLY_ONCE
     )
     consumer = _consume(spark, settings)
     archived = (
@@ -134,7 +118,7 @@ def consume_past_lost_offsets(
     reports = []
     for name in consumers:
         starts = materialize(_saved_positions(batches.where(F.col("consumer") == name), retained))
-        settings = settings_in(folder / name, _retained_log(data_dir), keep_position=True)
+        settings = settings_in(folder / name, retained_log(data_dir), keep_position=True)
         stored = _consume(spark, settings, positions=starts).stored()
         saved = write_table(_progress_since(starts, stored), folder / name / "positions")
         reports.append(saved.select(F.lit(name).alias("consumer"), "*").drop("topic"))
@@ -179,8 +163,22 @@ def with_channel_facts(posts: DataFrame, channels: DataFrame) -> DataFrame:
 def stream_enrich_with_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each message with its channel's category and size, and its score relative to that."""
     channels = read_table(spark, data_dir, "channels")
-    settings = settings_in(run_folder(spark, "enrich"), _retained_log(data_dir), keep_position=True)
+    settings = settings_in(run_folder(spark, "enrich"), retained_log(data_dir), keep_position=True)
     consumer = _consume(spark, settings, enrich=lambda posts: with_channel_facts(posts, channels))
     return consumer.stored().select(
         *POSITIONED_POST, "listed", "category", "subscribers", "score_per_thousand"
     )
+
+
+def consume_without_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Honour removal notices on the way in, so that a replay cannot bring removed posts back."""
+    notices = read_table(spark, data_dir, "removals")
+
+    def admissible(posts: DataFrame) -> DataFrame:
+        kept = moderate(posts, notices).where("NOT removed")
+        return kept.selectExpr(*posts.columns, "erased AS author_erased")
+
+    folder = run_folder(spark, "moderated")
+    settings = settings_in(folder, retained_log(data_dir), keep_position=True)
+    stored = _consume(spark, settings, enrich=admissible).stored()
+    return stored.select(*POSITIONED_POST, "author_erased")

@@ -10,7 +10,7 @@ from postflow.storage import Folder, run_folder
 
 
 def land_lines(lines: DataFrame, landing: Folder) -> None:
-    """Write ``raw_line`` as text, in a subfolder per ``file_name`` so that big exports can split."""
+    """Write ``raw_line`` as text, in a subfolder per ``file_name`` so that exports can split."""
     # To JSON, CR and LF are alike; swapping them keeps a line in one piece and its meaning intact.
     text = lines.select("file_name", F.translate("raw_line", "\n", "\r"))
     text.write.partitionBy("file_name").text(landing.path, lineSep="\n")
@@ -53,7 +53,7 @@ def import_lines(landing: Folder, target: Folder) -> DataFrame:
 
 
 def import_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the exported feed lines as files, import them, and return each line's status and post."""
+    """Land the exported lines as files, import them, and return each line's status and post."""
     folder = run_folder(spark, "import")
     land_lines(read_table(spark, data_dir, "feed_lines"), folder / "landing")
     return import_lines(folder / "landing", folder / "imported").drop("raw_line")

@@ -37,8 +37,8 @@ def preview_posts(spark: SparkSession, data_dir: str, topic: str = TOPIC) -> Dat
     """Print and return a topic's size and its first twenty records. Only those are decoded."""
     records, log_order = read_topic(spark, data_dir, topic), ("msg_partition", "msg_offset")
     size = records.count()
-    first = materialize(records.select(*log_order, "msg_value").sort(*log_order).limit(PREVIEW_ROWS))
-    posts = decode(first).select(*log_order, *POST_FIELDS)
+    first = records.select(*log_order, "msg_value").sort(*log_order).limit(PREVIEW_ROWS)
+    posts = decode(materialize(first)).select(*log_order, *POST_FIELDS)
     print_preview(posts.sort(*log_order), topic, size)
     return posts.withColumn("batch_rows", F.lit(size).cast("long"))
 

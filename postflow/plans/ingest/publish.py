@@ -33,7 +33,7 @@ def publish_feed_to_topic(spark: SparkSession, data_dir: str, channel: str = CHA
 
 
 def publish_changes_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the watched channels by post id, with a restart halfway, never repeating a message."""
+    """Publish the watched channels by post id, restarting halfway, and repeat no message."""
     deliveries = by_fetch_time(read_table(spark, data_dir, "feed_posts"), portions=2)
     watched = read_table(spark, data_dir, "channels").where("watched")
     folder = run_folder(spark, "publish-changes")

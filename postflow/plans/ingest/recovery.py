@@ -8,12 +8,12 @@ from pyspark.sql.types import StructType
 
 from postflow.operators.codec import decode, encode, flatten, stamp
 from postflow.operators.intervals import join_coverage
-from postflow.operators.ordering import Ordering, block_of
+from postflow.operators.logs import committed_intervals, log_order
 from postflow.operators.picking import greatest_row
 from postflow.schemas import ENVELOPE, PARTITION, POSITION, POST, POST_FIELDS, subset
 from postflow.sinks.collections import Collection, FolderCollection
 from postflow.sinks.versioned import VersionedTable
-from postflow.sources.tables import committed, read_table
+from postflow.sources.tables import read_table
 from postflow.sources.topics import FolderTopics, Topics
 from postflow.storage import (
     Folder,
@@ -32,7 +32,7 @@ RECOVERED = StructType([*subset(ENVELOPE, *POSITION).add("batch_id", "long"), *P
 
 
 class Outbox:
-    """Posts on their way to topics. Each is recorded before it is sent, and sent to a topic once."""
+    """Posts on their way to topics. Each is recorded first, and then sent to its topic once."""
 
     def __init__(self, folder: Folder, topics: Topics):
         self.posts = VersionedTable(folder / "posts", StructType([ENVELOPE["topic"], *POST]))
@@ -91,15 +91,11 @@ def republish_failed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def _ranges(batches: DataFrame) -> DataFrame:
-    return committed(batches).withColumnsRenamed({"from_offset": "start", "until_offset": "end"})
-
-
 def skipped_positions(batches: DataFrame, records: DataFrame) -> DataFrame:
-    """The retained positions that a failed batch covers and no written one, with its ``batch_id``."""
+    """The retained positions that only failed batches cover, with the least ``batch_id``."""
     covered = join_coverage(
         records.select(*POSITION),
-        _ranges(batches),
+        committed_intervals(batches),
         PARTITION,
         "msg_offset",
         F.expr("min(batch_id) FILTER (WHERE outcome = 'failed') AS batch_id"),
@@ -129,7 +125,7 @@ def incomplete_ranges(batches: DataFrame, records: DataFrame) -> DataFrame:
 
     The records within a range are those below its end less those below its start.
     """
-    failed = _ranges(batches).where("outcome = 'failed' AND start < end")
+    failed = committed_intervals(batches).where("outcome = 'failed' AND start < end")
     failed = failed.select(*PARTITION, "batch_id", "start", "end").distinct()
     bounds = failed.selectExpr("*", "stack(2, start, -1, end, 1) AS (msg_offset, sign)")
     marks = (
@@ -138,8 +134,7 @@ def incomplete_ranges(batches: DataFrame, records: DataFrame) -> DataFrame:
         .groupBy(*POSITION)
         .agg(F.expr("max(present) AS present"), F.expr("min(present) = 0 AS is_bound"))
     )
-    ordering = Ordering(PARTITION, "msg_offset", block_of("msg_offset"))
-    counted = ordering.sum_before(marks, F.col("present"), "below").where("is_bound")
+    counted = log_order().sum_before(marks, F.col("present"), "below").where("is_bound")
     return (
         bounds.join(counted, list(POSITION))
         .groupBy(*failed.columns)
@@ -160,7 +155,8 @@ def backfill_failed_batches(
     backfill(batches, records, collection)
 
     expired, seen = observed(incomplete_ranges(batches, records))
-    write_table(expired, folder / "incomplete-ranges")
+    report = folder / "incomplete-ranges"
+    write_table(expired, report)
     if count := seen.get["rows"]:
-        logger.warning("%d failed ranges are not fully retained: %s/incomplete-ranges", count, folder)
+        logger.warning("%d failed ranges are not fully retained; see %s", count, report)
     return collection.read(RECOVERED)

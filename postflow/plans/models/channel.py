@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions.clock import as_utc
-from postflow.functions.text import terms
+from postflow.functions.text import distinct_terms
 from postflow.operators.posts import earliest_posts
 from postflow.plans.models.common import TRAINING_END, publish
 from postflow.sources.tables import read_table
@@ -40,7 +40,7 @@ class ChannelVotes:
         self.fallback = F.lit(busiest.subreddit if busiest else None).cast("string")
 
     def predict(self, posts: DataFrame) -> DataFrame:
-        """Add ``predicted_subreddit`` to posts with distinct ids. Without votes, the busiest wins."""
+        """Add ``predicted_subreddit`` to distinct posts; without votes, the busiest channel."""
         winners = (
             _by_term(posts)
             .join(self._votes, "term")
@@ -55,7 +55,7 @@ class ChannelVotes:
 
 
 def _by_term(posts: DataFrame) -> DataFrame:
-    return posts.withColumn("term", F.explode(F.array_distinct(terms("title"))))
+    return posts.withColumn("term", F.explode(distinct_terms("title")))
 
 
 def predict_channel_from_title(

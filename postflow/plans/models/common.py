@@ -4,13 +4,13 @@ import json
 import logging
 from datetime import UTC, datetime
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postflow.functions.text import terms
-from postflow.storage import Folder, observed, write_table
+from postflow.functions.text import distinct_terms
+from postflow.storage import Folder, Saved, observed, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -24,18 +24,23 @@ AUTHOR_SLOTS = 1 << 14
 
 
 def with_tokens(posts: DataFrame, **facts: Column) -> DataFrame:
-    """Describe each post by ``tokens``: its terms, its channel, its author and further ``facts``."""
+    """Describe each post by ``tokens``: its terms, channel and author, and further ``facts``."""
     author = F.expr(f"pmod(xxhash64(author), {AUTHOR_SLOTS})")
     described = {"channel": F.col("subreddit"), "author": author, **facts}
     named = (F.concat_ws("=", F.lit(f"#{name}"), fact) for name, fact in described.items())
-    words = F.array_distinct(terms(F.coalesce("title", F.lit(""))))
-    return posts.withColumn("tokens", F.concat(words, F.array(*named)))
+    return posts.withColumn("tokens", F.concat(distinct_terms("title"), F.array(*named)))
 
 
-def fit_on_tokens(learner: Estimator, examples: DataFrame) -> PipelineModel:
-    """Fit a linear model. Hashing fixes its size and needs no join, so hot tokens cost nothing."""
+def fit_on_tokens(learner: Estimator, examples: DataFrame, shrinkage: float) -> PipelineModel:
+    """Fit a linear model. Hashing fixes its size and needs no join, so hot tokens cost nothing.
+
+    ``shrinkage`` is the precision of a normal prior on each weight, so it fades as examples grow.
+    The features are saved first, because the learner reads them several times.
+    """
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_SLOTS)
-    return Pipeline(stages=[hashing, learner]).fit(examples)
+    features = Saved(hashing.transform(examples).select("features", "label"))
+    penalty = {learner.regParam: shrinkage / features.count, learner.standardization: False}
+    return PipelineModel([hashing, learner.fit(features.rows, penalty)])
 
 
 def with_prior(examples: DataFrame, *labels: float) -> DataFrame:

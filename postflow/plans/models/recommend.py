@@ -64,10 +64,11 @@ class ChannelRecommender:
             .where("pull > 0")
         )
         pulled = self._audience.join(lookup(pointers), F.expr("subreddit = src"))
+        visited = self._audience.withColumn("visited", F.lit(True))
         rated = (
             pulled.selectExpr("author", "dst AS subreddit", "pull")
             .unionByName(most_popular.selectExpr("*", "0D AS pull"))
-            .unionByName(self._audience.selectExpr("*", "true AS visited"), allowMissingColumns=True)
+            .unionByName(visited, allowMissingColumns=True)
             .groupBy("author", "subreddit")
             .agg(F.expr("sum(pull) AS pull"), F.expr("count(visited) AS visits"))
             .where("visits = 0")

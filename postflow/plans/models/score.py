@@ -27,17 +27,11 @@ def _describe(posts: DataFrame) -> DataFrame:
     return with_tokens(posts, hour=hour_of_day("stamp"), weekday=F.weekday(utc_day("stamp")))
 
 
-def train_score_model(posts: DataFrame, count: int) -> PipelineModel:
-    """A ridge regression of ``log_score`` on the terms, author, channel and time of ``count`` posts."""
-    regression = LinearRegression(
-        regParam=SHRINKAGE / (count + 1),
-        standardization=False,
-        solver="l-bfgs",
-        maxIter=15,
-        predictionCol="predicted_log_score",
-    )
+def train_score_model(posts: DataFrame) -> PipelineModel:
+    """A ridge regression of ``log_score`` on a post's terms, author, channel and time."""
+    regression = LinearRegression(solver="l-bfgs", maxIter=15, predictionCol="predicted_log_score")
     examples = with_prior(_describe(posts).withColumnRenamed("log_score", "label"), 0.0)
-    return fit_on_tokens(regression, examples)
+    return fit_on_tokens(regression, examples, SHRINKAGE)
 
 
 def predict_post_score(
@@ -50,10 +44,9 @@ def predict_post_score(
         earliest_posts(documents, "title", "author", "subreddit", "score")
         .where("score IS NOT NULL")
         .selectExpr("* EXCEPT (score)", "ln(1D + greatest(score, 0)) AS log_score"),
-        training=F.count_if(earlier),
         mean=F.coalesce(F.avg(F.when(earlier, F.col("log_score"))), F.lit(0.0)),
     )
-    model = train_score_model(posts.rows.where(earlier), posts.measures["training"])
+    model = train_score_model(posts.rows.where(earlier))
     predictions = model.transform(_describe(posts.rows.where(~earlier)))
     return publish(
         predictions.select("id", "log_score", "predicted_log_score"),

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from postflow.functions.clock import as_utc
 from postflow.operators.posts import earliest_posts
-from postflow.plans.ingest.consume import settings_in
+from postflow.plans.ingest.consume import retained_log, settings_in
 from postflow.plans.models.common import fit_on_tokens, with_prior, with_tokens
 from postflow.schemas import POST_FIELDS
-from postflow.sources.tables import read_table, table_path
-from postflow.storage import Saved, run_folder
+from postflow.sources.tables import read_table
+from postflow.storage import run_folder
 from postflow.streaming.consumer import Consumer
 
 SPAM_TRAINING_END = datetime(2025, 4, 7, tzinfo=UTC)
@@ -45,11 +45,8 @@ def _describe(posts: DataFrame) -> DataFrame:
 
 def train_spam_model(posts: DataFrame) -> PipelineModel:
     """A logistic regression on a post's terms, author, channel and the size of its numbers."""
-    examples = Saved(with_prior(_describe(posts), 0.0, 1.0))
-    regression = LogisticRegression(
-        regParam=SHRINKAGE / examples.count, standardization=False, maxIter=20
-    )
-    return fit_on_tokens(regression, examples.rows)
+    examples = with_prior(_describe(posts), 0.0, 1.0)
+    return fit_on_tokens(LogisticRegression(maxIter=20), examples, SHRINKAGE)
 
 
 def with_spam_score(posts: DataFrame, model: PipelineModel) -> DataFrame:
@@ -70,7 +67,7 @@ def stream_flag_spam(
     model = PipelineModel.load(f"{folder}/model")
     consumer = Consumer(
         spark,
-        settings_in(folder, table_path(data_dir, "topic_records"), keep_position=True),
+        settings_in(folder, retained_log(data_dir), keep_position=True),
         enrich=lambda messages: with_spam_score(messages.where("id IS NOT NULL"), model),
     )
     consumer.run()

@@ -1,116 +1,82 @@
 """What titles are about, and how that shifts from week to week."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postflow.functions.clock import utc_week
-from postflow.functions.text import terms
-from postflow.operators.picking import top_rows
+from postflow.functions.text import distinct_terms
 from postflow.operators.posts import earliest_posts
 from postflow.sources.tables import read_table
-from postflow.storage import Saved, lookup, materialize, run_folder, write_table
+from postflow.storage import lookup, materialize, run_folder, write_table
 
 NO_THEME = -1
 
 
 class ThemeModel:
-    """Themes as clusters of similar word usage, found by k-means under cosine distance.
+    """Themes as a mixture of word distributions, of which each title follows one.
 
-    One title is too short to show which words go together, so titles are first pooled by channel.
-    The pools are sums over every post: the clustering sees the whole collection, at a cost that
-    depends only on the number of channels. A post is then labelled by its own title alone.
+    It is learnt by classification EM (Celeux and Govaert, 1992): fit naive Bayes to the current
+    labels, label every title anew, and repeat. A pass is one scan of all titles, and the model
+    never has more than ``VOCABULARY`` numbers per theme.
     """
 
     VOCABULARY = 10_000
     KEYWORDS = 5
+    PASSES = 8
 
     # A word is part of the language, not of a theme, if more titles than both of these have it.
     COMMON_SHARE = 0.02
     COMMON_COUNT = 50
 
-    def __init__(self, posts: DataFrame, themes: int, seed: int = 0):
-        """Learn from posts with a ``subreddit`` and an array of ``terms``."""
-        self.themes = themes
-        used = posts.selectExpr("coalesce(subreddit, '') AS pool", "explode(terms) AS term")
-        pools = materialize(used.groupBy("pool", "term").count())
+    def __init__(self, posts: DataFrame, themes: int):
+        """Learn at most so many themes from posts with an ``id``, ``subreddit`` and ``terms``."""
         common = max(self.COMMON_SHARE * posts.count(), self.COMMON_COUNT)
-        most_used = [F.desc("uses"), "term"]
-        vocabulary = Saved(
-            pools.groupBy("term")
-            .agg(F.expr("sum(count) AS uses"))
-            .where(F.col("uses").between(2, common))
-            .orderBy(*most_used)
-            .limit(self.VOCABULARY)
-            .withColumn("slot", F.row_number().over(Window.orderBy(*most_used)) - 1),
-            uses=F.expr("coalesce(sum(uses), 0)"),
-        )
-        known = pools.join(vocabulary.for_join(), "term")
-        if vocabulary.count:
-            known = known.join(lookup(self._cluster(known, vocabulary.count, seed)), "pool")
-        else:
-            known = known.withColumn("theme", F.lit(0))
-        self.weights = Saved(self._term_shares(known, vocabulary.measures["uses"]))
-
-    def _cluster(self, known: DataFrame, slots: int, seed: int) -> DataFrame:
-        """Each ``pool`` with its ``theme``. A pool has at most one entry per vocabulary slot."""
-        gap = "entry.slot - if(at = 0, 0, entries[at - 1].slot + 1)"
-        filled = f"transform(entries, (entry, at) -> array_append(array_repeat(0D, {gap}), entry.n))"
-        tail = f"array_repeat(0D, {slots - 1} - element_at(entries, -1).slot)"
-        counts = (
-            known.groupBy("pool")
-            .agg(
-                F.expr("sort_array(collect_list((slot, double(count) AS n))) AS entries"),
-                F.expr("sqrt(sum(count)) AS weight"),
-            )
-            .selectExpr("pool", "weight", f"flatten({filled}) || {tail} AS counts")
-        )
-        vectors = counts.select("pool", "weight", array_to_vector("counts").alias("features"))
-        vectors = materialize(vectors.sortWithinPartitions("pool"))
-        clustering = KMeans(k=self.themes, distanceMeasure="cosine", weightCol="weight", seed=seed)
-        return clustering.fit(vectors).transform(vectors).selectExpr("pool", "prediction AS theme")
-
-    def _term_shares(self, known: DataFrame, uses: int) -> DataFrame:
-        """Each ``term`` with its ``uses`` and its ``shares``: how much it belongs to every theme.
-
-        Themes count as larger by the mean theme size, so that a tiny one cannot claim every word.
-        """
-        rate = f"used / (sum(used) OVER (PARTITION BY theme) + {uses / self.themes}D) AS rate"
-        shares = (f"sum(if(theme = {theme}, rate, 0)) / sum(rate)" for theme in range(self.themes))
-        return (
-            known.groupBy("theme", "term")
-            .agg(F.expr("sum(count) AS used"))
-            .selectExpr("*", rate)
-            .groupBy("term")
-            .agg(F.expr("sum(used) AS uses"), F.expr(f"array({', '.join(shares)}) AS shares"))
-        )
-
-    def keywords(self) -> DataFrame:
-        """Each ``theme`` with its ``keywords``: terms both frequent in it and particular to it."""
-        shares = self.weights.rows.selectExpr("term", "uses", "posexplode(shares) AS (theme, share)")
-        telling = [F.expr("uses * share * share").desc(), "term"]
-        listed = "array_join(sort_array(collect_list((place, term))).term, ' ') AS keywords"
-        best = top_rows(shares, ["theme"], telling, self.KEYWORDS)
-        return best.groupBy("theme").agg(F.expr(listed))
+        self._words = CountVectorizer(
+            inputCol="terms", outputCol="features", vocabSize=self.VOCABULARY, minDF=2, maxDF=common
+        ).fit(posts)
+        self._mixture = None
+        if self._words.vocabulary:
+            self._learn(posts, themes)
+
+    def _learn(self, posts: DataFrame, themes: int) -> None:
+        # Half of the posts start out with the rest of their channel, which gives the first pass
+        # something to go on. The other half start anywhere, so that no theme is empty.
+        group = "if(xxhash64(id, 0) < 0, subreddit, id)"
+        first_guess = f"double(pmod(xxhash64({group}), {themes})) AS label"
+        labelled = self._with_features(posts).where("known").selectExpr("features", first_guess)
+        labelled = titles = materialize(labelled)
+        for _ in range(self.PASSES):
+            self._mixture = NaiveBayes(smoothing=0.5).fit(labelled)
+            labelled = self._mixture.transform(titles).selectExpr("features", "prediction AS label")
+
+    def _with_features(self, posts: DataFrame) -> DataFrame:
+        known_words = F.size(F.unwrap_udt("features")["indices"])
+        return self._words.transform(posts).withColumn("known", known_words > 0)
+
+    def keywords(self) -> list[str]:
+        """For each theme, the words that are both frequent in it and particular to it."""
+        if self._mixture is None:
+            return []
+        usage, words = np.exp(self._mixture.theta.toArray()), self._words.vocabulary
+        telling_first = np.argsort(-(usage**2) / usage.sum(axis=0), axis=1)
+        return [" ".join(words[at] for at in best[: self.KEYWORDS]) for best in telling_first]
 
     def label(self, posts: DataFrame) -> DataFrame:
-        """Replace ``terms`` by the ``theme`` they lean to most, and that ``confidence``.
+        """Add the likeliest ``theme`` of each post's ``terms``, and that ``confidence``.
 
-        Posts must be distinct. One without any known term gets ``NO_THEME``.
+        A post without any known word gets ``NO_THEME``. This works on streams too.
         """
-        means = F.array(*(F.expr(f"avg(shares[{theme}])") for theme in range(self.themes)))
-        others = [name for name in posts.columns if name != "terms"]
-        return (
-            posts.withColumn("term", F.explode_outer("terms"))
-            .join(self.weights.for_join(), "term", "left")
-            .groupBy(*others)
-            .agg(means.alias("means"))
-            .selectExpr(
-                *others,
-                f"coalesce(int(array_position(means, array_max(means))) - 1, {NO_THEME}) AS theme",
-                "array_max(means) AS confidence",
-            )
+        if self._mixture is None:
+            return posts.selectExpr("*", f"{NO_THEME} AS theme", "double(NULL) AS confidence")
+        likeliest = F.array_max(vector_to_array("probability"))
+        return self._mixture.transform(self._with_features(posts)).select(
+            *posts.columns,
+            F.expr(f"if(known, int(prediction), {NO_THEME}) AS theme"),
+            F.when(F.col("known"), likeliest).alias("confidence"),
         )
 
 
@@ -130,22 +96,16 @@ def weekly_shares(labels: DataFrame) -> DataFrame:
     return weeks.withColumn("share_change", F.when(F.col("week_no") > 1, change)).drop("week_no")
 
 
-def discover_title_themes(spark: SparkSession, data_dir: str, themes: int = 12) -> DataFrame:
-    """Label each post with a learnt theme, its keywords, and how that theme fared in the post's week."""
+def discover_title_themes(spark: SparkSession, data_dir: str, themes: int = 16) -> DataFrame:
+    """Label each post with a learnt theme, its keywords, and how the theme fared that week."""
     folder = run_folder(spark, "themes")
     posts = earliest_posts(read_table(spark, data_dir, "stored_posts"), "title", "subreddit")
-    posts = materialize(
-        posts.select(
-            "id",
-            "subreddit",
-            utc_week("stamp").alias("week_start"),
-            F.array_distinct(terms("title")).alias("terms"),
-        )
-    )
+    posts = posts.withColumns({"week_start": utc_week("stamp"), "terms": distinct_terms("title")})
+    posts = materialize(posts.drop("stamp", "title"))
     model = ThemeModel(posts, themes)
-    labels = write_table(model.label(posts.drop("subreddit")), folder / "labels")
-    trends = weekly_shares(labels).join(model.keywords(), "theme", "left")
-    trends = write_table(trends, folder / "trends")
-    return labels.join(trends, ["week_start", "theme"]).select(
+    labels = write_table(model.label(posts).drop("subreddit", "terms"), folder / "labels")
+    keywords = F.get(F.lit(model.keywords()).cast("array<string>"), "theme")
+    trends = write_table(weekly_shares(labels).withColumn("keywords", keywords), folder / "trends")
+    return labels.join(lookup(trends), ["week_start", "theme"]).select(
         *labels.columns, "keywords", "week_posts", "week_share", "share_change"
     )

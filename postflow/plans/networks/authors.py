@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions.clock import MICROS, MINUTE, time_slot
-from postflow.functions.text import title_key
+from postflow.functions.text import normalised
 from postflow.operators.codec import flatten
 from postflow.operators.graphs import both_ways, connected_components, page_rank
 from postflow.operators.overlap import overlapping_pairs
@@ -23,7 +23,7 @@ def author_links(sightings: DataFrame, seconds: int = TOGETHER_SECONDS) -> DataF
     """
     spans = (
         flatten(sightings)
-        .select(F.col("author").alias("member"), title_key("title").alias("token"), "created_at")
+        .select(F.col("author").alias("member"), normalised("title").alias("token"), "created_at")
         .where("member IS NOT NULL AND token != ''")
         .groupBy("member", "token", time_slot("created_at", seconds).alias("slot"))
         .agg(
@@ -31,9 +31,9 @@ def author_links(sightings: DataFrame, seconds: int = TOGETHER_SECONDS) -> DataF
             F.expr("unix_micros(max(created_at)) AS latest"),
         )
     )
-    cells = materialize(spans).selectExpr("* EXCEPT (slot)", "explode(array(slot, slot + 1)) AS cell")
+    cells = materialize(spans).selectExpr("*", "explode(array(slot, slot + 1)) AS cell")
     apart = F.expr("greatest(a.earliest - b.latest, b.earliest - a.latest)")
-    pairs = overlapping_pairs(cells, meet=apart <= seconds * MICROS)
+    pairs = overlapping_pairs(cells.drop("slot"), meet=apart <= seconds * MICROS)
     return pairs.selectExpr("first AS src", "second AS dst")
 
 

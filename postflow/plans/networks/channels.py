@@ -15,7 +15,7 @@ def audiences(documents: DataFrame) -> DataFrame:
 
 
 def channel_ties(audience: DataFrame) -> DataFrame:
-    """The channels ``src`` < ``dst`` with two or more authors in common, and how many as ``weight``."""
+    """The channels ``src`` < ``dst`` that share two or more authors, and how many as ``weight``."""
     pairs = overlapping_pairs(audience.selectExpr("subreddit AS member", "author AS token"))
     return pairs.toDF("src", "dst", "weight")
 

@@ -11,7 +11,7 @@ from postflow.storage import lookup, materialize
 
 
 def leaderboard(documents: DataFrame) -> DataFrame:
-    """Every author's totals and place. Places come from a count of authors per total, not a sort."""
+    """Every author's totals and place. Places come from counting authors per total."""
     per_channel = (
         latest_posts(documents, "author", "subreddit", "score", "num_comments")
         .where("author IS NOT NULL")

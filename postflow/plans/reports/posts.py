@@ -1,13 +1,17 @@
-"""The best posts, and how fast scores rise."""
+"""The best posts, how fast scores rise, and what changes after a post went up."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postflow.functions.clock import HOUR, MICROS, utc_week
-from postflow.operators.ordering import block_of
-from postflow.operators.picking import top_rows
+from postflow.functions.clock import HOUR, MICROS, MINUTE, time_slot, utc_week
+from postflow.operators.codec import flatten
+from postflow.operators.ordering import Ordering, block_of
+from postflow.operators.picking import greatest_row, top_rows
 from postflow.operators.posts import latest_posts
 from postflow.sources.tables import read_table
+from postflow.storage import lookup
+
+EDITABLE = ("title", "author", "subreddit")
 
 
 def weekly_top_posts(documents: DataFrame, count: int) -> DataFrame:
@@ -79,3 +83,30 @@ def score_velocity(sightings: DataFrame) -> DataFrame:
 def post_score_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Use the repeated sightings of a post to measure how fast its score rises."""
     return score_velocity(read_table(spark, data_dir, "feed_posts"))
+
+
+def edits(sightings: DataFrame) -> DataFrame:
+    """Each change of a title, author or channel between two neighbouring sightings of a post.
+
+    Most posts never change, so only the sightings of those that do are put in order. Of several
+    sightings at one instant, the greatest counts.
+    """
+    posts = flatten(sightings).select("id", "fetched_at", *EDITABLE)
+    changed = posts.drop("fetched_at").distinct().groupBy("id").count().where("count > 1")
+    posts = posts.join(lookup(changed), "id", "left_semi")
+    in_order = Ordering(["id"], "fetched_at", time_slot("fetched_at", 10 * MINUTE))
+    compared = in_order.with_previous(
+        greatest_row(posts, ["id", "fetched_at"], EDITABLE), "fetched_at", *EDITABLE
+    )
+    values = ", ".join(f"'{name}', previous.{name}, {name}" for name in EDITABLE)
+    return compared.selectExpr(
+        "id",
+        "previous.fetched_at AS unchanged_at",
+        "fetched_at AS noticed_at",
+        f"stack({len(EDITABLE)}, {values}) AS (field_name, old_value, new_value)",
+    ).where("unchanged_at IS NOT NULL AND NOT old_value <=> new_value")
+
+
+def track_post_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List when posts changed their title, author or channel, which reveals deleted accounts."""
+    return edits(read_table(spark, data_dir, "feed_posts"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postflow.functions.clock import utc_day
-from postflow.functions.text import terms, title_key
+from postflow.functions.text import distinct_terms, normalised
 from postflow.operators.picking import top_rows
 from postflow.operators.posts import earliest_posts
 from postflow.sources.tables import read_table
@@ -15,9 +15,9 @@ TREND_MIN_POSTS = 3
 
 
 def titled_posts(documents: DataFrame, *columns: str) -> DataFrame:
-    """Each post as it was first stored, under its ``title_key``. Posts without a title are left out."""
+    """Each post that has a title, as it was first stored, under its normalised ``title_key``."""
     posts = earliest_posts(documents, "title", *columns)
-    keyed = posts.select("id", "stamp", title_key("title").alias("title_key"), *columns)
+    keyed = posts.select("id", "stamp", normalised("title").alias("title_key"), *columns)
     return keyed.where("title_key != ''")
 
 
@@ -44,7 +44,7 @@ def reposts(documents: DataFrame) -> DataFrame:
 
 
 def reposted_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find titles that were posted more than once, where each appeared first and how far it went."""
+    """Find titles posted more than once, where each appeared first and how far it went."""
     return reposts(read_table(spark, data_dir, "stored_posts"))
 
 
@@ -56,7 +56,7 @@ def rising_terms(documents: DataFrame, count: int) -> DataFrame:
     daily = (
         earliest_posts(documents, "title")
         .withColumn("day", utc_day("stamp"))
-        .withColumn("term", F.explode(F.array_distinct(terms("title"))))
+        .withColumn("term", F.explode(distinct_terms("title")))
         .groupBy("day", "term")
         .agg(F.expr("count(*) AS posts"))
     )

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postflow.functions.clock import utc_day
+from postflow.operators.moderation import moderate
 from postflow.operators.posts import with_stamp
 from postflow.schemas import DOCUMENT, POST_FIELDS
 from postflow.sinks.collections import FolderCollection
 from postflow.sinks.versioned import KeyedTable
 from postflow.sources.tables import read_table
-from postflow.storage import Folder, Saved, lookup, observed, run_folder, write_table
+from postflow.storage import Folder, Saved, observed, run_folder, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -32,7 +33,7 @@ def compact(documents: DataFrame) -> DataFrame:
 
 
 def compact_collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the collection anew with one stamp column, without empty documents or replayed copies."""
+    """Rewrite the collection with one stamp column, without empty documents or replayed copies."""
     documents = read_table(spark, data_dir, "stored_posts")
     compacted, seen = observed(compact(documents), sources=F.expr("coalesce(sum(copies), 0)"))
     written = write_table(compacted, run_folder(spark, "compact") / "collection")
@@ -51,22 +52,17 @@ def moderated_copy(documents: DataFrame, folder: Folder) -> KeyedTable:
 def honour_notices(table: KeyedTable, notices: DataFrame) -> tuple[int, int]:
     """Delete removed posts and erase closed accounts' names. Returns rows deleted and changed.
 
-    Only those rows are written. The table's older commits still hold them, so where they must
-    vanish from the disk too, compact the table and expire the commits before its snapshot.
+    Only those rows are written. The table's older commits still hold them: where they must vanish
+    from the disk too, compact the table, after which the commits before its snapshot may go.
     """
-    posts = lookup(notices.selectExpr("post_id AS id").dropna().distinct())
-    authors = lookup(notices.select("author").dropna().distinct())
-    documents = table.read()
-    deleted = Saved(documents.join(posts, "id", "left_semi").select("object_id"))
-    erased = Saved(
-        documents.join(authors, "author", "left_semi")
-        .join(posts, "id", "left_anti")
-        .withColumns({"author": F.lit(None).cast("string"), "author_erased": F.lit(True)})
-    )
-    if deleted.count or erased.count:
-        table.upsert(table.next_version(), erased.rows, delete=deleted.rows)
-    logger.info("removal notices: deleted %d documents, changed %d", deleted.count, erased.count)
-    return deleted.count, erased.count
+    named = moderate(table.read(), notices).where("removed OR erased")
+    hits = Saved(named.withColumn("author_erased", F.col("erased")), deleted=F.count_if("removed"))
+    deleted, changed = hits.measures["deleted"], hits.count - hits.measures["deleted"]
+    if hits.count:
+        kept, gone = hits.rows.where("NOT removed"), hits.rows.where("removed")
+        table.upsert(table.next_version(), kept, delete=gone)
+    logger.info("removal notices: deleted %d documents, changed %d", deleted, changed)
+    return deleted, changed
 
 
 def apply_removals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ _ORIGIN = {
 
 
 def latest_messages(records: DataFrame, topic: str) -> DataFrame:
-    """Each post's last message, addressed to ``topic`` under the post's id, with where it came from."""
+    """Each post's last message, addressed to ``topic`` under the post's id, with its origin."""
     identified = decode(records, subset(POST, "id")).where("id IS NOT NULL")
     order = ["msg_timestamp", *POSITION]
     return (
@@ -33,7 +33,7 @@ def latest_messages(records: DataFrame, topic: str) -> DataFrame:
 def rekey_topic_by_post(
     spark: SparkSession, data_dir: str, topic: str = "posts_by_id", partitions: int = 16
 ) -> DataFrame:
-    """Write each post's latest message to a keyed topic, in time order, and list where each went."""
+    """Write each post's latest message to a keyed topic in time order, and list where it went."""
     target = FolderTopics(run_folder(spark, "rekey") / "topics", partitions)
     messages = latest_messages(read_table(spark, data_dir, "topic_records"), topic)
     target.publish(messages, unique_name())

@@ -124,6 +124,8 @@ class ConsumerSettings(StageSettings):
     exactly_once: bool = _setting("a replayed batch leaves no second copy", False)
     quarantine: str | None = _setting("folder that takes corrupt messages instead", None)
     archive: str | None = _setting("folder that also takes every raw record", None)
+    progress_log: str | None = _setting("folder for each batch's offsets and outcome", None)
+    name: str = _setting("what this consumer is called in the progress log", "main")
     start_time: datetime | None = _setting("begin at this time, not at the earliest record", None)
     batch_limit: int | None = _setting("most records in one batch", None)
     pace_seconds: float = _setting("least time between two batches", 0.0)

@@ -15,7 +15,10 @@ MONGO_SCHEMES = ("mongodb://", "mongodb+srv://")
 TIMEOUT_MS = 30_000
 
 # Spark's default for JSON would cut timestamps to milliseconds and leave out null fields.
-LOSSLESS_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX", "ignoreNullFields": "false"}
+LOSSLESS_JSON = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "ignoreNullFields": "false",
+}
 
 # The connection string's limits for finding a server, connecting to it and waiting for it.
 _MONGO_TIMEOUTS = ("serverSelectionTimeoutMS", "connectTimeoutMS", "socketTimeoutMS")

@@ -109,7 +109,7 @@ class KeyedTable(VersionedTable):
         return self.upsert(version, rows)
 
     def superseding(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """The rows that are new or greater in ``order`` than the stored one, given as ``stored``."""
+        """The rows that are new, or greater in ``order`` than the one now ``stored``."""
         stored = self.read()
         if self.versions():
             incoming = Saved(rows)

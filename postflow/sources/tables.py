@@ -12,15 +12,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which spares Spark a look at the files."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    reader = spark.read.schema(TABLES[name])
+    return reader.parquet(table_path(data_dir, name), recursiveFileLookup=True)
 
 
 def read_topic(spark: SparkSession, data_dir: str, topic: str | None) -> DataFrame:
     """One topic's records in the retained log, or with ``None`` those of all topics."""
     records = read_table(spark, data_dir, "topic_records")
     return records if topic is None else records.where(F.col("topic") == topic)
-
-
-def committed(batches: DataFrame) -> DataFrame:
-    """The rows of the progress log that moved a consumer on: batches written or given up."""
-    return batches.where("outcome IN ('written', 'failed')")

@@ -42,6 +42,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
+    def is_mounted(self) -> bool:
+        """True on a disk or a network mount, as opposed to HDFS or an object store."""
+        return self._files.getUri().getScheme() == "file"
+
     def create(self) -> "Folder":
         if not self.exists():
             self._files.mkdirs(self._handle)

@@ -8,7 +8,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from postflow.schemas import POST_FIELDS
+from postflow.schemas import PARTITION, POST_FIELDS, TABLES
+from postflow.sinks.collections import FolderCollection
 from postflow.sinks.console import print_preview
 from postflow.storage import Folder, unique_name
 from postflow.streaming.runner import BatchFunction
@@ -52,6 +53,34 @@ class BatchLog:
         return self.folder.spark.read.schema(self.SCHEMA).json(self.folder.create().path)
 
 
+class ProgressLog:
+    """The offsets that each attempt at a batch covered in each partition, and its outcome.
+
+    It is a ``consumer_batches`` table, so lag reports can read it and skipped batches can be
+    backfilled from it. Several consumers may share one.
+    """
+
+    SCHEMA = TABLES["consumer_batches"]
+
+    def __init__(self, folder: Folder, consumer: str):
+        self._entries = FolderCollection(folder)
+        self._consumer = consumer
+
+    def record(self, batch: DataFrame, entry: BatchEntry) -> None:
+        ranges = batch.groupBy(*PARTITION).agg(
+            F.expr("min(msg_offset) AS from_offset"),
+            F.expr("max(msg_offset) + 1 AS until_offset"),
+            F.lit(entry.batch_id).alias("batch_id"),
+            F.lit(self._consumer).alias("consumer"),
+            F.lit(entry.status).alias("outcome"),
+            F.current_timestamp().alias("batch_time"),
+        )
+        self._entries.append(ranges.to(self.SCHEMA))
+
+    def read(self) -> DataFrame:
+        return self._entries.read(self.SCHEMA).where(F.col("consumer") == self._consumer)
+
+
 def _counts() -> list[Column]:
     all_null = " AND ".join(f"{name} IS NULL" for name in POST_FIELDS)
     return [F.expr("count(*) AS record_count"), F.expr(f"count_if({all_null}) AS all_null_count")]
@@ -71,11 +100,12 @@ class BatchHandler:
     sinks: Sequence[BatchFunction] = ()
     on_error: str = "skip"
     preview: bool = False
+    progress: ProgressLog | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             self.log.record(BatchEntry(batch_id, "skipped"))
-        elif self.sinks or self.preview:
+        elif self.sinks or self.preview or self.progress:
             try:
                 self._write(batch.persist(), batch_id)
             finally:
@@ -95,11 +125,16 @@ class BatchHandler:
             # If the source is at fault, counting fails too, and that error is never skipped.
             counts = batch.agg(*_counts()).first().asDict()
             status = "failed" if self.on_error == "skip" else "aborted"
-            self.log.record(BatchEntry(batch_id, status, error=_describe(error), **counts))
+            self._record(batch, BatchEntry(batch_id, status, error=_describe(error), **counts))
             if self.on_error == "fail":
                 raise
         else:
-            self.log.record(BatchEntry(batch_id, "written", **seen.get))
+            self._record(batch, BatchEntry(batch_id, "written", **seen.get))
+
+    def _record(self, batch: DataFrame, entry: BatchEntry) -> None:
+        self.log.record(entry)
+        if self.progress:
+            self.progress.record(batch, entry)
 
 
 def _describe(error: Exception) -> str:

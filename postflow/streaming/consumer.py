@@ -13,13 +13,14 @@ from pyspark.sql.types import StructType
 
 from postflow.functions.clock import utc_day
 from postflow.operators.codec import FAULTS, decode, stamp
+from postflow.operators.logs import offset_bounds
 from postflow.schemas import ENVELOPE, PARTITION, POSITION, POST
 from postflow.settings import ConsumerSettings
 from postflow.sinks.collections import FolderCollection, open_collection
 from postflow.sources.topics import FolderTopics, open_topics
 from postflow.storage import Folder, lookup
-from postflow.streaming.batches import BatchHandler, BatchLog
-from postflow.streaming.deliveries import Deliveries, offset_bounds, with_portions_of
+from postflow.streaming.batches import BatchHandler, BatchLog, ProgressLog
+from postflow.streaming.deliveries import Deliveries, with_portions_of
 from postflow.streaming.runner import BatchFunction, StreamJob, batch_token
 
 QUARANTINED = StructType([*ENVELOPE]).add("fault", "string")
@@ -51,6 +52,9 @@ class Consumer:
             spark, settings.collection, settings.sink_options, settings.sink_timeout_ms
         )
         self.log = BatchLog(Folder(spark, settings.checkpoint) / "batch-log")
+        self.progress = None
+        if settings.progress_log:
+            self.progress = ProgressLog(Folder(spark, settings.progress_log), settings.name)
         self._start = settings.start_time if positions is None else positions
         self._enrich = enrich
         self._sinks = [
@@ -77,10 +81,15 @@ class Consumer:
             self.job().run(self.settings.follow)
 
     def job(self, store: BatchFunction | None = None) -> StreamJob:
-        """The stream and its batch handler, for callers that run it themselves or wrap ``store``."""
+        """The stream and its batch handler, for callers that start it or wrap ``store``."""
         settings = self.settings
         handler = BatchHandler(
-            store or self.store, self.log, self._sinks, settings.on_error, settings.preview
+            store or self.store,
+            self.log,
+            self._sinks,
+            on_error=settings.on_error,
+            preview=settings.preview,
+            progress=self.progress,
         )
         return StreamJob(
             self.posts, handler, settings.checkpoint, pace_seconds=settings.pace_seconds
@@ -97,7 +106,7 @@ class Consumer:
         posts = stamp(decode(records, StructType([*POST, *extra])), self.settings.stamp_column)
         if self._enrich:
             posts = self._enrich(posts)
-        return posts if self._sinks else self._without_raw(posts)
+        return posts if self._sinks or self.progress else self._without_raw(posts)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Append a batch's posts to the collection."""

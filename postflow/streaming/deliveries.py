@@ -10,6 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postflow.operators.logs import offset_bounds
 from postflow.operators.ordering import Ordering, block_of
 from postflow.schemas import PARTITION
 from postflow.storage import Folder, Scratch, empty_frame, lookup, shared_root
@@ -64,13 +65,6 @@ def staged(rows: DataFrame, portions: int) -> Deliveries:
     return deliveries
 
 
-def offset_bounds(records: DataFrame) -> DataFrame:
-    """Each partition's ``lowest`` and ``highest`` offset."""
-    return records.groupBy(*PARTITION).agg(
-        F.expr("min(msg_offset) AS lowest"), F.expr("max(msg_offset) AS highest")
-    )
-
-
 def by_offset_range(records: DataFrame, portions: int) -> Deliveries:
     """Queue a log so that each portion brings an equal share of every partition's offset range."""
     portion = f"int({portions} * (msg_offset - lowest) div (highest - lowest + 1)) AS portion"

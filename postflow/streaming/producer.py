@@ -10,7 +10,7 @@ from postflow.operators.codec import encode, flatten
 from postflow.settings import ProducerSettings
 from postflow.sources.feed import stream_feed
 from postflow.sources.topics import Guarantees, Topics, open_topics
-from postflow.streaming.runner import StreamJob, batch_token
+from postflow.streaming.runner import BatchFunction, StreamJob, batch_token
 from postflow.streaming.state import first_arrivals
 
 logger = logging.getLogger(__name__)
@@ -29,6 +29,11 @@ def deliver(topics: Topics, messages: DataFrame, token: str) -> None:
         logger.info("delivered %d messages to %s%s", count, where, offsets)
 
 
+def sender(topics: Topics) -> BatchFunction:
+    """A sink that delivers each batch of messages before the next one starts."""
+    return lambda batch, batch_id: deliver(topics, batch, batch_token(batch, batch_id))
+
+
 class Producer:
     """One producer. A new one with the same settings goes on where the last stopped.
 
@@ -49,10 +54,8 @@ class Producer:
         self.job().run(self.settings.follow)
 
     def job(self) -> StreamJob:
-        settings = self.settings
-        return StreamJob(
-            self.messages(), self._send, settings.checkpoint, pace_seconds=settings.pace_seconds
-        )
+        checkpoint, pace = self.settings.checkpoint, self.settings.pace_seconds
+        return StreamJob(self.messages(), sender(self.topics), checkpoint, pace_seconds=pace)
 
     def messages(self) -> DataFrame:
         settings = self.settings
@@ -65,6 +68,3 @@ class Producer:
         if settings.changes_only:
             messages = first_arrivals(messages, fingerprint("msg_value"))
         return messages
-
-    def _send(self, batch: DataFrame, batch_id: int) -> None:
-        deliver(self.topics, batch, batch_token(batch, batch_id))

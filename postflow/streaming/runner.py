@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from postflow.storage import Folder
+
 BatchFunction = Callable[[DataFrame, int], None]
 
 # State has to outgrow the heap, because a row counts however late it comes.
@@ -19,6 +21,14 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+
+# On a mounted folder, Spark's default checkpoint writer starts several processes for every file.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
 _starting = threading.Lock()
 
 
@@ -51,7 +61,9 @@ class StreamJob:
         else:
             writer = writer.trigger(availableNow=True)
             writer = writer.foreachBatch(paced(self.handle, self.pace_seconds))
-        with _starting, _unless_set(self.rows.sparkSession, _STATE_ON_DISK):
+        spark = self.rows.sparkSession
+        renames = _PLAIN_RENAMES if Folder(spark, self.checkpoint).is_mounted() else {}
+        with _starting, _unless_set(spark, _STATE_ON_DISK | renames):
             query = writer.start(outputMode=self.output_mode, checkpointLocation=self.checkpoint)
         try:
             yield query

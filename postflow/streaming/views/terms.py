@@ -59,5 +59,5 @@ class FrequentTerms(LiveView):
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every word that makes up a thousandth of the streamed titles, with its estimated count."""
+    """List every word that makes up a thousandth of the streamed titles, with a rough count."""
     return FrequentTerms.create(spark).replay(data_dir)

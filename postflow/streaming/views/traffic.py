@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from postflow.functions.clock import MICROS, MINUTE
 from postflow.functions.text import fingerprint
 from postflow.operators.codec import decode
-from postflow.operators.ordering import Ordering, block_of
+from postflow.operators.logs import log_order
 from postflow.schemas import ENVELOPE, PARTITION, POSITION, POST, subset
 from postflow.settings import TOPIC
 from postflow.sinks.versioned import KeyedTable, VersionedTable
@@ -114,12 +114,13 @@ class LateRecords(LiveView):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         marks = self._marks.read(before=batch_id)
-        log_order = Ordering(PARTITION, "msg_offset", block_of("msg_offset"))
+        destination = f"if(late_micros > {self.TOLERANCE}, 'late', 'on_time') AS destination"
         routed = (
-            log_order.max_before(batch, F.col("at"), "batch_mark")
+            log_order()
+            .max_before(batch, F.col("at"), "batch_mark")
             .join(marks, list(PARTITION), "left")
             .selectExpr(*ENVELOPE.names, "greatest(high_mark, batch_mark, at) - at AS late_micros")
-            .selectExpr("*", f"if(late_micros > {self.TOLERANCE}, 'late', 'on_time') AS destination")
+            .selectExpr("*", destination)
         )
         commit_once(routed, self.folder, f"{batch_id:012d}", partition_by=["destination"])
         reached = batch.selectExpr(*PARTITION, "at AS high_mark").unionByName(marks)
@@ -136,6 +137,6 @@ class LateRecords(LiveView):
 
 
 def stream_divert_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send records that trail their partition by over ten minutes to a side table, dropping none."""
+    """Send records that trail their partition by over ten minutes to a side table."""
     routed = LateRecords.create(spark).replay(data_dir)
     return routed.select(*POSITION, "msg_timestamp", "late_micros", "destination")

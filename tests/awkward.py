@@ -96,7 +96,8 @@ def _feed(dice):
 def _lines(dice, feed):
     lines = [json.dumps(seen, default=str, ensure_ascii=False) for seen in feed[:40]]
     lines += [as_text(payload) for payload, _, _ in ODD_PAYLOADS]
-    lines += ['{"id":"x","author":"ann"}', '{"id":"x","subreddit":[]}', '{"id":\r\n"x","author":{}}']
+    lines += ['{"id":"x","author":"ann"}', '{"id":"x","subreddit":[]}']
+    lines += ['{"id":\r\n"x","author":{}}']
     names = ["feed-1.jsonl", "007", "a/b c%20=.jsonl", "_hidden", ""]
     return [(key, dice.choice(names), line) for key, line in enumerate(dice.with_repeats(lines))]
 

@@ -9,6 +9,7 @@ import re
 from postflow.schemas import POST_FIELDS
 
 COUNTS = ("score", "num_comments")
+_ODD_COUNTS = b'"7" "-07" "7.0" "+7" "7\\n" "" 1.5 7.0 1e2 NaN true 2147483648 [1] {}'.split()
 
 # Each payload with its state and the fields that are not null.
 ODD_PAYLOADS = [
@@ -50,8 +51,12 @@ ODD_PAYLOADS = [
     ),
     (b'{"id":"x","score":5,"score":"bad"}', "mistyped", {"id": "x"}),
     *(
-        (b'{"score":%s,"id":"x","num_comments":2}' % value, "mistyped", {"id": "x", "num_comments": 2})
-        for value in b'"7" "-07" "7.0" "+7" "7\\n" "" 1.5 7.0 1e2 NaN true 2147483648 [1] {}'.split()
+        (
+            b'{"score":%s,"id":"x","num_comments":2}' % value,
+            "mistyped",
+            {"id": "x", "num_comments": 2},
+        )
+        for value in _ODD_COUNTS
     ),
 ]
 

@@ -20,7 +20,8 @@ def read_lines(landing: Folder) -> DataFrame:
     """The lines in a landing folder of plain files, or of subfolders from :func:`land_lines`."""
     in_subfolders = any(name.startswith("file_name=") for name in landing.names())
     schema = "value string, file_name string" if in_subfolders else "value string"
-    name = "coalesce(file_name, '')" if in_subfolders else "url_decode(_metadata.file_name)"
+    own_name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    name = "coalesce(file_name, '')" if in_subfolders else own_name
     lines = landing.spark.read.schema(schema).text(landing.path, lineSep="\n")
     return lines.selectExpr(f"{name} AS file_name", "value AS raw_line")
 

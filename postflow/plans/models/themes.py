@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from postflow.functions.clock import utc_week
 from postflow.functions.text import distinct_terms
+from postflow.operators.picking import top_rows
 from postflow.operators.posts import earliest_posts
 from postflow.sources.tables import read_table
-from postflow.storage import lookup, materialize, run_folder, write_table
+from postflow.storage import Saved, lookup, materialize, run_folder, write_table
 
 NO_THEME = -1
 
@@ -26,7 +27,7 @@ class ThemeModel:
 
     VOCABULARY = 10_000
     KEYWORDS = 5
-    PASSES = 8
+    PASSES = 5
 
     # A word is part of the language, not of a theme, if more titles than both of these have it.
     COMMON_SHARE = 0.02
@@ -43,14 +44,13 @@ class ThemeModel:
             self._learn(posts, themes)
 
     def _learn(self, posts: DataFrame, themes: int) -> None:
-        # Half of the posts start out with the rest of their channel, which gives the first pass
-        # something to go on. The other half start anywhere, so that no theme is empty.
-        group = "if(xxhash64(id, 0) < 0, subreddit, id)"
-        first_guess = f"double(pmod(xxhash64({group}), {themes})) AS label"
-        labelled = self._with_features(posts).where("known").selectExpr("features", first_guess)
-        labelled = titles = materialize(labelled)
+        usable = self._with_features(posts).where("known").fillna("", "subreddit")
+        titles = materialize(usable.select("id", "subreddit", "features"))
+        labelled = _first_guess(titles, themes)
         for _ in range(self.PASSES):
-            self._mixture = NaiveBayes(smoothing=0.5).fit(labelled)
+            fitted = NaiveBayes().fit(labelled)
+            # Thresholds equal to the priors cancel them, or large themes would swallow small ones.
+            self._mixture = fitted.setThresholds(np.exp(fitted.pi.toArray()).tolist())
             labelled = self._mixture.transform(titles).selectExpr("features", "prediction AS label")
 
     def _with_features(self, posts: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ class ThemeModel:
         """
         if self._mixture is None:
             return posts.selectExpr("*", f"{NO_THEME} AS theme", "double(NULL) AS confidence")
-        likeliest = F.array_max(vector_to_array("probability"))
+        likeliest = F.get(vector_to_array("probability"), F.col("prediction").cast("int"))
         return self._mixture.transform(self._with_features(posts)).select(
             *posts.columns,
             F.expr(f"if(known, int(prediction), {NO_THEME}) AS theme"),
@@ -80,6 +80,15 @@ class ThemeModel:
         )
 
 
+def _first_guess(titles: DataFrame, themes: int) -> DataFrame:
+    """Start each theme from one of the busiest channels or, if they are few, from a part of one."""
+    sizes = titles.groupBy("subreddit").count()
+    busiest = Saved(top_rows(sizes, [], [F.desc("count"), "subreddit"], themes))
+    part = f"pmod(xxhash64(id), {themes // busiest.count})"
+    label = f"double(place - 1 + {busiest.count} * {part}) AS label"
+    return titles.join(busiest.for_join(), "subreddit").selectExpr("features", label)
+
+
 def weekly_shares(labels: DataFrame) -> DataFrame:
     """Each theme's share of a week's posts, and its change since the last week that had posts."""
     weeks = (

@@ -17,6 +17,7 @@ from postflow.operators.ordering import number_rows
 from postflow.schemas import ENVELOPE, PARTITION
 from postflow.storage import Folder, commit_once, drain, lookup, materialize
 
+KAFKA_FORMAT = "kafka"
 KAFKA_SCHEME = "kafka://"
 FOLDER_PARTITIONS = 8
 
@@ -173,8 +174,9 @@ class KafkaTopics:
 
     def stream(self, topic: str | None, start: Start = None) -> DataFrame:
         """Stream a topic from its earliest records, from saved positions or from a time."""
-        reader = self.spark.readStream.format("kafka").options(**self.source_options(topic, start))
-        return reader.load().select(*(F.col(raw).alias(own) for own, raw in _KAFKA_NAMES.items()))
+        options = self.source_options(topic, start)
+        records = self.spark.readStream.format(KAFKA_FORMAT).options(**options).load()
+        return records.select(*(F.col(raw).alias(own) for own, raw in _KAFKA_NAMES.items()))
 
     def publish(self, messages: DataFrame, token: str) -> DataFrame:
         """Send messages, wait for the broker's acknowledgements and return what went where.
@@ -187,7 +189,7 @@ class KafkaTopics:
         try:
             sent = (*PARTITION, "msg_key", "msg_value")
             outgoing = routed.select(*(F.col(own).alias(_KAFKA_NAMES[own]) for own in sent))
-            outgoing.write.format("kafka").mode("append").options(**self.sink_options()).save()
+            outgoing.write.format(KAFKA_FORMAT).mode("append").options(**self.sink_options()).save()
             return materialize(_receipts(routed.withColumn("msg_offset", F.lit(None).cast("long"))))
         finally:
             routed.unpersist()

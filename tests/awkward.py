@@ -6,7 +6,6 @@ a hot key. Times sit on, and a microsecond beside, the limits that the jobs care
 
 import json
 import random
-from datetime import timedelta
 
 from tests.payloads import ODD_PAYLOADS, as_text
 from tests.support import at, record, sighting

@@ -6,7 +6,10 @@ from pyspark.sql import SparkSession
 
 from postflow.storage import Folder
 from tests.awkward import awkward_tables
-from tests.support import Tables, write_tables
+from tests.support import BACKGROUND, Tables, write_tables
+
+# The tests run many small jobs, for which the JVM's optimising compiler costs more than it saves.
+SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -20,11 +23,12 @@ def spark():
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", SHORT_RUN_JVM)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
-    return session
+    yield session
+    BACKGROUND.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
@@ -58,3 +62,12 @@ def empty(spark, tmp_path_factory):
 @pytest.fixture(params=["sample", "awkward"])
 def tables(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def without_broadcasts(spark, monkeypatch):
+    """Treat every join side as too large to broadcast, as it would be on a cluster."""
+    monkeypatch.setattr("postflow.storage.BROADCAST_ROWS", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

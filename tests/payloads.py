@@ -60,7 +60,7 @@ ODD_PAYLOADS = [
     ),
 ]
 
-_STRING = re.compile(r""""(?:[^"\\]|\\.)*"|'((?:[^'\\]|\\.)*)'""", re.DOTALL)
+_STRING = re.compile(r""""(?:[^"\\]|\\.)*"|'(?:[^'\\]|\\.)*'""", re.DOTALL)
 
 
 def as_text(payload):
@@ -71,9 +71,8 @@ def first_value(payload):
     """A payload's first JSON value, or None if it has none."""
 
     def requote(literal):
-        if literal[1] is None:
-            return literal[0]
-        return '"' + re.sub(r'\\?"', r'\\"', literal[1].replace("\\'", "'")) + '"'
+        pieces = re.findall(r"\\.|.", literal[0][1:-1], re.DOTALL)
+        return '"' + "".join({"\\'": "'", '"': '\\"'}.get(piece, piece) for piece in pieces) + '"'
 
     strict = _STRING.sub(requote, as_text(payload)).lstrip(" \t\r\n")
     try:

@@ -2,7 +2,11 @@
 
 import json
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import redirect_stdout
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -13,8 +17,10 @@ from pyspark.sql.types import StructType
 
 from postflow.definitions import definition
 from postflow.schemas import TABLES
+from postflow.sources.tables import read_table
 
 MONDAY = datetime(2025, 4, 14, tzinfo=UTC)
+BACKGROUND = ThreadPoolExecutor(6)
 
 
 def at(**since_monday):
@@ -78,8 +84,11 @@ def rows(result):
 
 def tuples(result, *columns):
     """A DataFrame's rows, or some columns of them, as sorted tuples."""
-    chosen = result.select(*columns) if columns else result
-    found = [tuple(row.values()) for row in rows(chosen)]
+    return in_order(rows(result.select(*columns) if columns else result))
+
+
+def in_order(content):
+    found = [tuple(row.values()) for row in content]
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
@@ -98,18 +107,47 @@ def assert_same_rows(found, wanted):
     assert not surplus, f"found {list(surplus)[:3]} instead of {list(missing)[:3]}"
 
 
+def crashing_after(job):
+    """The same stream, but it dies once its next batch is handled and before that is committed."""
+
+    def handle(batch, batch_id):
+        job.handle(batch, batch_id)
+        raise OSError("crashed before the commit")
+
+    return replace(job, handle=handle)
+
+
+def physical_plan(result):
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 class Tables:
     """A folder of stored tables, open to both the jobs and SQL."""
 
     def __init__(self, spark, path):
         self.spark, self.path = spark, str(path)
-        self._database = duckdb.connect()
+        self._database, self._started = duckdb.connect(), {}
         for table in TABLES:
             self._database.sql(f"CREATE VIEW {table} AS FROM '{path}/{table}.parquet'")
 
+    def start(self, *jobs):
+        """Begin jobs whose rows will be wanted soon, since one small job leaves most cores idle."""
+        for job in jobs:
+            self._started[job] = BACKGROUND.submit(self._run, job)
+
     def run(self, job, **options):
+        if job in self._started and not options:
+            return self._started.pop(job).result()
+        return self._run(job, **options)
+
+    def _run(self, job, **options):
         return rows(job(self.spark, self.path, **options))
 
+    def read(self, table):
+        return read_table(self.spark, self.path, table)
+
     def sql(self, statement):
         return self._database.sql(statement).to_arrow_table().to_pylist()
 

@@ -1,5 +1,7 @@
 """Every job that SQL can state gives the rows of that SQL."""
 
+from itertools import product
+
 import pytest
 
 from postflow.catalog import jobs
@@ -10,13 +12,23 @@ JOBS = jobs()
 DEFINED = sorted(JOBS.keys() & definition_files().keys())
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(tables, name):
+@pytest.fixture(scope="module", autouse=True)
+def start_selected_cases(request):
+    for item in request.session.items:
+        if item.path == request.path:
+            case = item.callspec.params
+            request.getfixturevalue(case["data"]).start(JOBS[case["name"]])
+
+
+@pytest.mark.parametrize(("data", "name"), list(product(["sample", "awkward"], DEFINED)))
+def test_job_matches_its_definition(request, data, name):
+    tables = request.getfixturevalue(data)
     wanted = tables.defined(name)
     assert wanted, "the tables give this job nothing to find"
     assert_same_rows(tables.run(JOBS[name]), wanted)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_tables(empty, name):
-    assert_same_rows(empty.run(JOBS[name]), empty.defined(name) if name in DEFINED else [])
+@pytest.mark.parametrize(("data", "name"), list(product(["empty"], JOBS)))
+def test_job_copes_with_empty_tables(request, data, name):
+    tables = request.getfixturevalue(data)
+    assert_same_rows(tables.run(JOBS[name]), tables.defined(name) if name in DEFINED else [])

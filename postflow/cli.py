@@ -126,7 +126,8 @@ def _view(arguments: argparse.Namespace) -> None:
     def stream(spark: SparkSession, source: str):
         if source == FEED:
             return stream_feed(spark, arguments.feed)
-        return open_topics(spark, arguments.broker).stream(arguments.topic)
+        topics = open_topics(spark, arguments.broker, batch_bytes=kind.batch_bytes)
+        return topics.stream(arguments.topic)
 
     with _session(arguments, arguments.view, arguments.broker or "") as spark:
         view = kind(Folder(spark, arguments.folder))

@@ -8,7 +8,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.storage import Saved, lookup
+from postflow.operators.joins import balanced_join
+from postflow.storage import Saved
 
 # PageRank saves its ranks and looks at its progress after so many steps.
 STEPS_PER_SAVE = 9
@@ -35,8 +36,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = f"min(least({rank.format('src')}, {rank.format('dst')})).node AS component"
         chosen = Saved(both_ways(graph.rows).groupBy(F.col("src").alias("node")).agg(F.expr(least)))
         contracted = Saved(
-            graph.rows.join(chosen.for_join().toDF("src", "one"), "src")
-            .join(chosen.for_join().toDF("dst", "other"), "dst")
+            balanced_join(graph.rows, chosen.renamed("src", "one"), "src")
+            .transform(balanced_join, chosen.renamed("dst", "other"), "dst")
             .where("one != other")
             .selectExpr("least(one, other) AS src", "greatest(one, other) AS dst")
             .distinct()
@@ -48,7 +49,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Going back from the smallest graph, each node inherits the component of the node it joined.
     labels = choices.pop()
     for chosen in reversed(choices):
-        joined = chosen.rows.join(labels.for_join().toDF("component", "final"), "component", "left")
+        finals = labels.renamed("component", "final")
+        joined = balanced_join(chosen.rows, finals, "component", "left")
         labels = Saved(joined.selectExpr("node", "coalesce(final, component) AS component"))
     return labels.rows
 
@@ -99,7 +101,7 @@ def _links(edges: DataFrame, damping: float) -> DataFrame:
     outgoing = edges.groupBy("src").agg(
         F.expr("sum(weight) AS sent"), F.expr(f"(count(*) - 1) div {EDGES_PER_LANE} + 1 AS lanes")
     )
-    shares = edges.join(lookup(outgoing), "src").selectExpr(
+    shares = balanced_join(edges, outgoing, "src").selectExpr(
         "src", "dst", f"{damping}D * weight / sent AS share", "pmod(xxhash64(dst), lanes) AS lane"
     )
     nodes = edges.selectExpr("explode(array(src, dst)) AS src").distinct()

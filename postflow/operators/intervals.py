@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postflow.operators.joins import balanced_join
 from postflow.storage import Saved
 
 # The coarsest level whose cells are no longer than the interval.
@@ -58,6 +59,6 @@ def _probe(points: DataFrame, cells: DataFrame, keys: Sequence[str], position: s
     return (
         points.withColumn("_level", F.explode(F.lit(levels)))
         .selectExpr("*", f"{position} >> 4 * _level AS _cell")
-        .join(index.for_join(), [*keys, "_level", "_cell"])
+        .transform(balanced_join, index, [*keys, "_level", "_cell"])
         .drop("_level", "_cell")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.storage import lookup
+from postflow.operators.joins import balanced_join
 
 
 def moderate(posts: DataFrame, notices: DataFrame) -> DataFrame:
@@ -11,12 +11,12 @@ def moderate(posts: DataFrame, notices: DataFrame) -> DataFrame:
 
     Names and ids must match exactly, and null matches nothing. No row is added or dropped.
     """
-    removed = lookup(notices.selectExpr("post_id AS _removed").dropna().distinct())
-    closed = lookup(notices.selectExpr("author AS _closed").dropna().distinct())
+    removed = notices.selectExpr("post_id AS id", "true AS removed").dropna().distinct()
+    closed = notices.selectExpr("author", "true AS erased").dropna().distinct()
     return (
-        posts.join(removed, F.expr("id = _removed"), "left")
-        .join(closed, F.expr("author = _closed"), "left")
-        .withColumn("author", F.nullif("author", "_closed"))
-        .withColumns({"removed": F.isnotnull("_removed"), "erased": F.isnotnull("_closed")})
-        .drop("_removed", "_closed")
+        balanced_join(posts, closed, "author", "left")
+        .transform(balanced_join, removed, "id", "left")
+        .fillna(False, ["removed", "erased"])
+        .withColumn("author", F.expr("if(erased, NULL, author)"))
+        .select(*posts.columns, "removed", "erased")
     )

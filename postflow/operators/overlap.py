@@ -10,7 +10,8 @@ by everyone, such as a bot that posts in all channels, is never expanded.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postflow.storage import lookup, materialize
+from postflow.operators.joins import balanced_join
+from postflow.storage import materialize
 
 # The holders of one token are compared in tiles of about this many by this many.
 TILE = 256
@@ -21,14 +22,14 @@ def overlapping_pairs(holdings: DataFrame, meet: Column | None = None) -> DataFr
 
     ``holdings`` has one row per ``member`` and ``token``. To count a token only under a condition,
     give one row per member, token and ``cell``, and pass ``meet``: the token is shared if two rows
-    ``a`` and ``b`` of one cell satisfy it. The holdings are read twice.
+    ``a`` and ``b`` of one cell satisfy it. The holdings are read several times.
     """
     if meet is None:
         holdings, meet, shared = holdings.withColumn("cell", F.lit(0)), F.lit(True), "count(*)"
     else:
         shared = "count(DISTINCT token)"
     crowded = materialize(_with_crowds(holdings))
-    heaviest = lookup(
+    heaviest = (
         crowded.groupBy("member")
         .agg(
             F.expr("max((weight, token)) AS top"),
@@ -38,7 +39,7 @@ def overlapping_pairs(holdings: DataFrame, meet: Column | None = None) -> DataFr
         .where("top != bottom")
         .drop("bottom")
     )
-    light = crowded.join(heaviest, "member").where("token != top.token")
+    light = balanced_join(crowded, heaviest, "member").where("token != top.token")
     both = "(a.held, a.member), (b.held, b.member)"
     proposed = (
         _meetings(light)
@@ -71,7 +72,7 @@ def _with_crowds(holdings: DataFrame) -> DataFrame:
         .where("crowd > 1")
         .selectExpr("*", "max(crowd) OVER (PARTITION BY token) AS weight")
     )
-    return holdings.join(lookup(crowds), ["token", "cell"])
+    return balanced_join(holdings, crowds, ["token", "cell"])
 
 
 def _meetings(rows: DataFrame) -> DataFrame:

@@ -5,14 +5,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Longer cells copy fewer events; shorter ones spread a busy key further.
+WINDOWS_PER_CELL = 4
+
 
 @dataclass(frozen=True)
 class SlidingWindow:
     """For an event of some ``key`` at microsecond ``at``: from ``at - before`` to ``at + after``.
 
-    Time is cut into cells as long as the window, and an event is copied to the one or two cells
-    from which it can be seen. Cells are independent, so a busy key spreads over many tasks, and a
-    late event calls for only its own cells to be computed again.
+    Time is cut into cells of a few windows each, and an event near an edge is copied to the cell
+    beyond it. Cells are independent, so a busy key spreads over many tasks, and a late event calls
+    for only its own cells to be computed again.
     """
 
     key: str
@@ -21,7 +24,7 @@ class SlidingWindow:
 
     @property
     def length(self) -> int:
-        return self.before + self.after + 1
+        return WINDOWS_PER_CELL * (self.before + self.after + 1)
 
     @property
     def cell(self) -> list[str]:

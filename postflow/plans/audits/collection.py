@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from postflow.functions.clock import HOUR, MICROS, utc_day
 from postflow.functions.text import is_blank
 from postflow.operators.codec import decode
+from postflow.operators.joins import balanced_join
 from postflow.operators.ordering import values_at_ranks
 from postflow.operators.picking import least_row
 from postflow.operators.posts import with_stamp
@@ -50,8 +51,7 @@ def daily_latency(sightings: DataFrame, documents: DataFrame) -> DataFrame:
         .withColumn("day", utc_day("fetched_at"))
     )
     latencies = (
-        with_stamp(documents)
-        .join(firsts.for_join(), "id")
+        balanced_join(with_stamp(documents).select("id", "stamp"), firsts, "id")
         .where("stamp >= fetched_at")
         .groupBy("id", "day")
         .agg(F.expr("min(unix_micros(stamp) - unix_micros(fetched_at)) AS micros"))

@@ -12,7 +12,7 @@ from postflow.operators.logs import committed, offset_bounds
 from postflow.operators.moderation import moderate
 from postflow.schemas import PARTITION, POST_FIELDS
 from postflow.settings import PACE_SECONDS, TOPIC, ConsumerSettings
-from postflow.sources.tables import read_table, read_topic, table_path
+from postflow.sources.tables import read_directory, read_table, read_topic, table_path
 from postflow.storage import Folder, materialize, run_folder, write_table
 from postflow.streaming.consumer import Consumer
 
@@ -162,7 +162,7 @@ def with_channel_facts(posts: DataFrame, channels: DataFrame) -> DataFrame:
 
 def stream_enrich_with_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each message with its channel's category and size, and its score relative to that."""
-    channels = read_table(spark, data_dir, "channels")
+    channels = read_directory(spark, data_dir)
     settings = settings_in(run_folder(spark, "enrich"), retained_log(data_dir), keep_position=True)
     consumer = _consume(spark, settings, enrich=lambda posts: with_channel_facts(posts, channels))
     return consumer.stored().select(

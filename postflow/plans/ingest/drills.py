@@ -79,7 +79,9 @@ def _set_up(
 ) -> tuple[Deliveries, ConsumerSettings]:
     deliveries = by_offset_range(read_topic(spark, data_dir, TOPIC), portions)
     folder = run_folder(spark, "drill")
-    return deliveries, settings_in(folder, deliveries.inbox, keep_position=True, **changes)
+    # A portion has to stay one batch, however large it is.
+    settings = settings_in(folder, deliveries.inbox, keep_position=True, batch_bytes=None)
+    return deliveries, replace(settings, **changes)
 
 
 def _numbered_run(spark: SparkSession, settings: ConsumerSettings, number: int) -> Consumer:

@@ -8,7 +8,7 @@ from postflow.operators.codec import decode
 from postflow.plans.ingest.consume import settings_in
 from postflow.schemas import POST_FIELDS
 from postflow.settings import ProducerSettings
-from postflow.sources.tables import read_table, table_path
+from postflow.sources.tables import read_directory, read_table, table_path
 from postflow.storage import Folder, run_folder
 from postflow.streaming.deliveries import by_fetch_time
 from postflow.streaming.producer import Producer
@@ -35,7 +35,7 @@ def publish_feed_to_topic(spark: SparkSession, data_dir: str, channel: str = CHA
 def publish_changes_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the watched channels by post id, restarting halfway, and repeat no message."""
     deliveries = by_fetch_time(read_table(spark, data_dir, "feed_posts"), portions=2)
-    watched = read_table(spark, data_dir, "channels").where("watched")
+    watched = read_directory(spark, data_dir).where("watched")
     folder = run_folder(spark, "publish-changes")
     settings = _sending_in(folder, deliveries.inbox, keyed=True, changes_only=True)
     producer = Producer(spark, settings, channels=watched)

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from postflow.operators.codec import decode, encode, flatten, stamp
 from postflow.operators.intervals import join_coverage
+from postflow.operators.joins import balanced_join
 from postflow.operators.logs import committed_intervals, log_order
 from postflow.operators.picking import greatest_row
 from postflow.schemas import ENVELOPE, PARTITION, POSITION, POST, POST_FIELDS, subset
@@ -70,7 +71,7 @@ def undelivered(acks: DataFrame) -> DataFrame:
 def republish(acks: DataFrame, sightings: DataFrame, outbox: Outbox) -> DataFrame:
     """Resend each undelivered post as it was last seen, and list all with whether that worked."""
     failed = materialize(undelivered(acks))
-    wanted = flatten(sightings).join(lookup(failed.select("id")), "id", "left_semi")
+    wanted = balanced_join(flatten(sightings), failed.select("id"), "id", "left_semi")
     newest_first = ["fetched_at", "score", "num_comments", "title", "author", "subreddit"]
     latest = greatest_row(wanted.select("fetched_at", *POST_FIELDS), ["id"], newest_first)
     outbox.send(failed.join(latest, "id"))

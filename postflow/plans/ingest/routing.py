@@ -7,7 +7,7 @@ from postflow.operators.codec import decode
 from postflow.plans.ingest.consume import retained_log
 from postflow.schemas import POST, subset
 from postflow.settings import TOPIC
-from postflow.sources.tables import read_table
+from postflow.sources.tables import read_directory
 from postflow.sources.topics import FolderTopics, open_topics
 from postflow.storage import run_folder
 from postflow.streaming.producer import sender
@@ -31,7 +31,7 @@ def route_topic_by_category(spark: SparkSession, data_dir: str, topic: str = TOP
     """Forward every message to the topic of its channel's category, and list where each went."""
     folder = run_folder(spark, "routing")
     source, target = open_topics(spark, retained_log(data_dir)), FolderTopics(folder / "topics")
-    messages = by_category(source.stream(topic), read_table(spark, data_dir, "channels"))
+    messages = by_category(source.stream(topic), read_directory(spark, data_dir))
     StreamJob(messages, sender(target), f"{folder}/checkpoint").run()
     return decode(target.read(), subset(POST, "id", "subreddit")).select(
         "topic", "msg_partition", "msg_offset", "msg_timestamp", "id", "subreddit"

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from postflow.functions.clock import as_utc
 from postflow.functions.text import distinct_terms
+from postflow.operators.joins import balanced_join
 from postflow.operators.posts import earliest_posts
 from postflow.plans.models.common import TRAINING_END, publish
 from postflow.sources.tables import read_table
-from postflow.storage import lookup, materialize, run_folder
+from postflow.storage import Saved, materialize, run_folder
 
 
 class ChannelVotes:
@@ -27,7 +28,7 @@ class ChannelVotes:
     def __init__(self, posts: DataFrame):
         """Learn from posts with a ``title`` and a ``subreddit``."""
         share = f"count / (sum(count) OVER (PARTITION BY term) + {self.SMOOTHING})"
-        self._votes = lookup(
+        self._votes = Saved(
             _by_term(posts)
             .groupBy("term", F.col("subreddit").alias("channel"))
             .count()
@@ -42,8 +43,7 @@ class ChannelVotes:
     def predict(self, posts: DataFrame) -> DataFrame:
         """Add ``predicted_subreddit`` to distinct posts; without votes, the busiest channel."""
         winners = (
-            _by_term(posts)
-            .join(self._votes, "term")
+            balanced_join(_by_term(posts).select("id", "term"), self._votes, "term")
             .groupBy("id", "channel")
             .agg(F.expr("sum(vote) AS votes"))
             .groupBy("id")

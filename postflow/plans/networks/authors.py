@@ -7,10 +7,11 @@ from postflow.functions.clock import MICROS, MINUTE, time_slot
 from postflow.functions.text import normalised
 from postflow.operators.codec import flatten
 from postflow.operators.graphs import both_ways, connected_components, page_rank
+from postflow.operators.joins import balanced_join
 from postflow.operators.overlap import overlapping_pairs
 from postflow.plans.reports.titles import titled_posts
 from postflow.sources.tables import read_table
-from postflow.storage import lookup, materialize
+from postflow.storage import materialize
 
 TOGETHER_SECONDS = 10 * MINUTE
 
@@ -46,7 +47,7 @@ def author_rings(sightings: DataFrame) -> DataFrame:
     )
     degrees = both_ways(links).groupBy(F.col("src").alias("node")).agg(F.expr("count(*) AS links"))
     return (
-        members.join(lookup(rings), "component")
+        balanced_join(members, rings, "component")
         .join(degrees, "node")
         .selectExpr("node AS author", "ring", "ring_size", "links")
     )
@@ -66,7 +67,7 @@ def repost_edges(documents: DataFrame) -> DataFrame:
         .where("posts > 1")
     )
     return (
-        posts.join(lookup(originals), "title_key")
+        balanced_join(posts, originals, "title_key")
         .where("author != dst")
         .groupBy(F.col("author").alias("src"), "dst")
         .agg(F.expr("count(*) AS weight"))

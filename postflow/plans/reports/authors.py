@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions.clock import utc_week
+from postflow.operators.joins import balanced_join
 from postflow.operators.ordering import Ordering, block_of
 from postflow.operators.posts import earliest_posts, latest_posts
 from postflow.sources.tables import read_table
-from postflow.storage import lookup, materialize
+from postflow.storage import materialize
 
 
 def leaderboard(documents: DataFrame) -> DataFrame:
@@ -35,8 +36,8 @@ def leaderboard(documents: DataFrame) -> DataFrame:
     totals = Ordering([], best_first, block_of(best_first)).sum_before(
         authors.groupBy("score_sum").count(), F.col("count"), "ahead"
     )
-    places = lookup(totals.selectExpr("score_sum", "ahead + 1 AS place"))
-    return authors.join(places, "score_sum").select(*authors.columns, "place")
+    places = totals.selectExpr("score_sum", "ahead + 1 AS place")
+    return balanced_join(authors, places, "score_sum").select(*authors.columns, "place")
 
 
 def author_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

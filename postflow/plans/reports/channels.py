@@ -8,7 +8,7 @@ from postflow.operators.codec import flatten
 from postflow.operators.ordering import values_at_ranks
 from postflow.operators.picking import greatest_row
 from postflow.operators.posts import earliest_posts, latest_posts
-from postflow.sources.tables import read_table
+from postflow.sources.tables import read_directory, read_table
 
 BASELINE_DAYS = 14
 SPIKE_FACTOR = 3
@@ -39,9 +39,8 @@ def activity_rollup(documents: DataFrame, channels: DataFrame) -> DataFrame:
 
 def channel_activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report activity by channel and day, with totals per channel, per category and overall."""
-    return activity_rollup(
-        read_table(spark, data_dir, "stored_posts"), read_table(spark, data_dir, "channels")
-    )
+    documents = read_table(spark, data_dir, "stored_posts")
+    return activity_rollup(documents, read_directory(spark, data_dir))
 
 
 def posting_hours(sightings: DataFrame) -> DataFrame:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from postflow.functions.clock import HOUR, MICROS, MINUTE, time_slot, utc_week
 from postflow.operators.codec import flatten
+from postflow.operators.joins import balanced_join
 from postflow.operators.ordering import Ordering, block_of
 from postflow.operators.picking import greatest_row, top_rows
 from postflow.operators.posts import latest_posts
 from postflow.sources.tables import read_table
-from postflow.storage import lookup
 
 EDITABLE = ("title", "author", "subreddit")
 
@@ -93,7 +93,7 @@ def edits(sightings: DataFrame) -> DataFrame:
     """
     posts = flatten(sightings).select("id", "fetched_at", *EDITABLE)
     changed = posts.drop("fetched_at").distinct().groupBy("id").count().where("count > 1")
-    posts = posts.join(lookup(changed), "id", "left_semi")
+    posts = balanced_join(posts, changed, "id", "left_semi")
     in_order = Ordering(["id"], "fetched_at", time_slot("fetched_at", 10 * MINUTE))
     compared = in_order.with_previous(
         greatest_row(posts, ["id", "fetched_at"], EDITABLE), "fetched_at", *EDITABLE

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from postflow.functions.clock import utc_day
 from postflow.functions.text import distinct_terms, normalised
+from postflow.operators.joins import balanced_join
 from postflow.operators.picking import top_rows
 from postflow.operators.posts import earliest_posts
 from postflow.sources.tables import read_table
-from postflow.storage import Saved, materialize
+from postflow.storage import materialize
 
 TREND_DAYS = 7
 TREND_MIN_POSTS = 3
@@ -27,9 +28,9 @@ def reposts(documents: DataFrame) -> DataFrame:
     Most titles occur once, so distinct authors and channels are counted only for the others.
     """
     posts = materialize(titled_posts(documents, "author", "subreddit"))
-    shared = Saved(posts.groupBy("title_key").count().where("count > 1").select("title_key"))
+    shared = posts.groupBy("title_key").count().where("count > 1").select("title_key")
     return (
-        posts.join(shared.for_join(), "title_key", "left_semi")
+        balanced_join(posts, shared, "title_key", "left_semi")
         .groupBy("title_key")
         .agg(
             F.expr("count(*) AS posts"),

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions.clock import MINUTE, time_slot
+from postflow.operators.joins import balanced_join
 from postflow.operators.ordering import Ordering
 from postflow.operators.picking import greatest_row
 from postflow.operators.posts import with_stamp
 from postflow.sinks.versioned import KeyedTable, VersionedTable
 from postflow.sources.tables import read_table
-from postflow.storage import Folder, lookup, materialize, run_folder
+from postflow.storage import Folder, Saved, materialize, run_folder
 
 
 def versions(observations: DataFrame) -> DataFrame:
@@ -64,9 +65,9 @@ class PostHistory:
         if load == 0:
             self.table.replace(load, versions(known))
             return
-        touched = lookup(self._observations.changes(load).select("id").distinct())
-        rebuilt = materialize(versions(known.join(touched, "id", "left_semi")))
-        outdated = self.table.read().join(touched, "id", "left_semi")
+        touched = Saved(self._observations.changes(load).select("id").distinct())
+        rebuilt = materialize(versions(balanced_join(known, touched, "id", "left_semi")))
+        outdated = balanced_join(self.table.read(), touched, "id", "left_semi")
         self.table.upsert(load, rebuilt, outdated.join(rebuilt, self.table.keys, "left_anti"))
 
 

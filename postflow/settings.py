@@ -16,6 +16,7 @@ from postflow.functions.clock import as_utc
 from postflow.functions.wire import LAYOUTS
 from postflow.sinks.collections import TIMEOUT_MS
 from postflow.sources.topics import KAFKA_SCHEME, Guarantees
+from postflow.storage import BATCH_BYTES
 
 TOPIC = "posts"
 PACE_SECONDS = 2.0
@@ -128,6 +129,7 @@ class ConsumerSettings(StageSettings):
     name: str = _setting("what this consumer is called in the progress log", "main")
     start_time: datetime | None = _setting("begin at this time, not at the earliest record", None)
     batch_limit: int | None = _setting("most records in one batch", None)
+    batch_bytes: int | None = _setting("most bytes of a folder topic in one batch", BATCH_BYTES)
     pace_seconds: float = _setting("least time between two batches", 0.0)
     preview: bool = _setting("print the schema and the first rows of each batch", False)
 

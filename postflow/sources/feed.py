@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postflow.schemas import SIGHTING
-from postflow.storage import Folder
+from postflow.storage import BATCH_BYTES, Folder
 
 
 def stream_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The sightings in a folder, now and as they land, with the site's nested schema."""
-    return Folder(spark, path).stream(SIGHTING, files_per_batch)
+    return Folder(spark, path).stream(SIGHTING, BATCH_BYTES, files_per_batch)

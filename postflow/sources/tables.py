@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.schemas import TABLES
+from postflow.storage import BROADCAST_BYTES, Folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,3 +21,10 @@ def read_topic(spark: SparkSession, data_dir: str, topic: str | None) -> DataFra
     """One topic's records in the retained log, or with ``None`` those of all topics."""
     records = read_table(spark, data_dir, "topic_records")
     return records if topic is None else records.where(F.col("topic") == topic)
+
+
+def read_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channel directory as a join side: broadcast, unless its files are too large for that."""
+    channels = read_table(spark, data_dir, "channels")
+    small = Folder(spark, table_path(data_dir, "channels")).size() <= BROADCAST_BYTES
+    return F.broadcast(channels) if small else channels

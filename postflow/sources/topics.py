@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from postflow.functions.clock import as_utc
 from postflow.operators.ordering import number_rows
 from postflow.schemas import ENVELOPE, PARTITION
-from postflow.storage import Folder, commit_once, drain, lookup, materialize
+from postflow.storage import BATCH_BYTES, Folder, commit_once, drain, lookup, materialize
 
 KAFKA_FORMAT = "kafka"
 KAFKA_SCHEME = "kafka://"
@@ -62,9 +62,12 @@ def _receipts(records: DataFrame) -> DataFrame:
 class FolderTopics:
     """Topics kept as Parquet files of envelopes. One sender at a time may publish to a folder."""
 
-    def __init__(self, folder: Folder, partitions: int | None = None):
+    def __init__(
+        self, folder: Folder, partitions: int | None = None, batch_bytes: int | None = BATCH_BYTES
+    ):
         self.folder = folder
         self.partitions = partitions or FOLDER_PARTITIONS
+        self.batch_bytes = batch_bytes
 
     def stream(self, topic: str | None, start: Start = None) -> DataFrame:
         """Stream a topic from its earliest records, from saved positions or from a time.
@@ -72,7 +75,7 @@ class FolderTopics:
         Offsets that no longer exist are passed over. A partition without a saved position starts
         at its earliest record. A time starts each partition at its first record sent since.
         """
-        return self._select(self.folder.stream(ENVELOPE), topic, start)
+        return self._select(self.folder.stream(ENVELOPE, self.batch_bytes), topic, start)
 
     def read(self, topic: str | None = None, start: Start = None) -> DataFrame:
         """The records that :meth:`stream` would find now, as a table."""
@@ -201,12 +204,14 @@ Topics = FolderTopics | KafkaTopics
 def open_topics(
     spark: SparkSession,
     address: str,
+    *,
     partitions: int | None = None,
     batch_limit: int | None = None,
+    batch_bytes: int | None = BATCH_BYTES,
     guarantees: Guarantees = Guarantees(),
 ) -> Topics:
     """``kafka://host:port[,host:port]`` names a cluster; any other address is a folder."""
     if address.startswith(KAFKA_SCHEME):
         servers = address.removeprefix(KAFKA_SCHEME)
         return KafkaTopics(spark, servers, partitions, batch_limit, guarantees)
-    return FolderTopics(Folder(spark, address), partitions)
+    return FolderTopics(Folder(spark, address), partitions, batch_bytes)

@@ -7,6 +7,7 @@ executor loses nothing. Like Spark's own checkpoints, commits rely on an atomic
 import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +18,9 @@ from pyspark.sql.types import StructType
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 16 << 20
 
+# A backlog of files is streamed in batches of this size, so that a failure costs no more than one.
+BATCH_BYTES = 512 << 30
+
 
 class Folder:
     """A path on any file system that the session can reach."""
@@ -81,11 +85,18 @@ class Folder:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
 
-    def stream(self, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
-        """The Parquet files below this folder, now and as they arrive."""
+    def stream(
+        self,
+        schema: StructType | str,
+        batch_bytes: int | None = None,
+        files_per_batch: int | None = None,
+    ) -> DataFrame:
+        """The Parquet files below this folder, now and as they arrive. A limit on files wins."""
         reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        elif batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
         # By default Spark passes over files that are a week older than the newest it has seen.
         return reader.option("maxFileAge", "36500d").parquet(self.path)
 
@@ -153,14 +164,19 @@ class Saved:
         self.count: int = self.measures["rows"]
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
 
+    @cached_property
+    def is_small(self) -> bool:
+        return self.count <= BROADCAST_ROWS and self._folder.size() <= BROADCAST_BYTES
+
     def for_join(self) -> DataFrame:
-        """The rows as a join side: broadcast if small, else a plain scan.
+        """The rows as a join side: broadcast if small, else a plain scan."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
 
-        Against a plain scan, adaptive execution can split the other side's hot keys, which it
-        cannot do against the output of an aggregation.
-        """
-        small = self.count <= BROADCAST_ROWS and self._folder.size() <= BROADCAST_BYTES
-        return F.broadcast(self.rows) if small else self.rows
+    def renamed(self, *columns: str) -> "Saved":
+        """The same files under other column names."""
+        twin = copy(self)
+        twin.rows = self.rows.toDF(*columns)
+        return twin
 
     def discard(self) -> None:
         """Free the space early, in loops that save one result per step."""
@@ -173,7 +189,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def lookup(rows: DataFrame) -> DataFrame:
-    """Prepare the "one" side of a many-to-one join whose "many" side may have hot keys."""
+    """Prepare a join side that ought to be small: it is measured, and broadcast if it is."""
     return Saved(rows).for_join()
 
 

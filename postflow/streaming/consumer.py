@@ -47,7 +47,12 @@ class Consumer:
     ):
         self.spark = spark
         self.settings = settings
-        self.topics = open_topics(spark, settings.broker, batch_limit=settings.batch_limit)
+        self.topics = open_topics(
+            spark,
+            settings.broker,
+            batch_limit=settings.batch_limit,
+            batch_bytes=settings.batch_bytes,
+        )
         self.collection = open_collection(
             spark, settings.collection, settings.sink_options, settings.sink_timeout_ms
         )

@@ -46,7 +46,9 @@ class Producer:
         guarantees = Guarantees(settings.acks, settings.retries, settings.retry_backoff_ms)
         self.spark = spark
         self.settings = settings
-        self.topics = open_topics(spark, settings.broker, settings.partitions, None, guarantees)
+        self.topics = open_topics(
+            spark, settings.broker, partitions=settings.partitions, guarantees=guarantees
+        )
         self._channels = channels
 
     def run(self) -> None:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from postflow.functions.clock import MICROS, MINUTE
 from postflow.operators.codec import flatten
+from postflow.operators.joins import balanced_join
 from postflow.operators.sliding import SlidingWindow
 from postflow.sinks.versioned import KeyedTable
-from postflow.storage import Folder, Saved, lookup
+from postflow.storage import Folder, Saved
 from postflow.streaming.views.base import FEED, Ledger, LiveView
 
 
@@ -63,7 +64,7 @@ class AuthorSessions(LiveView):
         sessions = (
             self._ledger.between(batch_id, spans.measures["first"], spans.measures["last"])
             .selectExpr("*", f"{self._slot('at')} AS slot")
-            .join(lookup(slots), ["author", "slot"])
+            .transform(balanced_join, slots, ["author", "slot"])
             .groupBy("author", F.timestamp_micros("opened").alias("session_start"))
             .agg(
                 F.expr("timestamp_micros(max(at)) AS session_end"),
@@ -146,7 +147,7 @@ class FloodAlerts(LiveView):
         instant = [*self.WINDOW.cell, "at"]
         counted = posts.groupBy(*instant).agg(F.expr("count(DISTINCT id) AS weight"))
         floods = self.WINDOW.totals(counted).where(F.col("total") >= self.THRESHOLD)
-        alerts = posts.join(lookup(floods), instant).selectExpr(
+        alerts = balanced_join(posts, floods, instant).selectExpr(
             "author",
             "id",
             "timestamp_micros(at) AS created_at",

@@ -6,11 +6,12 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postflow.operators.joins import balanced_join
 from postflow.operators.sliding import SlidingWindow
 from postflow.schemas import ENVELOPE, SIGHTING
 from postflow.sinks.versioned import VersionedTable
 from postflow.sources.tables import read_table, read_topic
-from postflow.storage import Folder, Saved, run_folder
+from postflow.storage import BATCH_BYTES, Folder, Saved, run_folder
 from postflow.streaming.deliveries import by_fetch_time, by_offset_range
 from postflow.streaming.runner import StreamJob
 
@@ -22,6 +23,7 @@ class LiveView(ABC):
 
     inputs: tuple[str, ...] = (TOPICS,)
     output_mode = "append"
+    batch_bytes: int | None = BATCH_BYTES
 
     def __init__(self, folder: Folder):
         self.folder = folder
@@ -92,5 +94,5 @@ class Ledger(VersionedTable):
             last=F.expr(f"(max(cell) + 1) * {window.length} - 1 + {window.after}"),
         )
         earlier = self.between(batch_id - 1, touched.measures["first"], touched.measures["last"])
-        neighbours = window.spread(earlier).join(touched.for_join(), window.cell, "left_semi")
+        neighbours = balanced_join(window.spread(earlier), touched, window.cell, "left_semi")
         return arrived.unionByName(neighbours)

@@ -101,6 +101,9 @@ class LateRecords(LiveView):
     partition in offset order, as a broker does.
     """
 
+    # A folder's files are in no offset order, so its backlog must not be cut into batches.
+    batch_bytes = None
+
     TOLERANCE = 10 * MINUTE * MICROS
     _ROUTED = StructType([*ENVELOPE]).add("late_micros", "long")
 

@@ -193,6 +193,13 @@ def test_a_limited_consumer_keeps_its_pace_and_resumes(arrive, consumer):
     assert tuples(consumer().log.read(), "batch_id", "record_count") == [(0, 2), (1, 1), (2, 1)]
 
 
+def test_a_backlog_of_files_is_cut_into_batches_by_size(arrive, consumer):
+    arrive(0, 1)
+    arrive(2, 3)
+    consumer(batch_bytes=1).run()
+    assert tuples(consumer().log.read(), "batch_id", "record_count") == [(0, 2), (1, 2)]
+
+
 def test_a_following_consumer_stores_records_as_they_arrive(spark, arrive, consumer):
     arrive(0)
     following = consumer(sink_options={"format": "json"})

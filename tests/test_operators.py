@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postflow.operators.intervals import join_coverage, join_intervals
+from postflow.operators.joins import balanced_join
 from postflow.operators.ordering import Ordering, block_of, number_rows, values_at_ranks
 from postflow.operators.overlap import overlapping_pairs
 from postflow.operators.sliding import SlidingWindow
@@ -100,6 +101,24 @@ def test_sliding_totals_see_across_cells(events, groups, before, after):
     assert tuples(totals, "key", "at", "total", "earliest") == sorted(wanted)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_balanced_join_gives_the_rows_of_a_plain_one(spark, events, without_broadcasts, how):
+    side = frame(spark, "value long, name string", [(5, "a"), (5, "b"), (0, "c"), (None, "d")])
+    plain = events.join(side, "value", how)
+    assert tuples(balanced_join(events, side, "value", how)) == tuples(plain)
+
+
+def test_a_balanced_join_spreads_identical_rows_over_tasks(spark, without_broadcasts):
+    alone = spark.newSession()
+    alone.conf.set("spark.sql.adaptive.enabled", False)
+    alone.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    keys = alone.range(90_000, numPartitions=40).selectExpr("if(id % 3 = 0, 0, id) AS id")
+    tasks = balanced_join(keys, alone.range(90_000), "id").select(F.spark_partition_id())
+    sizes = [size for _, size in tuples(tasks.toDF("task").groupBy("task").count())]
+    assert sum(sizes) == 90_000
+    assert max(sizes) < 90_000 / 5
+
+
 def test_points_meet_the_intervals_that_hold_them(spark, dice):
     lengths = [-2, 0, 1, 15, 16, 17, 255, 256, 700, 2**40]
     spans = [(start, start + dice.choice(lengths)) for start in dice.sample(range(-600, 600), 80)]

@@ -4,12 +4,29 @@ import re
 
 import pytest
 
+from postflow.catalog import jobs
 from postflow.operators.codec import decode
 from postflow.plans.audits.collection import reconcile_feed_topic_collection
 from postflow.plans.ingest.payloads import decode_with_envelope, encode_wire_payloads
 from postflow.plans.reports.authors import author_cohort_retention
 from postflow.plans.reports.posts import top_posts_per_channel
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan
+
+# The jobs that take another way once a join side outgrows a broadcast.
+JOINING_JOBS = (
+    "coordinated_author_rings",
+    "apply_removals",
+    "author_leaderboard",
+    "backfill_failed_batches",
+    "consume_without_removed",
+    "ingest_latency_by_day",
+    "merge_post_history",
+    "reposted_titles",
+    "republish_failed_deliveries",
+    "stream_author_sessions",
+    "stream_flood_alerts",
+    "track_post_edits",
+)
 
 
 @pytest.mark.parametrize("job", [decode_with_envelope, encode_wire_payloads])
@@ -38,3 +55,10 @@ def test_top_lists_are_cut_before_the_shuffle(sample):
 def test_three_stages_are_reconciled_in_one_shuffle(sample):
     plan = physical_plan(reconcile_feed_topic_collection(sample.spark, sample.path))
     assert len(re.findall(r"\) Exchange", plan)) == 1
+
+
+def test_jobs_give_the_same_rows_when_nothing_can_be_broadcast(awkward, without_broadcasts):
+    chosen = {name: jobs()[name] for name in JOINING_JOBS}
+    awkward.start(*chosen.values())
+    for name, job in chosen.items():
+        assert_same_rows(awkward.run(job), awkward.defined(name))

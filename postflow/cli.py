@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from postflow.catalog import jobs, live_views
+from postflow.plans.ingest.feed_files import import_lines
 from postflow.session import open_session
 from postflow.settings import ConsumerSettings, ProducerSettings, StageSettings, parse_setting
 from postflow.sinks.console import PREVIEW_ROWS
@@ -30,7 +31,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("postflow").setLevel(logging.INFO)
-    arguments.action(arguments)
+    try:
+        arguments.action(arguments)
+    except KeyboardInterrupt:
+        raise SystemExit("postflow: stopped by a signal") from None
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -56,6 +60,10 @@ def _parser() -> argparse.ArgumentParser:
     command("relay", _relay, ProducerSettings, ConsumerSettings)
     command("list", _list)
 
+    exports = command("import", _import)
+    exports.add_argument("--landing", required=True, help="folder of JSON-lines files")
+    exports.add_argument("--output", required=True, help="new folder for posts and quarantine")
+
     view = command("view", _view)
     view.add_argument("view", choices=live_views(), metavar="VIEW", help="see 'postflow list'")
     view.add_argument("--folder", required=True, help="where its tables and checkpoint are kept")
@@ -116,6 +124,13 @@ def _relay(arguments: argparse.Namespace) -> None:
         relay(spark, sending, storing)
 
 
+def _import(arguments: argparse.Namespace) -> None:
+    """Load exported feed files, and set the bad lines aside."""
+    with _session(arguments, "import") as spark:
+        lines = import_lines(Folder(spark, arguments.landing), Folder(spark, arguments.output))
+        lines.groupBy("status").count().show()
+
+
 def _view(arguments: argparse.Namespace) -> None:
     """Bring a live view up to date, or keep it so."""
     kind = live_views()[arguments.view]

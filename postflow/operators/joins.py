@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.storage import Saved, materialize
+from postflow.storage import Saved
 
 BUCKETS = 1 << 16
 
@@ -32,10 +32,11 @@ def balanced_join(
         return rows.join(saved.for_join(), keys, how)
 
     bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).alias("_bucket")
-    needed = f"int(ceil(count / sum(count) OVER () * {BUCKETS // LANE_SHARES})) AS _lanes"
-    overfull = rows.groupBy(bucket).count().selectExpr("_bucket", needed).where("_lanes > 1")
+    sizes = Saved(rows.groupBy(bucket).count(), total=F.sum("count"))
+    per_lane = LANE_SHARES * (sizes.measures["total"] or 0) // BUCKETS + 1
+    lanes = sizes.rows.selectExpr("_bucket", f"int(ceil(count / {per_lane})) AS _lanes")
     # It has fewer than BUCKETS rows, whatever the data.
-    overfull = F.broadcast(materialize(overfull))
+    overfull = F.broadcast(lanes.where("_lanes > 1"))
 
     def in_lanes(frame: DataFrame, lane: str) -> DataFrame:
         sized = frame.select("*", bucket).join(overfull, "_bucket", "left").fillna(1, "_lanes")

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from postflow.storage import lookup, materialize
 
+BLOCK_BITS = 14
 
-def block_of(number: Column | str, bits: int = 16) -> Column:
+
+def block_of(number: Column | str, bits: int = BLOCK_BITS) -> Column:
     """Blocks of ``2 ** bits`` consecutive whole numbers."""
     return F.shiftright(number, bits)
 
@@ -140,7 +142,7 @@ def number_rows(
 
 
 def values_at_ranks(
-    rows: DataFrame, keys: Sequence[str], value: str, ranks: dict[str, str], bits: int = 16
+    rows: DataFrame, keys: Sequence[str], value: str, ranks: dict[str, str], bits: int = BLOCK_BITS
 ) -> DataFrame:
     """Exact order statistics of a whole-number column: one row per key, with its row ``total``.
 

@@ -44,7 +44,7 @@ def fit_on_tokens(learner: Estimator, examples: DataFrame, shrinkage: float) ->
 
 
 def with_prior(examples: DataFrame, *labels: float) -> DataFrame:
-    """Add one featureless example per label, so that even a first day without data has a model."""
+    """Smooth the intercept with one pseudo-count per label, which keeps it finite on any data."""
     prior = examples.sparkSession.range(1, numPartitions=1).select(
         F.array().cast("array<string>").alias("tokens"),
         F.explode(F.lit(list(labels))).alias("label"),

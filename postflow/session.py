@@ -1,5 +1,6 @@
 """A Spark session for the command line. The master always comes from ``spark-submit``."""
 
+import signal
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -49,4 +50,7 @@ def open_session(
     chosen.update(settings or {})
     with SparkSession.builder.appName(name).config(map=chosen).getOrCreate() as spark:
         spark.sparkContext.setLogLevel("WARN")
+        # Let either signal unwind the caller, so that streams and session are stopped in order.
+        for stop in (signal.SIGINT, signal.SIGTERM):
+            signal.signal(stop, signal.default_int_handler)
         yield spark

@@ -95,6 +95,7 @@ class StageSettings:
 @dataclass(frozen=True, kw_only=True)
 class ProducerSettings(StageSettings):
     feed: str = _setting("folder in which the feed lands")
+    feed_format: str = _setting("format of the feed's files: parquet or json", "parquet")
     channel: str | None = _setting("publish only this channel", None)
     keyed: bool = _setting("use the post id as the message key", False)
     changes_only: bool = _setting("never send the same six values twice", False)

@@ -1,4 +1,4 @@
-"""The post feed: a folder in which a poller lands its sightings as Parquet files."""
+"""The post feed: a folder in which a poller lands its sightings as Parquet or JSON-lines files."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,6 +6,8 @@ from postflow.schemas import SIGHTING
 from postflow.storage import BATCH_BYTES, Folder
 
 
-def stream_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_feed(
+    spark: SparkSession, path: str, files_per_batch: int | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """The sightings in a folder, now and as they land, with the site's nested schema."""
-    return Folder(spark, path).stream(SIGHTING, BATCH_BYTES, files_per_batch)
+    return Folder(spark, path).stream(SIGHTING, BATCH_BYTES, files_per_batch, file_format)

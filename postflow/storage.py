@@ -90,15 +90,16 @@ class Folder:
         schema: StructType | str,
         batch_bytes: int | None = None,
         files_per_batch: int | None = None,
+        file_format: str = "parquet",
     ) -> DataFrame:
-        """The Parquet files below this folder, now and as they arrive. A limit on files wins."""
+        """The files below this folder, now and as they arrive. A limit on their number wins."""
         reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         elif batch_bytes:
             reader = reader.option("maxBytesPerTrigger", batch_bytes)
         # By default Spark passes over files that are a week older than the newest it has seen.
-        return reader.option("maxFileAge", "36500d").parquet(self.path)
+        return reader.option("maxFileAge", "36500d").load(self.path, file_format)
 
 
 class Scratch(Folder):

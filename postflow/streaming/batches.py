@@ -12,7 +12,7 @@ from postflow.schemas import PARTITION, POST_FIELDS, TABLES
 from postflow.sinks.collections import FolderCollection
 from postflow.sinks.console import print_preview
 from postflow.storage import Folder, unique_name
-from postflow.streaming.runner import BatchFunction
+from postflow.streaming.runner import BatchFunction, is_stopping
 
 logger = logging.getLogger(__name__)
 
@@ -122,6 +122,9 @@ class BatchHandler:
             for sink in self.sinks:
                 sink(batch, batch_id)
         except Exception as error:
+            # A stop cancels the write. Skipping the batch for that would lose it.
+            if is_stopping(self.log.folder.spark):
+                raise
             # If the source is at fault, counting fails too, and that error is never skipped.
             counts = batch.agg(*_counts()).first().asDict()
             status = "failed" if self.on_error == "skip" else "aborted"

@@ -127,7 +127,8 @@ class Consumer:
         return self._quarantine_folder.read(QUARANTINED)
 
     def archived(self) -> DataFrame:
-        return self._archive_folder.read(ARCHIVED)
+        # A folder name cannot tell empty text from null, and a topic is never null.
+        return self._archive_folder.read(ARCHIVED).fillna("", "topic")
 
     @property
     def _quarantine_folder(self) -> FolderCollection:

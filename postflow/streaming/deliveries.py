@@ -67,7 +67,8 @@ def staged(rows: DataFrame, portions: int) -> Deliveries:
 
 def by_offset_range(records: DataFrame, portions: int) -> Deliveries:
     """Queue a log so that each portion brings an equal share of every partition's offset range."""
-    portion = f"int({portions} * (msg_offset - lowest) div (highest - lowest + 1)) AS portion"
+    # In decimals, since a multiple of an offset may not fit 64 bits.
+    portion = f"int({portions}BD * (msg_offset - lowest) div (highest - lowest + 1BD)) AS portion"
     bounded = records.join(lookup(offset_bounds(records)), list(PARTITION))
     return staged(bounded.selectExpr(*records.columns, portion), portions)
 

@@ -23,7 +23,7 @@ def deliver(topics: Topics, messages: DataFrame, token: str) -> None:
     except Exception as error:
         logger.error("delivery %s failed: %s", token, error)
         raise
-    for topic, partition, count, first, last in receipts.collect():
+    for topic, partition, count, first, last in sorted(receipts.collect()):
         where = topic if partition is None else f"{topic}[{partition}]"
         offsets = "" if first is None else f" at offsets {first} to {last}"
         logger.info("delivered %d messages to %s%s", count, where, offsets)
@@ -61,7 +61,9 @@ class Producer:
 
     def messages(self) -> DataFrame:
         settings = self.settings
-        posts = flatten(stream_feed(self.spark, settings.feed, settings.files_per_batch))
+        posts = flatten(
+            stream_feed(self.spark, settings.feed, settings.files_per_batch, settings.feed_format)
+        )
         if settings.channel is not None:
             posts = posts.where(F.col("subreddit") == settings.channel)
         if self._channels is not None:

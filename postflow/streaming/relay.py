@@ -8,6 +8,7 @@ from postflow.settings import ConsumerSettings, ProducerSettings
 from postflow.sources.topics import FolderTopics
 from postflow.streaming.consumer import Consumer
 from postflow.streaming.producer import Producer
+from postflow.streaming.runner import wait_for_first
 
 
 def relay(spark: SparkSession, sending: ProducerSettings, storing: ConsumerSettings) -> Consumer:
@@ -25,8 +26,7 @@ def relay(spark: SparkSession, sending: ProducerSettings, storing: ConsumerSetti
 
     if sending.follow:
         with producer.job().started() as publishing, consumer.job().started() as consuming:
-            while not (publishing.awaitTermination(1) or consuming.awaitTermination(1)):
-                pass
+            wait_for_first(publishing, consuming)
     else:
         producer.run()
         consumer.run()

@@ -49,7 +49,7 @@ class StreamJob:
     def run(self, follow: bool = False) -> None:
         """Work until caught up with what is there now or, when following, until stopped."""
         with self.started(follow) as query:
-            query.awaitTermination()
+            wait_for_first(query)
 
     @contextmanager
     def started(self, follow: bool = True) -> Iterator[StreamingQuery]:
@@ -71,6 +71,18 @@ class StreamJob:
             query.stop()
 
 
+def wait_for_first(*queries: StreamingQuery) -> None:
+    """Block until one of the streams ends, and raise its error if it had one.
+
+    The waiting is done in Python, because a signal cannot cleanly break off a call into the JVM.
+    """
+    while all(query.isActive for query in queries):
+        time.sleep(0.05)
+    for query in queries:
+        if not query.isActive:
+            query.awaitTermination()
+
+
 def paced(handle: BatchFunction, seconds: float) -> BatchFunction:
     """Start batches at least ``seconds`` apart, under triggers that have no interval."""
     next_start = 0.0
@@ -86,8 +98,17 @@ def paced(handle: BatchFunction, seconds: float) -> BatchFunction:
 
 def batch_token(batch: DataFrame, batch_id: int) -> str:
     """A name for a batch that its replays share, and no batch of another checkpoint does."""
-    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    return f"{query_id or 'direct'}-{batch_id:012d}"
+    return f"{_running_query_id(batch.sparkSession) or 'direct'}-{batch_id:012d}"
+
+
+def is_stopping(spark: SparkSession) -> bool:
+    """Whether the stream whose batch is being handled has been told to stop."""
+    query_id = _running_query_id(spark)
+    return any(query.id == query_id and not query.isActive for query in spark.streams.active)
+
+
+def _running_query_id(spark: SparkSession) -> str | None:
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
 @contextmanager

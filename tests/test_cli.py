@@ -35,6 +35,13 @@ def test_a_view_reads_its_source_in_place(folder, capsys):
     assert "night_owl" in capsys.readouterr().out
 
 
+def test_exported_files_are_imported(tmp_path, folder):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "export.jsonl").write_text('{"id": "a"}')
+    run(f"import --landing {folder}/landing --output {folder}/imported")
+    assert tuples((folder / "imported").read("id string")) == [("a",)]
+
+
 def test_everything_is_listed(capsys):
     run("list")
     assert {*jobs(), *live_views()} <= set(capsys.readouterr().out.split())

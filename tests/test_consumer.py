@@ -1,5 +1,6 @@
 """The consumer across restarts, sink errors and its optional outputs."""
 
+import threading
 import time
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
@@ -120,6 +121,22 @@ def test_a_failed_batch_stops_the_stream_and_comes_again(spark, arrive, consumer
     assert tuples(failing.log.read(), "batch_id", "status") == [(0, "aborted"), (0, "written")]
 
 
+def test_a_stop_in_the_middle_of_a_write_is_not_taken_for_a_sink_error(arrive, consumer):
+    arrive(0)
+    skipping, writing = consumer(on_error="skip"), threading.Event()
+
+    def slow_store(batch, batch_id):
+        writing.set()
+        pause = "reflect('java.lang.Thread', 'sleep', 60000L) AS pause"
+        skipping.store(batch.selectExpr("*", pause), batch_id)
+
+    with skipping.job(slow_store).started():
+        assert writing.wait(timeout=120)
+        time.sleep(1)
+    skipping.run()
+    assert stored_ids(skipping) == ["p0"]
+
+
 def test_an_unreadable_source_is_never_skipped(tmp_path, arrive, consumer):
     arrive(*range(50))
     # Made up: a file that only pretends to be Parquet.

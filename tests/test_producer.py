@@ -51,6 +51,14 @@ def test_deliveries_are_reported_by_partition_batch_after_batch(spark, folder, c
     assert set(tuples(producer.topics.read(), "msg_key")) == {(None,)}
 
 
+def test_the_feed_may_land_as_json_lines(spark, tmp_path, folder):
+    (tmp_path / "feed").mkdir()
+    (tmp_path / "feed" / "first.json").write_text(json.dumps(sighting("a"), default=str))
+    producer = Producer(spark, sending(folder, feed_format="json"))
+    producer.run()
+    assert tuples(decode(producer.topics.read()), "id", "author") == [("a", "ann")]
+
+
 def test_a_failed_delivery_is_reported_and_stops_the_producer(spark, tmp_path, folder, caplog):
     land(folder / "feed/first.parquet", "feed_posts", [sighting("a")])
     (tmp_path / "broker").write_text("a file where the topics should be")

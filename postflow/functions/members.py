@@ -8,7 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MARK = "~"
-_STRING_LITERAL = r"""(")((?:[^"\\]++|\\.)*+")|(')((?:[^'\\]++|\\.)*+')"""
+
+# The closing quote is optional, so that text cut off inside a string is still scanned only once.
+_STRING_LITERAL = r"""(")((?:[^"\\]++|\\.)*+"?)|(')((?:[^'\\]++|\\.)*+'?)"""
 
 
 def plain_members(text: Column) -> Column:

@@ -24,6 +24,15 @@ def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def number_runs(
+    rows: DataFrame, window: WindowSpec, columns: Sequence[str], name: str
+) -> DataFrame:
+    """Number, from 1, the unbroken runs of equal ``columns`` in groups that do fit one task."""
+    value = F.struct(*columns)
+    opens = ~value.eqNullSafe(F.lag(value).over(window))
+    return rows.withColumn(name, opens.cast("long")).withColumn(name, F.sum(name).over(window))
+
+
 @dataclass(frozen=True)
 class Ordering:
     """Groups of rows with equal ``keys``, each ordered ``by`` a column that is unique in it.
@@ -86,12 +95,8 @@ class Ordering:
     def number_runs(self, rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
         """Number, from 1, each group's unbroken runs of rows that are equal in ``columns``."""
         block = [*self.keys, "_block"]
-        opens = ~F.col("_value").eqNullSafe(F.lag("_value").over(self._in_block))
-        local = materialize(
-            rows.withColumns({"_block": self.block, "_value": F.struct(*columns)})
-            .withColumn("_run", opens.cast("long"))
-            .withColumn("_run", F.sum("_run").over(self._in_block))
-        )
+        blocked = rows.withColumns({"_block": self.block, "_value": F.struct(*columns)})
+        local = materialize(number_runs(blocked, self._in_block, columns, "_run"))
         # A block's first run takes no new number if the block before ended on the same value.
         carries_on = F.col("_first").eqNullSafe(F.lag("_last").over(self._over_blocks))
         runs_so_far = F.expr("sum(_runs - _carries_on)").over(self._over_blocks)

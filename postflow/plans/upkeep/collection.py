@@ -59,8 +59,7 @@ def honour_notices(table: KeyedTable, notices: DataFrame) -> tuple[int, int]:
     hits = Saved(named.withColumn("author_erased", F.col("erased")), deleted=F.count_if("removed"))
     deleted, changed = hits.measures["deleted"], hits.count - hits.measures["deleted"]
     if hits.count:
-        kept, gone = hits.rows.where("NOT removed"), hits.rows.where("removed")
-        table.upsert(table.next_version(), kept, delete=gone)
+        table.upsert(table.next_version(), hits.rows, delete_where="removed")
     logger.info("removal notices: deleted %d documents, changed %d", deleted, changed)
     return deleted, changed
 

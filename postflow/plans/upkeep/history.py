@@ -1,23 +1,42 @@
 """The history of each post's score and comment count, with the period in which each held."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postflow.functions.clock import MINUTE, time_slot
 from postflow.operators.joins import balanced_join
-from postflow.operators.ordering import Ordering
+from postflow.operators.ordering import Ordering, number_runs
 from postflow.operators.picking import greatest_row
 from postflow.operators.posts import with_stamp
 from postflow.sinks.versioned import KeyedTable, VersionedTable
 from postflow.sources.tables import read_table
 from postflow.storage import Folder, Saved, materialize, run_folder
 
+BUSY_OBSERVATIONS = 2_000
+_TRACKED = ("score", "num_comments")
+
 
 def versions(observations: DataFrame) -> DataFrame:
-    """One row per unbroken run of equal numbers. Of equal stamps, the greatest object id counts."""
-    ordering = Ordering(["id"], "stamp", time_slot("stamp", 10 * MINUTE))
-    counted = greatest_row(observations, ["id", "stamp"], ["object_id"]).drop("object_id")
-    numbered = ordering.number_runs(counted, ["score", "num_comments"], "run")
+    """One row per unbroken run of equal numbers. Of equal stamps, the greatest object id counts.
+
+    An ordinary post is worked off by one task, after a single shuffle. A busy one is cut by time.
+    """
+    busy = Saved(observations.groupBy("id").count().where(F.col("count") > BUSY_OBSERVATIONS))
+    ordinary = balanced_join(observations, busy, "id", "left_anti").repartition("id")
+    whole = Window.partitionBy("id").orderBy("stamp")
+    found = _fold_runs(number_runs(_one_per_stamp(ordinary), whole, _TRACKED, "run"))
+    if not busy.count:
+        return found
+    in_blocks = Ordering(["id"], "stamp", time_slot("stamp", 10 * MINUTE))
+    others = _one_per_stamp(balanced_join(observations, busy, "id", "left_semi"))
+    return found.unionByName(_fold_runs(in_blocks.number_runs(others, _TRACKED, "run")))
+
+
+def _one_per_stamp(observations: DataFrame) -> DataFrame:
+    return greatest_row(observations, ["id", "stamp"], ["object_id"]).drop("object_id")
+
+
+def _fold_runs(numbered: DataFrame) -> DataFrame:
     # Each observation also reports to the version before its own, which it may be the end of.
     return (
         numbered.selectExpr("*", "explode(array(int(run), int(run - 1))) AS version_no")
@@ -68,7 +87,7 @@ class PostHistory:
         touched = Saved(self._observations.changes(load).select("id").distinct())
         rebuilt = materialize(versions(balanced_join(known, touched, "id", "left_semi")))
         outdated = balanced_join(self.table.read(), touched, "id", "left_semi")
-        self.table.upsert(load, rebuilt, outdated.join(rebuilt, self.table.keys, "left_anti"))
+        self.table.exchange(load, rebuilt, outdated.join(rebuilt, self.table.keys, "left_anti"))
 
 
 def merge_post_history(spark: SparkSession, data_dir: str) -> DataFrame:

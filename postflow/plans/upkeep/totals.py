@@ -11,25 +11,28 @@ from postflow.operators.codec import flatten
 from postflow.operators.picking import greatest_row
 from postflow.sinks.versioned import KeyedTable
 from postflow.sources.tables import read_table
-from postflow.storage import Folder, materialize, run_folder
+from postflow.storage import Folder, run_folder
 
 LOAD_CUTS = tuple(datetime(2025, 4, day, tzinfo=UTC) for day in (14, 21, 28))
 
 # The sighting that stands for a post is the greatest in this order.
 _RECENCY = ["fetched_at", "score", "num_comments", "created_at", "subreddit"]
 _SUMS = ("posts", "score_sum", "comment_sum")
+_COUNTED = "score int, num_comments int, created_at timestamp, subreddit string"
 
 
-def _contribution(posts: DataFrame, sign: int) -> DataFrame:
+def _corrections(changes: DataFrame) -> DataFrame:
+    """What new sightings add to each channel and day, less what those they ``replaced`` had."""
+    new = "(score, num_comments, created_at, subreddit)"
     return (
-        posts.where("subreddit IS NOT NULL")
-        .withColumn("day", utc_day("created_at"))
-        .selectExpr(
-            "subreddit",
-            "day",
-            f"{sign}L AS posts",
-            f"{sign}L * coalesce(score, 0) AS score_sum",
-            f"{sign}L * coalesce(num_comments, 0) AS comment_sum",
+        changes.selectExpr(f"stack(2, 1L, {new}, -1L, replaced) AS (sign, post)")
+        .select("sign", "post.*")
+        .where("subreddit IS NOT NULL")
+        .groupBy("subreddit", utc_day("created_at").alias("day"))
+        .agg(
+            F.expr("sum(sign) AS posts"),
+            F.expr("sum(sign * coalesce(score, 0)) AS score_sum"),
+            F.expr("sum(sign * coalesce(num_comments, 0)) AS comment_sum"),
         )
     )
 
@@ -44,8 +47,7 @@ class DailyTotals:
     def __init__(self, folder: Folder):
         self._posts = KeyedTable(
             folder / "posts",
-            "id string, fetched_at timestamp, score int, num_comments int, created_at timestamp,"
-            " subreddit string",
+            f"id string, fetched_at timestamp, {_COUNTED}, replaced struct<{_COUNTED}>",
             keys=["id"],
         )
         self.table = KeyedTable(
@@ -58,24 +60,21 @@ class DailyTotals:
         """Take in a load of the feed. Loading it again changes no row."""
         latest = greatest_row(flatten(sightings).select("id", *_RECENCY), ["id"], _RECENCY)
         version = self._posts.next_version()
-        self._posts.upsert(version, self._posts.superseding(latest, _RECENCY))
+        newer = self._posts.superseding(latest, _RECENCY)
+        self._posts.upsert(version, newer.withColumnRenamed("stored", "replaced"))
         # More than one load is open only if an earlier one was cut short.
         for open_version in range(self.table.next_version(), version + 1):
             self._apply(open_version)
 
     def _apply(self, version: int) -> None:
-        keys, sums = self.table.keys, [F.sum(name).alias(name) for name in _SUMS]
-        arrived = self._posts.changes(version)
-        replaced = self._posts.read(before=version).join(arrived, "id", "left_semi")
-        moves = _contribution(arrived, 1).unionByName(_contribution(replaced, -1))
-        totals = materialize(
-            moves.groupBy(*keys)
-            .agg(*sums)
+        keys = self.table.keys
+        totals = (
+            _corrections(self._posts.changes(version))
             .alias("move")
             .join(self.table.read().alias("old"), keys, "left")
             .selectExpr(*keys, *(f"move.{n} + coalesce(old.{n}, 0) AS {n}" for n in _SUMS))
         )
-        self.table.upsert(version, totals.where("posts > 0"), delete=totals.where("posts = 0"))
+        self.table.upsert(version, totals, delete_where="posts = 0")
 
 
 def refresh_daily_channel_totals(

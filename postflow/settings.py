@@ -11,6 +11,7 @@ from dataclasses import MISSING, dataclass, field, fields
 from datetime import datetime
 from types import NoneType, UnionType
 from typing import Any, Self, get_args, get_origin
+from urllib.parse import quote
 
 from postflow.functions.clock import as_utc
 from postflow.functions.wire import LAYOUTS
@@ -49,6 +50,7 @@ def _customary(environ: Mapping[str, str]) -> dict[str, Any]:
         return next((environ[name] for name in names if environ.get(name)), None)
 
     brokers = first("KAFKA_BOOTSTRAP_SERVERS", "KAFKA_BROKER")
+    password = environ.get("MONGO_PASSWORD", "")
     target = {
         "database": first("MONGODB_DATABASE", "MONGO_DB"),
         "collection": first("MONGODB_COLLECTION", "MONGO_COLLECTION"),
@@ -56,12 +58,19 @@ def _customary(environ: Mapping[str, str]) -> dict[str, Any]:
     implied = {
         "broker": brokers and KAFKA_SCHEME + brokers,
         "topic": first("KAFKA_TOPIC"),
-        "collection": first("MONGODB_URI"),
+        "collection": _with_login(first("MONGODB_URI"), first("MONGO_USER"), password),
         "sink_options": {name: value for name, value in target.items() if value},
     }
     return {name: value for name, value in implied.items() if value}
 
 
+def _with_login(address: str | None, user: str | None, password: str) -> str | None:
+    """Put a user and password into an address that has none."""
+    if not (address and user) or "@" in address:
+        return address
+    return address.replace("://", f"://{quote(user, safe='')}:{quote(password, safe='')}@", 1)
+
+
 def _setting(purpose: str, default: Any = MISSING, **more: Any) -> Any:
     return field(default=default, metadata={"help": purpose}, **more)
 
@@ -74,6 +83,7 @@ class StageSettings:
     checkpoint: str = _setting("durable folder for this stage's progress")
     topic: str | None = _setting("the topic; empty lets a consumer read all topics", TOPIC)
     follow: bool = _setting("keep running instead of stopping once caught up", False)
+    preview: bool = _setting("print the size and the first rows of each batch", False)
 
     @classmethod
     def from_env(cls, environ: Mapping[str, str] = os.environ, **given: Any) -> Self:
@@ -132,7 +142,6 @@ class ConsumerSettings(StageSettings):
     batch_limit: int | None = _setting("most records in one batch", None)
     batch_bytes: int | None = _setting("most bytes of a folder topic in one batch", BATCH_BYTES)
     pace_seconds: float = _setting("least time between two batches", 0.0)
-    preview: bool = _setting("print the schema and the first rows of each batch", False)
 
     def __post_init__(self) -> None:
         if self.on_error not in ERROR_POLICIES:

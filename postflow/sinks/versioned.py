@@ -96,14 +96,19 @@ class KeyedTable(VersionedTable):
         self.keys = list(keys)
         self._stored = StructType([*self.schema]).add("_version", "long").add("_deleted", "boolean")
 
-    def upsert(self, version: int, rows: DataFrame, delete: DataFrame | None = None) -> bool:
-        """Insert or replace ``rows`` and remove the keys in ``delete``. No key may come twice."""
-        changes = self._conform(rows)
-        if delete is not None:
-            gone = delete.select(*self.keys, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
-        changes = changes.withColumn("_version", F.lit(version).cast("long"))
-        return self._commit(version, _CHANGES, changes)
+    def upsert(self, version: int, rows: DataFrame, delete_where: str = "false") -> bool:
+        """Insert or replace rows, but remove the keys of those that meet ``delete_where``.
+
+        No key may come twice.
+        """
+        deleted = f"if({delete_where}, true, NULL) AS _deleted"
+        changes = rows.selectExpr(*self.schema.names, f"{version}L AS _version", deleted)
+        return self._commit(version, _CHANGES, changes.to(self._stored))
+
+    def exchange(self, version: int, rows: DataFrame, outdated: DataFrame) -> bool:
+        """Insert or replace ``rows``, and remove the ``outdated`` keys, which must be others."""
+        gone = outdated.selectExpr(*self.keys, "true AS _gone")
+        return self.upsert(version, rows.unionByName(gone, allowMissingColumns=True), "_gone")
 
     def append(self, version: int, rows: DataFrame) -> bool:
         return self.upsert(version, rows)

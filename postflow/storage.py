@@ -6,7 +6,9 @@ executor loses nothing. Like Spark's own checkpoints, commits rely on an atomic
 
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from copy import copy
 from functools import cached_property
 
@@ -149,10 +151,22 @@ def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observatio
     return rows.observe(seen, F.expr("count(*) AS rows"), *named), seen
 
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """At the end of the block, remove the intermediate results that this thread saved in it."""
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
+
 class Saved:
     """An intermediate result, computed once and measured while it is written.
 
-    ``rows`` reads it back without its lineage. The files go when the application ends.
+    ``rows`` reads it back without its lineage. The files go at the end of the enclosing
+    :func:`scratch_scope`, or else of the application.
     """
 
     def __init__(self, rows: DataFrame, **measures: Column):
@@ -160,7 +174,10 @@ class Saved:
         self._folder = Scratch(shared_root(spark))
         watched, seen = observed(rows, **measures)
         watched.write.parquet(self._folder.path)
-        self._folder.remove_at_exit()
+        if removals := _scope.get():
+            removals.callback(self._folder.remove)
+        else:
+            self._folder.remove_at_exit()
         self.measures = seen.get
         self.count: int = self.measures["rows"]
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from postflow.functions.text import fingerprint
 from postflow.operators.codec import encode, flatten
 from postflow.settings import ProducerSettings
+from postflow.sinks.console import print_preview
 from postflow.sources.feed import stream_feed
 from postflow.sources.topics import Guarantees, Topics, open_topics
+from postflow.storage import Saved
 from postflow.streaming.runner import BatchFunction, StreamJob, batch_token
 from postflow.streaming.state import first_arrivals
 
@@ -29,9 +31,19 @@ def deliver(topics: Topics, messages: DataFrame, token: str) -> None:
         logger.info("delivered %d messages to %s%s", count, where, offsets)
 
 
-def sender(topics: Topics) -> BatchFunction:
+def sender(topics: Topics, preview: bool = False) -> BatchFunction:
     """A sink that delivers each batch of messages before the next one starts."""
-    return lambda batch, batch_id: deliver(topics, batch, batch_token(batch, batch_id))
+
+    def send(batch: DataFrame, batch_id: int) -> None:
+        deliver(topics, batch, batch_token(batch, batch_id))
+
+    def show_and_send(batch: DataFrame, batch_id: int) -> None:
+        saved = Saved(batch)
+        payloads = saved.rows.selectExpr("topic", "string(msg_value) AS payload")
+        print_preview(payloads, f"batch {batch_id}", saved.count)
+        send(saved.rows, batch_id)
+
+    return show_and_send if preview else send
 
 
 class Producer:
@@ -56,8 +68,9 @@ class Producer:
         self.job().run(self.settings.follow)
 
     def job(self) -> StreamJob:
-        checkpoint, pace = self.settings.checkpoint, self.settings.pace_seconds
-        return StreamJob(self.messages(), sender(self.topics), checkpoint, pace_seconds=pace)
+        settings = self.settings
+        send, pace = sender(self.topics, settings.preview), settings.pace_seconds
+        return StreamJob(self.messages(), send, settings.checkpoint, pace_seconds=pace)
 
     def messages(self) -> DataFrame:
         settings = self.settings

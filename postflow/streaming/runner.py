@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from postflow.storage import Folder
+from postflow.storage import Folder, scratch_scope
 
 BatchFunction = Callable[[DataFrame, int], None]
 
@@ -37,7 +37,8 @@ class StreamJob:
     """A stream, what to do with each batch, and where progress is kept.
 
     A batch is committed when ``handle`` returns. If it raises, the stream stops with that error,
-    and the next run with the same checkpoint gets the same batch again.
+    and the next run with the same checkpoint gets the same batch again. Intermediate results that
+    ``handle`` saves last only as long as their batch.
     """
 
     rows: DataFrame
@@ -57,10 +58,10 @@ class StreamJob:
         writer = self.rows.writeStream
         if follow:
             interval = f"{int(self.pace_seconds * 1000)} milliseconds"
-            writer = writer.trigger(processingTime=interval).foreachBatch(self.handle)
+            writer = writer.trigger(processingTime=interval).foreachBatch(self._handle_tidily)
         else:
             writer = writer.trigger(availableNow=True)
-            writer = writer.foreachBatch(paced(self.handle, self.pace_seconds))
+            writer = writer.foreachBatch(paced(self._handle_tidily, self.pace_seconds))
         spark = self.rows.sparkSession
         renames = _PLAIN_RENAMES if Folder(spark, self.checkpoint).is_mounted() else {}
         with _starting, _unless_set(spark, _STATE_ON_DISK | renames):
@@ -70,6 +71,10 @@ class StreamJob:
         finally:
             query.stop()
 
+    def _handle_tidily(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.handle(batch, batch_id)
+
 
 def wait_for_first(*queries: StreamingQuery) -> None:
     """Block until one of the streams ends, and raise its error if it had one.

@@ -72,7 +72,7 @@ class AuthorSessions(LiveView):
                 F.expr("count(DISTINCT subreddit) AS channel_count"),
             )
         )
-        self.table.upsert(batch_id, sessions, delete=absorbed)
+        self.table.exchange(batch_id, sessions, absorbed)
 
     def read(self) -> DataFrame:
         return self.table.read()

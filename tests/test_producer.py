@@ -59,6 +59,14 @@ def test_the_feed_may_land_as_json_lines(spark, tmp_path, folder):
     assert tuples(decode(producer.topics.read()), "id", "author") == [("a", "ann")]
 
 
+def test_the_preview_shows_the_payloads_that_are_sent(spark, folder, capsys):
+    land(folder / "feed/first.parquet", "feed_posts", [sighting("a")])
+    producer = Producer(spark, sending(folder, preview=True))
+    producer.run()
+    ((payload,),) = tuples(producer.topics.read(), "msg_value")
+    assert payload.decode() in capsys.readouterr().out
+
+
 def test_a_failed_delivery_is_reported_and_stops_the_producer(spark, tmp_path, folder, caplog):
     land(folder / "feed/first.parquet", "feed_posts", [sighting("a")])
     (tmp_path / "broker").write_text("a file where the topics should be")

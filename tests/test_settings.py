@@ -1,4 +1,4 @@
-"""Settings from arguments and the environment. All hosts here are made up."""
+"""Settings from arguments and the environment. Hosts and passwords are made up for the tests."""
 
 from datetime import datetime
 
@@ -27,6 +27,13 @@ def test_customary_variables_are_enough_for_a_consumer():
     )
 
 
+def test_a_login_from_the_environment_goes_into_the_address():
+    login = {"MONGO_USER": "ann", "MONGO_PASSWORD": "made/up@"}
+    environ = {"MONGODB_URI": "mongodb://db.example", **login}
+    settings = ConsumerSettings.from_env(environ, broker="topics", checkpoint="state")
+    assert settings.collection == "mongodb://ann:made%2Fup%40@db.example"
+
+
 def test_arguments_win_over_own_variables_and_those_over_customary_ones():
     environ = {"KAFKA_TOPIC": "customary", "POSTFLOW_TOPIC": "own"}
     assert ConsumerSettings.from_env(environ, **PLACES).topic == "own"

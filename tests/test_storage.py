@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postflow.sinks.versioned import KeyedTable, VersionedTable
-from postflow.storage import Saved, commit_once, shared_root
+from postflow.storage import Folder, Saved, commit_once, scratch_scope, shared_root
 from tests.support import frame, physical_plan, tuples
 
 ENTRY = "key string, value int"
@@ -40,6 +40,14 @@ def test_a_saved_result_lies_on_shared_storage_with_its_measures(spark):
     assert all(root in path for path in saved.rows.inputFiles())
 
 
+def test_a_scope_removes_only_what_was_saved_in_it(spark):
+    (outside,) = Saved(spark.range(1, numPartitions=1)).rows.inputFiles()
+    with scratch_scope():
+        (inside,) = Saved(spark.range(1, numPartitions=1)).rows.inputFiles()
+    assert Folder(spark, outside).exists()
+    assert not Folder(spark, inside).exists()
+
+
 @pytest.mark.parametrize(("most_rows", "most_bytes"), [(10, 1 << 20), (9, 1 << 20), (10, 1)])
 def test_only_a_side_within_both_limits_is_broadcast(
     spark, without_broadcasts, monkeypatch, most_rows, most_bytes
@@ -68,7 +76,7 @@ def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, folder, m
     for version, (written, deleted) in enumerate(steps):
         changes = dict.fromkeys(written, version or None)
         gone = frame(spark, "key string", list(zip(deleted)))
-        table.upsert(version, frame(spark, ENTRY, list(changes.items())), delete=gone)
+        table.exchange(version, frame(spark, ENTRY, list(changes.items())), gone)
         expected = {key: value for key, value in expected.items() if key not in deleted} | changes
         assert tuples(table.read()) == sorted(expected.items())
     assert sum(name.endswith("snapshot") for name in folder.names()) == 2

@@ -27,6 +27,7 @@ def cut_short(monkeypatch, maintained, step):
 
 
 def test_history_survives_a_crash_and_a_repeated_load(awkward, folder, monkeypatch):
+    monkeypatch.setattr("postflow.plans.upkeep.history.BUSY_OBSERVATIONS", 3)
     documents, history = awkward.read("stored_posts"), PostHistory(folder)
     first, second = documents.where("object_id < '8'"), documents.where("object_id >= '8'")
     history.merge(first)

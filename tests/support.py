@@ -149,7 +149,7 @@ class Tables:
         return read_table(self.spark, self.path, table)
 
     def sql(self, statement):
-        return self._database.sql(statement).to_arrow_table().to_pylist()
+        return self._database.cursor().sql(statement).to_arrow_table().to_pylist()
 
     def defined(self, name):
         return self.sql(definition(name))

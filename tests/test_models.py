@@ -171,7 +171,7 @@ def test_themes_cover_all_posts_and_recover_the_categories(tables, large):
     changes = shares.diff().stack().reindex(trends.index)
     assert np.allclose(trends.share_change, changes, equal_nan=True)
     if tables is large:
-        # The model never sees the directory, so its categories are held-out labels.
+        # The model never sees the directory, yet most of a theme should fall in one category.
         listed = {row["display_name"]: row["category"] for row in tables.sql("FROM channels")}
         together = pd.crosstab(labelled.theme, labelled.subreddit.map(listed), normalize="all")
         assert together.max(axis=1).sum() >= 0.7

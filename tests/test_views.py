@@ -6,12 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from postflow.schemas import TABLES
+from postflow.storage import Folder
 from postflow.streaming.views.authors import AuthorSessions, FloodAlerts
 from postflow.streaming.views.base import FEED, TOPICS
 from postflow.streaming.views.channels import HourlyCounts, TopPosts
 from postflow.streaming.views.posts import CurrentPosts, PublishedSightings
 from postflow.streaming.views.traffic import FaultRates, LateRecords, UniqueMessages
 from tests.support import (
+    BACKGROUND,
     assert_same_rows,
     at,
     crashing_after,
@@ -24,6 +26,17 @@ from tests.support import (
 )
 
 SOURCES = {FEED: "feed_posts", TOPICS: "topic_records"}
+VIEWS = {
+    "stream_author_sessions": AuthorSessions,
+    "stream_flood_alerts": FloodAlerts,
+    "stream_hourly_channel_counts": HourlyCounts,
+    "stream_top_posts": TopPosts,
+    "consume_upsert_by_id": CurrentPosts,
+    "stream_match_feed_to_topic": PublishedSightings,
+    "stream_fault_rate_alerts": FaultRates,
+    "stream_drop_redeliveries": UniqueMessages,
+    "stream_divert_late_records": LateRecords,
+}
 
 
 def arrive(view, *portions):
@@ -36,21 +49,8 @@ def arrive(view, *portions):
     return view.job(*streams)
 
 
-@pytest.mark.parametrize(
-    ("kind", "definition"),
-    [
-        (AuthorSessions, "stream_author_sessions"),
-        (FloodAlerts, "stream_flood_alerts"),
-        (HourlyCounts, "stream_hourly_channel_counts"),
-        (TopPosts, "stream_top_posts"),
-        (CurrentPosts, "consume_upsert_by_id"),
-        (PublishedSightings, "stream_match_feed_to_topic"),
-        (FaultRates, "stream_fault_rate_alerts"),
-        (UniqueMessages, "stream_drop_redeliveries"),
-        (LateRecords, "stream_divert_late_records"),
-    ],
-)
-def test_shuffled_arrivals_and_a_replayed_batch_change_nothing(awkward, folder, kind, definition):
+def after_shuffled_arrivals(awkward, folder, kind):
+    """A view's rows after three portions in random order, of which the second is replayed."""
     inputs = [awkward.sql(f"FROM {SOURCES[source]}") for source in kind.inputs]
     for content in inputs:
         random.Random(5).shuffle(content)
@@ -68,7 +68,21 @@ def test_shuffled_arrivals_and_a_replayed_batch_change_nothing(awkward, folder,
                 crashing_after(job).run()
         else:
             job.run()
-    assert_same_rows(rows(kind(folder).read()), awkward.defined(definition))
+    return rows(kind(folder).read())
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, awkward, tmp_path_factory):
+    root = Folder(spark, tmp_path_factory.mktemp("views"))
+    return {
+        name: BACKGROUND.submit(after_shuffled_arrivals, awkward, root / name, kind)
+        for name, kind in VIEWS.items()
+    }
+
+
+@pytest.mark.parametrize("name", VIEWS)
+def test_shuffled_arrivals_and_a_replayed_batch_change_nothing(awkward, outcomes, name):
+    assert_same_rows(outcomes[name].result(), awkward.defined(name))
 
 
 def test_a_late_post_unites_two_sessions(folder):

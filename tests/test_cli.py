@@ -47,6 +47,11 @@ def test_everything_is_listed(capsys):
     assert {*jobs(), *live_views()} <= set(capsys.readouterr().out.split())
 
 
+def test_the_guide_covers_every_job_and_view(pytestconfig):
+    guide = (pytestconfig.rootpath / "docs" / "jobs.md").read_text()
+    assert {*jobs(), *live_views()} <= set(guide.split("`"))
+
+
 @pytest.mark.parametrize(
     ("command", "complaint"),
     [

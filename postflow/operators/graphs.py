@@ -3,7 +3,7 @@
 Every step is saved to shared storage, so plans stay short and a lost executor costs one step.
 """
 
-from itertools import count
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from postflow.operators.joins import balanced_join
 from postflow.storage import Saved
 
+DAMPING = 0.85
+
 # PageRank saves its ranks and looks at its progress after so many steps.
-STEPS_PER_SAVE = 9
+STEPS_PER_SAVE = 12
 
 # A node with more outgoing edges than this has them spread over several tasks.
 EDGES_PER_LANE = 1_000_000
@@ -55,54 +57,65 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.rows
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0009) -> DataFrame:
+def page_rank(edges: DataFrame, tolerance: float = 0.0004) -> DataFrame:
     """Each ``node`` and its ``rank``, for edges with a ``weight``. The ranks sum to 1.
 
     Nodes without outgoing edges give their rank to all nodes alike. That only scales the solution,
-    so the iteration is ``x = 1 + damping * inflow(x)`` with one division at the end.
+    so the iteration is ``x = 1 + DAMPING * inflow(x)`` with one division at the end. What is caught
+    in cycles fades slowest, at a known rate, and is added in advance after every save (Haveliwala
+    and others, 2003).
 
-    It stops once every node's relative error is provably within ``tolerance``. The last step's
-    greatest rise is one bound on that error. Its greatest relative rise times the number of steps
-    is another, which needs no more steps for a large graph than for a small one.
+    It stops once the relative error of every ``x`` is within ``tolerance``, so that of every rank
+    is within twice that. The last step's greatest change is one bound on that error. Its greatest
+    relative change, times the mean length that paths into a node can have, is another.
     """
-    links = Saved(_links(edges, damping), lanes=F.max("lane") + 1)
+    links = Saved(_links(edges), lanes=F.max("lane") + 1)
     ranks = Saved(
         links.rows.groupBy(F.col("src").alias("node")).agg(
-            F.expr("1D AS x"), F.expr("max(lane) AS last_lane")
+            F.expr("1D AS x"), F.expr("1D AS x_start"), F.expr("max(lane) AS last_lane")
         )
     )
-    in_lanes = (links.measures["lanes"] or 1) > 1
-    table, node = links.for_join(), F.col("dst").alias("node")
-    update = [
-        F.expr("1 + sum(x * share) AS x"),
-        F.expr("max(if(share = 0, x, NULL)) AS x_before"),
-        F.expr("max(if(share = 0, last_lane, NULL)) AS last_lane"),
-    ]
-    for steps in count(STEPS_PER_SAVE, STEPS_PER_SAVE):
-        current = ranks.rows
+    path_length = math.log(ranks.count + 1, 1 / DAMPING) + 1 / (1 - DAMPING)
+    error = f"least(max(abs(x - x_before)), {path_length}D * max(abs(1 - x_before / x)))"
+    still_to_come = 1 / (DAMPING**-STEPS_PER_SAVE - 1)
+    ahead = F.expr(f"x + {still_to_come}D * (x - x_start)")
+    while True:
+        current = ranks.rows.withColumns({"x": ahead, "x_start": ahead})
         for _ in range(STEPS_PER_SAVE):
-            senders = current.withColumnRenamed("node", "src")
-            if in_lanes:
-                senders = senders.selectExpr("*", "explode(sequence(0L, last_lane)) AS lane")
-            on = ["src", "lane"] if in_lanes else "src"
-            current = senders.join(table, on).groupBy(node).agg(*update)
-        error = F.expr(f"least(max(x - x_before), {steps} * max(x / x_before - 1))")
-        stepped = Saved(current, error=error, total=F.sum("x"))
+            current = _step(current, links)
+        stepped = Saved(current, error=F.expr(error), total=F.sum("x"))
         ranks.discard()
         ranks = stepped
         if (ranks.measures["error"] or 0) <= tolerance:
-            break
-    total = F.lit(ranks.measures["total"]).cast("double")
-    return ranks.rows.select("node", (F.col("x") / total).alias("rank"))
+            total = F.lit(ranks.measures["total"]).cast("double")
+            return ranks.rows.select("node", (F.col("x") / total).alias("rank"))
+
+
+def _step(ranks: DataFrame, links: Saved) -> DataFrame:
+    """Send every node's value along its edges. Its own columns travel along its loop."""
+    senders, on = ranks.withColumnRenamed("node", "src"), ["src"]
+    if (links.measures["lanes"] or 1) > 1:
+        senders = senders.selectExpr("*", "explode(sequence(0L, last_lane)) AS lane")
+        on.append("lane")
+    return (
+        senders.join(links.for_join(), on)
+        .groupBy(F.col("dst").alias("node"))
+        .agg(
+            F.expr("1 + sum(x * share) AS x"),
+            F.expr("max(if(share = 0, x, NULL)) AS x_before"),
+            F.expr("max(if(share = 0, x_start, NULL)) AS x_start"),
+            F.expr("max(if(share = 0, last_lane, NULL)) AS last_lane"),
+        )
+    )
 
 
-def _links(edges: DataFrame, damping: float) -> DataFrame:
+def _links(edges: DataFrame) -> DataFrame:
     """The damped ``share`` of each edge, plus a loop of share 0 that keeps every node alive."""
     outgoing = edges.groupBy("src").agg(
         F.expr("sum(weight) AS sent"), F.expr(f"(count(*) - 1) div {EDGES_PER_LANE} + 1 AS lanes")
     )
     shares = balanced_join(edges, outgoing, "src").selectExpr(
-        "src", "dst", f"{damping}D * weight / sent AS share", "pmod(xxhash64(dst), lanes) AS lane"
+        "src", "dst", f"{DAMPING}D * weight / sent AS share", "pmod(xxhash64(dst), lanes) AS lane"
     )
     nodes = edges.selectExpr("explode(array(src, dst)) AS src").distinct()
     return shares.unionByName(nodes.selectExpr("src", "src AS dst", "0D AS share", "0L AS lane"))

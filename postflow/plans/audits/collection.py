@@ -111,17 +111,17 @@ def exposure(documents: DataFrame, notices: DataFrame) -> DataFrame:
         .groupBy("id")
         .agg(F.expr("min(stamp) AS first_stored"), F.expr("max(stamp) AS last_stored"))
     )
-    hours = f"(unix_micros(noticed_at) - unix_micros(first_stored)) / {HOUR * MICROS} AS hours"
+    stay = F.unix_micros("noticed_at") - F.unix_micros("first_stored")
     return (
         first_notices.join(stays, F.expr("post_id = id"), "left")
-        .selectExpr("*", hours)
+        .withColumn("micros", F.when(stay >= 0, stay).cast("decimal(28)"))
         .groupBy("reason")
         .agg(
             F.expr("count(*) AS removed_posts"),
             F.expr("count(id) AS stored_count"),
             F.expr("count_if(last_stored > noticed_at) AS stored_after_notice"),
-            F.expr("avg(hours) FILTER (WHERE hours >= 0) AS mean_hours"),
-            F.expr("max(hours) FILTER (WHERE hours >= 0) AS max_hours"),
+            F.expr(f"double(sum(micros)) / count(micros) / {HOUR * MICROS} AS mean_hours"),
+            F.expr(f"double(max(micros)) / {HOUR * MICROS} AS max_hours"),
         )
     )
 

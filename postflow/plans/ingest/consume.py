@@ -10,30 +10,14 @@ from pyspark.sql import functions as F
 from postflow.functions.clock import utc_day
 from postflow.operators.logs import committed, offset_bounds
 from postflow.operators.moderation import moderate
+from postflow.plans.ingest.common import EXACTLY_ONCE, POSITIONED_POST, retained_log, settings_in
 from postflow.schemas import PARTITION, POST_FIELDS
 from postflow.settings import PACE_SECONDS, TOPIC, ConsumerSettings
-from postflow.sources.tables import read_directory, read_table, read_topic, table_path
-from postflow.storage import Folder, materialize, run_folder, write_table
+from postflow.sources.tables import read_directory, read_table, read_topic
+from postflow.storage import materialize, run_folder, write_table
 from postflow.streaming.consumer import Consumer
 
-POSITIONED_POST = ("msg_partition", "msg_offset", *POST_FIELDS)
 REPLAY_TIME = datetime(2025, 4, 14, 18, tzinfo=UTC)
-EXACTLY_ONCE = {"exactly_once": True, "on_error": "fail"}
-
-
-def settings_in(folder: Folder, broker: Folder | str, **changes: Any) -> ConsumerSettings:
-    """Settings for a consumer whose collection and checkpoint lie side by side in ``folder``."""
-    return ConsumerSettings(
-        broker=str(broker),
-        collection=f"{folder}/collection",
-        checkpoint=f"{folder}/checkpoint",
-        **changes,
-    )
-
-
-def retained_log(data_dir: str) -> str:
-    """The address under which the stored log can be read as a broker."""
-    return table_path(data_dir, "topic_records")
 
 
 def _consume(spark: SparkSession, settings: ConsumerSettings, **extras: Any) -> Consumer:

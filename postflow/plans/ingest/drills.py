@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postflow.plans.ingest.consume import EXACTLY_ONCE, POSITIONED_POST, settings_in
+from postflow.plans.ingest.common import EXACTLY_ONCE, POSITIONED_POST, settings_in
 from postflow.schemas import POST_FIELDS
 from postflow.settings import TOPIC, ConsumerSettings
 from postflow.sources.tables import read_topic

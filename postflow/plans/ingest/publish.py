@@ -5,7 +5,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from postflow.operators.codec import decode
-from postflow.plans.ingest.consume import settings_in
+from postflow.plans.ingest.common import settings_in
 from postflow.schemas import POST_FIELDS
 from postflow.settings import ProducerSettings
 from postflow.sources.tables import read_directory, read_table, table_path

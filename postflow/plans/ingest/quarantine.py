@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postflow.operators.codec import stamp
-from postflow.plans.ingest.consume import EXACTLY_ONCE, POSITIONED_POST, retained_log, settings_in
+from postflow.plans.ingest.common import EXACTLY_ONCE, POSITIONED_POST, retained_log, settings_in
 from postflow.plans.ingest.payloads import repaired
 from postflow.schemas import ENVELOPE, POSITION, POST_FIELDS, subset
 from postflow.sinks.collections import Collection

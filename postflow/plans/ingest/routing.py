@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.operators.codec import decode
-from postflow.plans.ingest.consume import retained_log
+from postflow.plans.ingest.common import retained_log
 from postflow.schemas import POST, subset
 from postflow.settings import TOPIC
 from postflow.sources.tables import read_directory

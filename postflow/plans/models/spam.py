@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions.clock import as_utc
 from postflow.operators.posts import earliest_posts
-from postflow.plans.ingest.consume import retained_log, settings_in
+from postflow.plans.ingest.common import retained_log, settings_in
 from postflow.plans.models.common import fit_on_tokens, with_prior, with_tokens
 from postflow.schemas import POST_FIELDS
 from postflow.sources.tables import read_table

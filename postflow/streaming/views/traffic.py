@@ -13,7 +13,7 @@ from postflow.operators.logs import log_order
 from postflow.schemas import ENVELOPE, PARTITION, POSITION, POST, subset
 from postflow.settings import TOPIC
 from postflow.sinks.versioned import KeyedTable, VersionedTable
-from postflow.storage import Folder, commit_once, drain
+from postflow.storage import Folder, commit_once, drain, lookup
 from postflow.streaming.state import first_arrivals
 from postflow.streaming.views.base import LiveView
 
@@ -116,17 +116,19 @@ class LateRecords(LiveView):
         return records.withColumn("at", F.unix_micros("msg_timestamp"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        marks = self._marks.read(before=batch_id)
+        marks, name = self._marks.read(before=batch_id), f"{batch_id:012d}"
         destination = f"if(late_micros > {self.TOLERANCE}, 'late', 'on_time') AS destination"
         routed = (
             log_order()
             .max_before(batch, F.col("at"), "batch_mark")
-            .join(marks, list(PARTITION), "left")
+            .join(lookup(marks), list(PARTITION), "left")
             .selectExpr(*ENVELOPE.names, "greatest(high_mark, batch_mark, at) - at AS late_micros")
             .selectExpr("*", destination)
         )
-        commit_once(routed, self.folder, f"{batch_id:012d}", partition_by=["destination"])
-        reached = batch.selectExpr(*PARTITION, "at AS high_mark").unionByName(marks)
+        commit_once(routed, self.folder, name, partition_by=["destination"])
+        # A record that raises its partition's mark is never late.
+        on_time = self.plan((self.folder / "destination=on_time" / name).read(ENVELOPE))
+        reached = on_time.selectExpr(*PARTITION, "at AS high_mark").unionByName(marks)
         self._marks.replace(
             batch_id, reached.groupBy(*PARTITION).agg(F.expr("max(high_mark) AS high_mark"))
         )

@@ -11,12 +11,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from postflow.plans.ingest import drills
-from postflow.plans.ingest.consume import (
-    EXACTLY_ONCE,
-    consume_rate_limited,
-    consume_topic_to_collection,
-    settings_in,
-)
+from postflow.plans.ingest.common import EXACTLY_ONCE, settings_in
+from postflow.plans.ingest.consume import consume_rate_limited, consume_topic_to_collection
 from postflow.plans.ingest.quarantine import readmit
 from postflow.plans.ingest.recovery import backfill
 from postflow.schemas import POST_FIELDS

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from postflow.operators.codec import decode
-from postflow.plans.ingest.consume import settings_in
+from postflow.plans.ingest.common import settings_in
 from postflow.plans.ingest.publish import publish_feed_to_topic
 from postflow.plans.ingest.recovery import Outbox, republish
 from postflow.plans.upkeep.rekey import rekey_topic_by_post

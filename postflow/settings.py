@@ -109,6 +109,7 @@ class ProducerSettings(StageSettings):
     channel: str | None = _setting("publish only this channel", None)
     keyed: bool = _setting("use the post id as the message key", False)
     changes_only: bool = _setting("never send the same six values twice", False)
+    forget_after: str | None = _setting("how long to remember what was sent, as in '7 days'", None)
     layout: str = _setting("payload layout: compact or indented", "compact")
     partitions: int | None = _setting("spread messages over this many partitions", None)
     pace_seconds: float = _setting("least time between two batches", PACE_SECONDS)

@@ -83,5 +83,6 @@ class Producer:
             posts = posts.join(self._channels, F.expr("subreddit = display_name"), "left_semi")
         messages = encode(posts, F.lit(settings.topic), settings.keyed, settings.layout)
         if settings.changes_only:
-            messages = first_arrivals(messages, fingerprint("msg_value"))
+            content = fingerprint("msg_value")
+            messages = first_arrivals(messages, content, forget_after=settings.forget_after)
         return messages

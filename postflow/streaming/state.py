@@ -4,18 +4,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def first_arrivals(rows: DataFrame, *identity: Column | str) -> DataFrame:
+def first_arrivals(
+    rows: DataFrame, *identity: Column | str, forget_after: str | None = None
+) -> DataFrame:
     """Keep the first row of each identity, however late its copies come. Null equals null.
 
     Spark's streaming de-duplication sends all copies to one task. A first pass, salted by the
     task that read the row, thins a flood of copies to one per reader. Only the identity is kept
     as state, never the row.
+
+    ``forget_after``, an interval such as ``7 days``, bounds that state at the price of letting
+    later copies through. It runs on processing time, so no row is ever dropped for being late.
     """
     keys = [f"_identity_{number}" for number in range(len(identity))]
     parts = (F.col(part) if isinstance(part, str) else part for part in identity)
-    return (
-        rows.withColumns({**dict(zip(keys, parts)), "_salt": F.spark_partition_id()})
-        .dropDuplicates([*keys, "_salt"])
-        .dropDuplicates(keys)
-        .drop(*keys, "_salt")
-    )
+    keyed = rows.withColumns({**dict(zip(keys, parts)), "_salt": F.spark_partition_id()})
+    if forget_after is None:
+        unique = keyed.dropDuplicates([*keys, "_salt"]).dropDuplicates(keys)
+    else:
+        unique = (
+            keyed.withColumn("_read_at", F.current_timestamp())
+            .withWatermark("_read_at", forget_after)
+            .dropDuplicatesWithinWatermark([*keys, "_salt"])
+            .dropDuplicatesWithinWatermark(keys)
+        )
+    return unique.select(*rows.columns)

@@ -69,16 +69,21 @@ def stream_fault_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class UniqueMessages(LiveView):
-    """A collection without the copies that a sender's retries leave: same time, same bytes."""
+    """A collection without the copies that a sender's retries leave: same time, same bytes.
 
-    def __init__(self, folder: Folder):
+    Messages are remembered for ever, or for an interval such as ``7 days`` in ``forget_after``.
+    """
+
+    def __init__(self, folder: Folder, forget_after: str | None = None):
         super().__init__(folder)
+        self._forget_after = forget_after
         schema = StructType([ENVELOPE["msg_timestamp"], *POST])
         self.table = VersionedTable(folder / "collection", schema)
 
     def plan(self, records: DataFrame) -> DataFrame:
         messages = records.select("msg_timestamp", "msg_value")
-        unique = first_arrivals(messages, "msg_timestamp", fingerprint("msg_value"))
+        identity = ("msg_timestamp", fingerprint("msg_value"))
+        unique = first_arrivals(messages, *identity, forget_after=self._forget_after)
         return decode(unique).select(*self.table.schema.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

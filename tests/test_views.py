@@ -106,3 +106,12 @@ def test_a_falling_score_lets_another_post_back_into_the_top(folder):
     arrive(view, [record(score, post(f"p{score}", score=score)) for score in range(7)]).run()
     arrive(view, [record(7, post("p6", score=-1))]).run()
     assert tuples(view.read(), "place", "id") == [(n, f"p{6 - n}") for n in range(1, 6)]
+
+
+@pytest.mark.parametrize(("forget_after", "stored"), [("1 day", "ab"), ("1 millisecond", "aab")])
+def test_a_bounded_memory_lets_old_copies_through_but_loses_nothing(folder, forget_after, stored):
+    view = UniqueMessages(folder, forget_after)
+    arrive(view, [record(0, post("a")), record(1, post("a"))]).run()
+    arrive(view, [record(2, post("b"), sent=at(days=-400))]).run()
+    arrive(view, [record(3, post("a"))]).run()
+    assert tuples(view.read(), "id") == list(zip(stored))

@@ -30,13 +30,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` on an edge, with one of the nodes of its ``component``.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins the neighbour with
-    the least hash, and the graph shrinks by a constant factor per step, even along a chain.
+    the least hash, and the graph shrinks by a constant factor per step, even along a chain. The
+    first step follows edges only from ``dst`` to ``src``, which finishes stars at once.
     """
     graph, choices = Saved(edges.select("src", "dst")), []
     while graph.count or not choices:
         rank = f"(xxhash64({{0}}, {len(choices)}) AS rank, {{0}} AS node)"
-        least = f"min(least({rank.format('src')}, {rank.format('dst')})).node AS component"
-        chosen = Saved(both_ways(graph.rows).groupBy(F.col("src").alias("node")).agg(F.expr(least)))
+        source, target = rank.format("src"), rank.format("dst")
+        offered = f"least({source}, {target})" if choices else source
+        ends = graph.rows.selectExpr("explode(array(src, dst)) AS node", f"{offered} AS offered")
+        chosen = Saved(ends.groupBy("node").agg(F.expr("min(offered).node AS component")))
         contracted = Saved(
             balanced_join(graph.rows, chosen.renamed("src", "one"), "src")
             .transform(balanced_join, chosen.renamed("dst", "other"), "dst")

@@ -169,11 +169,11 @@ class Saved:
     :func:`scratch_scope`, or else of the application.
     """
 
-    def __init__(self, rows: DataFrame, **measures: Column):
+    def __init__(self, rows: DataFrame, compression: str | None = None, **measures: Column):
         spark = rows.sparkSession
         self._folder = Scratch(shared_root(spark))
         watched, seen = observed(rows, **measures)
-        watched.write.parquet(self._folder.path)
+        watched.write.parquet(self._folder.path, compression=compression)
         if removals := _scope.get():
             removals.callback(self._folder.remove)
         else:

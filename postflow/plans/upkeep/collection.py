@@ -53,7 +53,7 @@ def honour_notices(table: KeyedTable, notices: DataFrame) -> tuple[int, int]:
     """Delete removed posts and erase closed accounts' names. Returns rows deleted and changed.
 
     Only those rows are written. The table's older commits still hold them: where they must vanish
-    from the disk too, compact the table, after which the commits before its snapshot may go.
+    from the disk too, write what the table reads to a new one, and delete the old folder.
     """
     named = moderate(table.read(), notices).where("removed OR erased")
     hits = Saved(named.withColumn("author_erased", F.col("erased")), deleted=F.count_if("removed"))

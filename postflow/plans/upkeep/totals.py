@@ -60,11 +60,12 @@ class DailyTotals:
         """Take in a load of the feed. Loading it again changes no row."""
         latest = greatest_row(flatten(sightings).select("id", *_RECENCY), ["id"], _RECENCY)
         version = self._posts.next_version()
+        # The load before is still open only if it was cut short.
+        if self.table.next_version() < version:
+            self._apply(version - 1)
         newer = self._posts.superseding(latest, _RECENCY)
         self._posts.upsert(version, newer.withColumnRenamed("stored", "replaced"))
-        # More than one load is open only if an earlier one was cut short.
-        for open_version in range(self.table.next_version(), version + 1):
-            self._apply(open_version)
+        self._apply(version)
 
     def _apply(self, version: int) -> None:
         keys = self.table.keys

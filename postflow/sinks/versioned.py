@@ -1,95 +1,118 @@
 """Parquet tables that change in numbered commits, for state and results that outlive a batch.
 
-A commit writes only what changed and appears whole. Committing a number again does nothing, and
+A commit appears whole, and committing a number again does nothing. Until the next commit,
 ``read(before=n)`` shows the table as commit ``n`` found it, so a job that crashed between two of
-its tables computes the same changes when it is replayed. Nothing is ever overwritten or deleted.
+its tables computes the same changes when it is replayed.
+
+A writer removes the commits that it made itself once they are superseded. Those left by an earlier
+run stay; :meth:`VersionedTable.superseded` names them.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postflow.operators.picking import greatest_row
-from postflow.storage import Folder, Saved, commit_once, empty_frame
+from postflow.operators.picking import greatest_row, top_rows
+from postflow.storage import Folder, OwnCommits, Saved, empty_frame
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+# A keyed table is kept in about this many commits at most.
+COMPACT_AFTER = 16
 
-# So many commits after the last snapshot, they are folded into a new one.
-COMPACT_AFTER = 64
+# A look-up reads this many ranges of keys at most, each given by a prefix of up to this length.
+KEY_RANGES = 64
+PREFIX_LENGTH = 12
 
 
-def _name(version: int, kind: str) -> str:
-    """Names sort by version, and a snapshot sorts behind the changes that it includes."""
-    return f"{version:012d}-{kind}"
+class _Commit(NamedTuple):
+    """A folder that stands for the versions from ``since`` to ``version``."""
 
+    version: int
+    since: int
 
-def _version(name: str) -> int:
-    return int(name.partition("-")[0])
+    @property
+    def name(self) -> str:
+        return f"{self.version:012d}-since-{self.since}"
 
 
 class VersionedTable:
-    """A table that commits either add to or replace."""
+    """A table that commits either add to or replace. Added rows are never written again."""
 
     def __init__(self, folder: Folder, schema: StructType | str):
         self.folder = folder
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.schema = declared.toNullable()
+        self._own = OwnCommits(folder)
 
     def versions(self) -> list[int]:
-        return sorted({_version(name) for name in self.folder.names()})
+        return sorted({commit.version for commit in self._commits()})
 
     def next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
 
     def append(self, version: int, rows: DataFrame) -> bool:
         """Add rows. Returns False, without reading them, if this version is committed already."""
-        return self._commit(version, _CHANGES, self._conform(rows))
+        return self._commit(_Commit(version, version), self._conform(rows))
 
     def replace(self, version: int, rows: DataFrame) -> bool:
         """Make these rows the whole table. Returns False if this version is committed already."""
-        return self._commit(version, _SNAPSHOT, self._conform(rows))
+        return self._commit(_Commit(version, 0), self._conform(rows))
 
     def read(self, before: int | None = None) -> DataFrame:
         return self._load(self._current(before), self.schema)
 
     def changes(self, version: int) -> DataFrame:
-        """The rows that one commit added or changed."""
-        return self._load([_name(version, _CHANGES)], self.schema)
+        """The rows that one commit added."""
+        return self._load([_Commit(version, version)], self.schema)
 
-    def compact(self) -> None:
-        """Fold all commits into a snapshot, so that later reads open fewer files."""
-        names = self._current(None)
-        if len(names) > 1:
-            commit_once(self.read(), self.folder, _name(_version(names[-1]), _SNAPSHOT))
+    def superseded(self) -> list[str]:
+        """The subfolders that neither the table nor a replay of its last commit needs."""
+        needed = {*self._current(None), *self._current(self.next_version() - 1)}
+        return [commit.name for commit in self._commits() if commit not in needed]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names).to(self.schema)
 
-    def _commit(self, version: int, kind: str, rows: DataFrame) -> bool:
-        if version in self.versions():
+    def _commit(self, commit: _Commit, rows: DataFrame) -> bool:
+        if commit.version < self.next_version():
             return False
-        commit_once(rows, self.folder, _name(version, kind))
-        if len(self._current(None)) > COMPACT_AFTER:
-            self.compact()
+        self._own.commit(rows, commit.name)
+        self._tidy(commit.version)
         return True
 
-    def _current(self, before: int | None) -> list[str]:
-        """The newest snapshot, if there is one, and the commits after it."""
-        names = [name for name in self.folder.names() if before is None or _version(name) < before]
-        start = max((at for at, name in enumerate(names) if name.endswith(_SNAPSHOT)), default=0)
-        return names[start:]
+    def _tidy(self, version: int) -> None:
+        self._own.remove(self.superseded())
+
+    def _commits(self) -> list[_Commit]:
+        return [_Commit(*map(int, name.split("-since-"))) for name in self.folder.names()]
+
+    def _current(self, before: int | None) -> list[_Commit]:
+        """The fewest commits that make up the table, oldest first."""
+        chosen = []
+        for commit in sorted(self._commits(), key=lambda commit: (-commit.version, commit.since)):
+            if before is None or commit.version < before:
+                chosen.append(commit)
+                before = commit.since
+        return chosen[::-1]
 
-    def _load(self, names: Sequence[str], schema: StructType) -> DataFrame:
+    def _load(self, commits: Sequence[_Commit], schema: StructType) -> DataFrame:
         spark = self.folder.spark
-        if not names:
+        if not commits:
             return empty_frame(spark, schema)
-        return spark.read.schema(schema).parquet(*((self.folder / name).path for name in names))
+        return spark.read.schema(schema).parquet(*(f"{self.folder}/{one.name}" for one in commits))
 
 
 class KeyedTable(VersionedTable):
-    """A table with one row per key, in which the newest commit wins. Keys are never null."""
+    """A table with one row per key, in which the newest commit wins. Keys are never null.
+
+    Files are sorted by key, so a filter on the first key skips most of them. Small commits are
+    folded together, and into a larger one only when they have reached half its size. A row is
+    therefore rewritten a logarithmic number of times, however many batches there are.
+    """
 
     def __init__(self, folder: Folder, schema: StructType | str, keys: Sequence[str]):
         super().__init__(folder, schema)
@@ -103,7 +126,8 @@ class KeyedTable(VersionedTable):
         """
         deleted = f"if({delete_where}, true, NULL) AS _deleted"
         changes = rows.selectExpr(*self.schema.names, f"{version}L AS _version", deleted)
-        return self._commit(version, _CHANGES, changes.to(self._stored))
+        in_order = changes.to(self._stored).sortWithinPartitions(*self.keys)
+        return self._commit(_Commit(version, version), in_order)
 
     def exchange(self, version: int, rows: DataFrame, outdated: DataFrame) -> bool:
         """Insert or replace ``rows``, and remove the ``outdated`` keys, which must be others."""
@@ -113,28 +137,71 @@ class KeyedTable(VersionedTable):
     def append(self, version: int, rows: DataFrame) -> bool:
         return self.upsert(version, rows)
 
+    def replace(self, version: int, rows: DataFrame) -> bool:
+        return super().replace(version, self._in_key_ranges(rows))
+
     def superseding(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """The rows that are new, or greater in ``order`` than the one now ``stored``."""
         stored = self.read()
         if self.versions():
             incoming = Saved(rows)
-            rows, stored = incoming.rows, stored.join(incoming.for_join(), self.keys, "left_semi")
+            rows = incoming.rows
+            stored = self.around(rows).join(incoming.for_join(), self.keys, "left_semi")
         stored = stored.selectExpr(*self.keys, "struct(*) AS stored")
         greater = F.struct(*order) > F.struct(*(f"stored.{name}" for name in order))
         return rows.join(stored, self.keys, "left").where(F.isnull("stored") | greater)
 
+    def around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows in a few ranges that cover these rows' first key, which must be text."""
+        key = self.keys[0]
+        cut = f"transform(sequence(0, {PREFIX_LENGTH}), size -> left({key}, size))"
+        prefixes = rows.selectExpr(f"posexplode({cut}) AS (size, prefix)").distinct()
+        narrowest = (
+            top_rows(prefixes, ["size"], ["prefix"], KEY_RANGES + 1)
+            .groupBy("size")
+            .agg(F.expr("collect_list(prefix) AS prefixes"))
+            .where(F.size("prefixes") <= KEY_RANGES)
+            .agg(F.max_by("prefixes", "size"))
+            .first()[0]
+        )
+        ranges = map(F.col(key).startswith, narrowest or [])
+        return self.read().where(reduce(or_, ranges, F.lit(False)))
+
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows. The oldest commit, usually the bulk, is only filtered, never sorted."""
-        names = self._current(before)
-        rows = self._load(names[:1], self._stored)
-        if len(names) > 1:
-            newer = self._load(names[1:], self._stored)
-            winners = greatest_row(newer, self.keys, ["_version"]) if len(names) > 2 else newer
-            rows = rows.join(newer, self.keys, "left_anti").unionByName(winners)
-        return self._without_deleted(rows)
+        return self._without_deleted(self._newest(self._current(before)))
 
     def changes(self, version: int) -> DataFrame:
-        return self._without_deleted(self._load([_name(version, _CHANGES)], self._stored))
+        """The rows that the latest commit, of this version, added or changed."""
+        return self._without_deleted(self._load([_Commit(version, version)], self._stored))
+
+    def _newest(self, commits: Sequence[_Commit]) -> DataFrame:
+        """Each key's newest row. The oldest commit, usually the bulk, is only filtered."""
+        rows = self._load(commits[:1], self._stored)
+        if len(commits) > 1:
+            newer = self._load(commits[1:], self._stored)
+            winners = greatest_row(newer, self.keys, ["_version"]) if len(commits) > 2 else newer
+            rows = rows.join(newer, self.keys, "left_anti").unionByName(winners)
+        return rows
+
+    def _tidy(self, version: int) -> None:
+        if due := self._due(self._current(before=version)):
+            rows = self._newest(due)
+            if due[0].since == 0:
+                rows = rows.where("_deleted IS NULL")
+            self._own.commit(self._in_key_ranges(rows), _Commit(due[-1].version, due[0].since).name)
+        super()._tidy(version)
+
+    def _due(self, commits: list[_Commit]) -> list[_Commit]:
+        """All from the oldest that has half its size behind it, if that is worth a job by now."""
+        if len(commits) < 4:
+            return []
+        sizes = [(self.folder / commit.name).size() for commit in commits]
+        outgrown = (at for at, size in enumerate(sizes) if 2 * sum(sizes[at + 1 :]) >= size)
+        first = next(outgrown, len(commits) - 2)
+        return commits[first:] if first == 0 or len(commits) >= COMPACT_AFTER else []
+
+    def _in_key_ranges(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
 
     def _without_deleted(self, rows: DataFrame) -> DataFrame:
         return rows.where("_deleted IS NULL").select(*self.schema.names)

@@ -6,7 +6,7 @@ executor loses nothing. Like Spark's own checkpoints, commits rely on an atomic
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from copy import copy
@@ -105,7 +105,7 @@ class Folder:
 
 
 class Scratch(Folder):
-    """A folder under a fresh name. These are the only folders that are ever removed."""
+    """A folder under a fresh name, which may therefore be removed."""
 
     def __init__(self, parent: Folder, prefix: str = "scratch"):
         super().__init__(parent.spark, f"{parent}/{prefix}-{unique_name()}")
@@ -244,6 +244,24 @@ def commit_once(
         draft.remove()
 
 
+class OwnCommits:
+    """Commits to one folder. Only subfolders that were made through this object can be removed."""
+
+    def __init__(self, root: Folder):
+        self._root = root
+        self._made: set[str] = set()
+
+    def commit(self, rows: DataFrame, name: str) -> None:
+        if not (self._root / name).exists():
+            commit_once(rows, self._root, name)
+            self._made.add(name)
+
+    def remove(self, names: Iterable[str]) -> None:
+        for name in self._made.intersection(names):
+            self._root._files.delete((self._root / name)._handle, True)
+            self._made.remove(name)
+
+
 def _move_missing(draft: Folder, target: Folder, name: str, depth: int) -> None:
     if depth:
         for child in draft.names():

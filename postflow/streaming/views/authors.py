@@ -7,9 +7,10 @@ from postflow.functions.clock import MICROS, MINUTE
 from postflow.operators.codec import flatten
 from postflow.operators.joins import balanced_join
 from postflow.operators.sliding import SlidingWindow
+from postflow.sinks.ledger import Ledger, day_ranges, overlaps_days
 from postflow.sinks.versioned import KeyedTable
 from postflow.storage import Folder, Saved
-from postflow.streaming.views.base import FEED, Ledger, LiveView
+from postflow.streaming.views.base import FEED, LiveView
 
 
 def _authored(sightings: DataFrame, *columns: str) -> DataFrame:
@@ -33,41 +34,38 @@ class AuthorSessions(LiveView):
         self._ledger = Ledger(
             folder / "ledger", "author string, id string, at long, subreddit string"
         )
+        # Both ends are keys, so that a filter on time reaches every file of the table.
         self.table = KeyedTable(
             folder / "sessions",
-            "author string, session_start timestamp, session_end timestamp, posts long,"
-            " channel_count long",
-            keys=["author", "session_start"],
+            "end long, start long, author string, posts long, channel_count long",
+            keys=["end", "start", "author"],
         )
 
     def plan(self, sightings: DataFrame) -> DataFrame:
         return _authored(sightings, "subreddit")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._ledger.append(batch_id, batch)
-        spans = Saved(
-            self._join_spans(self._spans(batch_id)), first=F.min("start"), last=F.max("end")
-        )
-        absorbed = spans.rows.where("stored AND start != opened").selectExpr(
-            "author", "timestamp_micros(start) AS session_start"
-        )
+        arrived = self._ledger.append(batch_id, batch)
+        joined = self._join_spans(self._spans(arrived, batch_id))
+        spans = Saved(joined, days=day_ranges("opened", "closed"))
+        absorbed = spans.rows.where("stored AND (start != opened OR end != closed)")
         # No two sessions of an author have posts in the same half hour.
         slots = (
             spans.rows.select("author", "opened", "closed")
             .distinct()
             .selectExpr(
                 "author",
-                "opened",
+                "opened AS start",
                 f"explode(sequence({self._slot('opened')}, {self._slot('closed')})) AS slot",
             )
         )
         sessions = (
-            self._ledger.between(batch_id, spans.measures["first"], spans.measures["last"])
+            arrived.unionByName(self._ledger.before(batch_id, spans.measures["days"]))
             .selectExpr("*", f"{self._slot('at')} AS slot")
             .transform(balanced_join, slots, ["author", "slot"])
-            .groupBy("author", F.timestamp_micros("opened").alias("session_start"))
+            .groupBy("author", "start")
             .agg(
-                F.expr("timestamp_micros(max(at)) AS session_end"),
+                F.expr("max(at) AS end"),
                 F.expr("count(DISTINCT id) AS posts"),
                 F.expr("count(DISTINCT subreddit) AS channel_count"),
             )
@@ -75,26 +73,32 @@ class AuthorSessions(LiveView):
         self.table.exchange(batch_id, sessions, absorbed)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().selectExpr(
+            "author",
+            "timestamp_micros(start) AS session_start",
+            "timestamp_micros(end) AS session_end",
+            "posts",
+            "channel_count",
+        )
 
     def _slot(self, instant: str) -> str:
         return f"({instant} - pmod({instant}, {self.GAP})) div {self.GAP}"
 
-    def _spans(self, batch_id: int) -> DataFrame:
-        """The batch's spans, and the stored sessions of its authors."""
-        arrived = self._ledger.changes(batch_id)
-        new = (
+    def _spans(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's spans, and its authors' stored sessions on the days that they reach."""
+        new = Saved(
             arrived.groupBy("author", F.expr(self._slot("at")))
             .agg(F.expr("min(at) AS start"), F.expr("max(at) AS end"))
-            .selectExpr("author", "start", "end", "false AS stored")
+            .selectExpr("author", "start", "end", "false AS stored"),
+            days=day_ranges(f"start - {self.GAP}", f"end + {self.GAP}"),
         )
-        stored = self.table.read(before=batch_id).selectExpr(
-            "author",
-            "unix_micros(session_start) AS start",
-            "unix_micros(session_end) AS end",
-            "true AS stored",
+        stored = (
+            self.table.read(before=batch_id)
+            .where(overlaps_days("start", "end", new.measures["days"]))
+            .join(new.for_join(), "author", "semi")
+            .selectExpr("author", "start", "end", "true AS stored")
         )
-        return new.unionByName(stored.join(arrived.select("author").distinct(), "author", "semi"))
+        return new.rows.unionByName(stored)
 
     def _join_spans(self, spans: DataFrame) -> DataFrame:
         """Give spans the bounds of their session, keeping the sessions that the batch touches."""
@@ -142,8 +146,7 @@ class FloodAlerts(LiveView):
         return _authored(sightings)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._ledger.append(batch_id, batch)
-        posts = self._ledger.in_touched_cells(batch_id, self.WINDOW)
+        posts = self._ledger.with_neighbours(batch_id, batch, self.WINDOW)
         instant = [*self.WINDOW.cell, "at"]
         counted = posts.groupBy(*instant).agg(F.expr("count(DISTINCT id) AS weight"))
         floods = self.WINDOW.totals(counted).where(F.col("total") >= self.THRESHOLD)

@@ -4,18 +4,15 @@ from abc import ABC, abstractmethod
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from postflow.operators.joins import balanced_join
-from postflow.operators.sliding import SlidingWindow
-from postflow.schemas import ENVELOPE, SIGHTING
-from postflow.sinks.versioned import VersionedTable
-from postflow.sources.tables import read_table, read_topic
-from postflow.storage import BATCH_BYTES, Folder, Saved, run_folder
+
+from postflow.schemas import ENVELOPE, SIGHTING, TABLES
+from postflow.sources.tables import read_table, read_topic, table_path
+from postflow.storage import BATCH_BYTES, Folder, run_folder
 from postflow.streaming.deliveries import by_fetch_time, by_offset_range
 from postflow.streaming.runner import StreamJob
 
 FEED, TOPICS = "feed", "topics"
+_TABLES = {FEED: "feed_posts", TOPICS: "topic_records"}
 
 
 class LiveView(ABC):
@@ -25,6 +22,9 @@ class LiveView(ABC):
     output_mode = "append"
     batch_bytes: int | None = BATCH_BYTES
 
+    # Columns of the input that the view never reads, and that a replay need not copy.
+    unused: tuple[str, ...] = ("title", "score", "num_comments", "msg_key", "msg_timestamp_type")
+
     def __init__(self, folder: Folder):
         self.folder = folder
 
@@ -49,50 +49,30 @@ class LiveView(ABC):
         """An empty view in a new folder on shared storage."""
         return cls(run_folder(spark, cls.__name__))
 
+    def catch_up(self, data_dir: str) -> DataFrame:
+        """Stream the stored feed or log where it lies, and return the result."""
+        spark, tables = self.folder.spark, [_TABLES[source] for source in self.inputs]
+        streams = [
+            Folder(spark, table_path(data_dir, name)).stream(TABLES[name], self.batch_bytes)
+            for name in tables
+        ]
+        self.job(*streams).run()
+        return self.read()
+
     def replay(self, data_dir: str, topic: str | None = None, runs: int = 2) -> DataFrame:
-        """Stream the stored feed or log into a new view, and return its result.
+        """Like :meth:`catch_up` for a view of one input, but from a copy of it, with restarts.
 
         The input arrives in as many portions as there are ``runs``. The stream stops after each
         and is restarted from its checkpoint.
         """
-        spark, queues, streams = self.folder.spark, [], []
-        for source in self.inputs:
-            if source == FEED:
-                queues.append(by_fetch_time(read_table(spark, data_dir, "feed_posts"), runs))
-            else:
-                queues.append(by_offset_range(read_topic(spark, data_dir, topic), runs))
-            streams.append(queues[-1].inbox.stream(SIGHTING if source == FEED else ENVELOPE))
-        job = self.job(*streams)
-        for _ in range(runs):
-            for queue in queues:
-                queue.release()
+        spark = self.folder.spark
+        if self.inputs == (FEED,):
+            sightings = read_table(spark, data_dir, "feed_posts").drop(*self.unused)
+            queue, schema = by_fetch_time(sightings, runs), SIGHTING
+        else:
+            records = read_topic(spark, data_dir, topic).drop(*self.unused)
+            queue, schema = by_offset_range(records, runs), ENVELOPE
+        job = self.job(queue.inbox.stream(schema))
+        while queue.release():
             job.run()
         return self.read()
-
-
-class Ledger(VersionedTable):
-    """The events that a view has seen, each ``at`` a microsecond of event time.
-
-    A watermark would bound state by dropping late rows. These views keep their events in files
-    instead, and read back only the stretch of time that a batch touches. Batches arrive roughly
-    in time order, so file statistics rule out the rest.
-    """
-
-    def between(self, batch_id: int, first: int | None, last: int | None) -> DataFrame:
-        """The events up to this batch that lie in a period. Without a period, there are none."""
-        in_period = "false" if first is None else f"at BETWEEN {first} AND {last}"
-        return self.read(before=batch_id + 1).where(in_period)
-
-    def in_touched_cells(self, batch_id: int, window: SlidingWindow) -> DataFrame:
-        """All events, old and new, spread to the cells whose results this batch can change."""
-        arrived = window.spread(self.changes(batch_id))
-        if batch_id == 0:
-            return arrived
-        touched = Saved(
-            arrived.select(*window.cell).distinct(),
-            first=F.expr(f"min(cell) * {window.length} - {window.before}"),
-            last=F.expr(f"(max(cell) + 1) * {window.length} - 1 + {window.after}"),
-        )
-        earlier = self.between(batch_id - 1, touched.measures["first"], touched.measures["last"])
-        neighbours = balanced_join(window.spread(earlier), touched, window.cell, "left_semi")
-        return arrived.unionByName(neighbours)

@@ -1,6 +1,6 @@
 """Live tables per channel: hourly counts and the best posts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postflow.functions.clock import hour_start
@@ -8,9 +8,10 @@ from postflow.operators.codec import decode
 from postflow.operators.picking import greatest_row, top_rows
 from postflow.operators.sliding import SlidingWindow
 from postflow.schemas import POSITION, POST, subset
+from postflow.sinks.ledger import Ledger
 from postflow.sinks.versioned import KeyedTable, VersionedTable
-from postflow.storage import Folder, Saved, drain
-from postflow.streaming.views.base import Ledger, LiveView
+from postflow.storage import Folder, Saved, lookup
+from postflow.streaming.views.base import LiveView
 
 
 class HourlyCounts(LiveView):
@@ -40,10 +41,9 @@ class HourlyCounts(LiveView):
         per_post = batch.groupBy("subreddit", "at", "id").agg(
             F.expr("count(*) AS messages"), F.expr("max(score) AS score")
         )
-        self._ledger.append(batch_id, per_post)
         # Events are dated at the start of their hour, so a window of no width holds that hour.
         counts = (
-            self._ledger.in_touched_cells(batch_id, SlidingWindow("subreddit"))
+            self._ledger.with_neighbours(batch_id, per_post, SlidingWindow("subreddit"))
             .groupBy("subreddit", F.timestamp_micros("at").alias("window_start"))
             .agg(
                 F.expr("sum(messages) AS messages"),
@@ -65,46 +65,62 @@ def stream_hourly_channel_counts(spark: SparkSession, data_dir: str) -> DataFram
 class TopPosts(LiveView):
     """Each channel's five best posts by their current scores, which may fall as well as rise.
 
-    Usually the new list comes from the old one and the posts that changed. A channel's other
-    posts are read only when a listed post has lost points or moved away.
+    The stored list runs deeper, and ends in a marker that no unlisted post ranks above. A new list
+    comes from the old one and the posts that changed. A channel's other posts are read only once
+    so many have fallen below the marker that fewer than five are left.
     """
 
-    output_mode = "update"
     PLACES = 5
+    DEPTH = 50
     _ENTRY = "subreddit string, id string, title string, score int, as_of timestamp"
+    _RECENCY = ("as_of", *POSITION)
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self._posts = KeyedTable(folder / "posts", self._ENTRY, keys=["id"])
-        self.table = VersionedTable(folder / "list", f"{self._ENTRY}, place int")
+        position = "topic string, msg_partition int, msg_offset long"
+        self._posts = KeyedTable(folder / "posts", f"{self._ENTRY}, {position}", keys=["id"])
+        self.table = VersionedTable(folder / "list", f"{self._ENTRY}, marker boolean, place int")
 
     def plan(self, records: DataFrame) -> DataFrame:
         fields = ("id", "subreddit", "title", "score")
         posts = decode(records, subset(POST, *fields)).dropna(subset=["id", "subreddit", "score"])
-        sent = posts.selectExpr(*fields, "msg_timestamp AS as_of", *POSITION)
-        return greatest_row(sent, ["id"], ["as_of", *POSITION])
+        return posts.selectExpr(*fields, "msg_timestamp AS as_of", *POSITION)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not self._posts.upsert(batch_id, batch):
-            drain(batch)
-        changed = self._posts.changes(batch_id)
+        newer = self._posts.superseding(greatest_row(batch, ["id"], self._RECENCY), self._RECENCY)
+        self._posts.upsert(batch_id, newer)
+        changed = self._entries(self._posts.changes(batch_id))
         listed = self.table.read(before=batch_id).drop("place")
-        candidates = listed.join(changed, "id", "left_anti").unionByName(changed)
-        shaken = Saved(
-            listed.alias("old")
-            .join(changed.alias("new"), "id")
-            .where("new.score < old.score OR new.subreddit != old.subreddit")
-            .select("old.subreddit")
+        runs_short = F.expr(f"marker AND place <= {self.PLACES}")
+        lists = Saved(
+            self._ranked(listed.join(changed, ["id", "marker"], "left_anti").unionByName(changed)),
+            short=F.count_if(runs_short),
         )
-        if shaken.count:
-            refill = self._posts.read().join(shaken.for_join(), "subreddit", "left_semi")
-            steady = candidates.join(shaken.for_join(), "subreddit", "left_anti")
-            candidates = steady.unionByName(refill)
-        best = top_rows(candidates, ["subreddit"], [F.desc("score"), "id"], self.PLACES)
+        best = lists.rows
+        if lists.measures["short"]:
+            short = lookup(best.where(runs_short).select("subreddit"))
+            refill = self._entries(self._posts.read()).join(short, "subreddit", "left_semi")
+            best = best.join(short, "subreddit", "left_anti").unionByName(self._ranked(refill))
         self.table.replace(batch_id, best)
 
     def read(self) -> DataFrame:
-        return self.table.read().select("subreddit", "place", "id", "title", "score", "as_of")
+        best = self.table.read().where(F.col("place") <= self.PLACES)
+        return best.select("subreddit", "place", "id", "title", "score", "as_of")
+
+    def _entries(self, posts: DataFrame) -> DataFrame:
+        return posts.drop(*POSITION).withColumn("marker", F.lit(False))
+
+    def _ranked(self, entries: DataFrame) -> DataFrame:
+        """Each channel's entries down to its marker, or to a new one in place of the first cut."""
+        order = [F.desc("score"), "id", F.desc("marker")]
+        last_place = F.expr("min(if(marker, place, NULL))").over(Window.partitionBy("subreddit"))
+        return (
+            top_rows(entries, ["subreddit"], order, self.DEPTH + 1)
+            .withColumn("marker", F.expr(f"marker OR place > {self.DEPTH}"))
+            .withColumn("last_place", last_place)
+            .where("last_place IS NULL OR place <= last_place")
+            .drop("last_place")
+        )
 
 
 def stream_top_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,11 @@ from postflow.operators.posts import latest_posts
 from postflow.operators.sliding import SlidingWindow
 from postflow.schemas import ENVELOPE, POST, POST_FIELDS, subset
 from postflow.settings import TOPIC
+from postflow.sinks.ledger import Ledger
 from postflow.sinks.versioned import KeyedTable
 from postflow.sources.tables import read_table
 from postflow.storage import Folder
-from postflow.streaming.views.base import FEED, TOPICS, Ledger, LiveView
+from postflow.streaming.views.base import FEED, TOPICS, LiveView
 
 
 class CurrentPosts(LiveView):
@@ -81,9 +82,8 @@ class PublishedSightings(LiveView):
         return seen.unionByName(sent)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._ledger.append(batch_id, batch)
         instants = (
-            self._ledger.in_touched_cells(batch_id, self.WINDOW)
+            self._ledger.with_neighbours(batch_id, batch, self.WINDOW)
             .groupBy(*self.WINDOW.cell, "at")
             .agg(F.expr("count_if(sent) AS weight"), F.expr("bool_or(NOT sent) AS seen"))
         )
@@ -104,4 +104,4 @@ class PublishedSightings(LiveView):
 
 def stream_match_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the feed against the topics to spot sightings that were not published in a minute."""
-    return PublishedSightings.create(spark).replay(data_dir)
+    return PublishedSightings.create(spark).catch_up(data_dir)

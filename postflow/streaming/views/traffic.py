@@ -12,6 +12,7 @@ from postflow.operators.codec import decode
 from postflow.operators.logs import log_order
 from postflow.schemas import ENVELOPE, PARTITION, POSITION, POST, subset
 from postflow.settings import TOPIC
+from postflow.sinks.collections import FolderCollection
 from postflow.sinks.versioned import KeyedTable, VersionedTable
 from postflow.storage import Folder, commit_once, drain, lookup
 from postflow.streaming.state import first_arrivals
@@ -65,7 +66,7 @@ class FaultRates(LiveView):
 
 def stream_fault_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the share of bad payloads over a sliding hour, to notice a producer sending rubbish."""
-    return FaultRates.create(spark).replay(data_dir)
+    return FaultRates.create(spark).catch_up(data_dir)
 
 
 class UniqueMessages(LiveView):
@@ -74,24 +75,24 @@ class UniqueMessages(LiveView):
     Messages are remembered for ever, or for an interval such as ``7 days`` in ``forget_after``.
     """
 
+    _STORED = StructType([ENVELOPE["msg_timestamp"], *POST])
+
     def __init__(self, folder: Folder, forget_after: str | None = None):
         super().__init__(folder)
         self._forget_after = forget_after
-        schema = StructType([ENVELOPE["msg_timestamp"], *POST])
-        self.table = VersionedTable(folder / "collection", schema)
+        self.collection = FolderCollection(folder / "collection")
 
     def plan(self, records: DataFrame) -> DataFrame:
         messages = records.select("msg_timestamp", "msg_value")
         identity = ("msg_timestamp", fingerprint("msg_value"))
         unique = first_arrivals(messages, *identity, forget_after=self._forget_after)
-        return decode(unique).select(*self.table.schema.names)
+        return decode(unique).select(*self._STORED.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.table.append(batch_id, batch):
-            drain(batch)
+        self.collection.append(batch, f"{batch_id:012d}")
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.collection.read(self._STORED)
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +109,7 @@ class LateRecords(LiveView):
 
     # A folder's files are in no offset order, so its backlog must not be cut into batches.
     batch_bytes = None
+    unused = ()
 
     TOLERANCE = 10 * MINUTE * MICROS
     _ROUTED = StructType([*ENVELOPE]).add("late_micros", "long")

@@ -69,14 +69,55 @@ def test_a_version_is_committed_once_and_earlier_states_stay_readable(spark, fol
     assert tuples(table.read()) == [("c", 3)]
 
 
+def test_only_a_writers_own_superseded_commits_are_removed(spark, folder):
+    VersionedTable(folder, ENTRY).replace(0, frame(spark, ENTRY, [("a", 0)]))
+    (inherited,) = folder.names()
+    table = VersionedTable(folder, ENTRY)
+    for version in range(1, 5):
+        table.replace(version, frame(spark, ENTRY, [("a", version)]))
+    assert table.versions() == [0, 3, 4] and table.superseded() == [inherited]
+
+
+def test_appended_rows_are_never_written_again(spark, folder, monkeypatch):
+    monkeypatch.setattr("postflow.sinks.versioned.COMPACT_AFTER", 4)
+    table, files = VersionedTable(folder, ENTRY), set()
+    for version in range(7):
+        table.append(version, frame(spark, ENTRY, [("a", version)]))
+        files.update(table.changes(version).inputFiles())
+    assert files == set(folder.read(ENTRY).inputFiles())
+
+
 def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, folder, monkeypatch):
-    monkeypatch.setattr("postflow.sinks.versioned.COMPACT_AFTER", 3)
-    table, expected = KeyedTable(folder, ENTRY, ["key"]), {}
+    monkeypatch.setattr("postflow.sinks.versioned.COMPACT_AFTER", 4)
     steps = [("ab", ""), ("bc", "a"), ("d", "b"), ("a", "x"), ("", "cd"), ("c", ""), ("", "")]
-    for version, (written, deleted) in enumerate(steps):
-        changes = dict.fromkeys(written, version or None)
-        gone = frame(spark, "key string", list(zip(deleted)))
-        table.exchange(version, frame(spark, ENTRY, list(changes.items())), gone)
-        expected = {key: value for key, value in expected.items() if key not in deleted} | changes
-        assert tuples(table.read()) == sorted(expected.items())
-    assert sum(name.endswith("snapshot") for name in folder.names()) == 2
+    for bulk in (0, 5_000):
+        table = KeyedTable(folder / str(bulk), ENTRY, ["key"])
+        expected = {"x": 0} | {f"k{number}": number for number in range(bulk)}
+        table.replace(0, frame(spark, ENTRY, list(expected.items())))
+        for version, (written, deleted) in enumerate(steps, start=1):
+            changes, before = dict.fromkeys(written, version - 1 or None), expected
+            gone = frame(spark, "key string", list(zip(deleted)))
+            table.exchange(version, frame(spark, ENTRY, list(changes.items())), gone)
+            expected = {key: value for key, value in before.items() if key not in deleted} | changes
+            assert tuples(table.read()) == sorted(expected.items())
+        assert tuples(table.read(before=len(steps))) == sorted(before.items())
+        # Small changes are folded among themselves, and never cause the bulk to be rewritten.
+        assert len(table.folder.names()) <= 4 and (0 in table.versions()) == bool(bulk)
+
+
+def test_rows_on_disk_stay_within_twice_the_live_rows(spark, folder):
+    table = KeyedTable(folder, ENTRY, ["key"])
+    keyed = spark.range(0, 2_000, 1, 1).selectExpr("md5(string(id)) AS key", "int(id) AS value")
+    table.replace(0, keyed)
+    for version in range(1, 30):
+        table.upsert(version, keyed.where(f"value % 10 = {version % 10}"))
+        assert folder.read(ENTRY).count() <= 2 * 2_000
+
+
+def test_a_small_look_up_scans_part_of_the_table(spark, folder):
+    table = KeyedTable(folder, ENTRY, ["key"])
+    table.replace(0, spark.range(500_000).selectExpr("string(id) AS key", "int(id) AS value"))
+    found = table.around(frame(spark, "key string", [("100007",), ("499999",)]))
+    assert sorted(row.value for row in found.collect()) == [100_007, 499_999]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 100_000

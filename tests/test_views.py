@@ -101,13 +101,35 @@ def test_a_late_post_raises_an_alert_for_one_that_came_before_it(folder):
     assert tuples(view.read()) == [("ann", "p4", at(minutes=4), 5, at())]
 
 
-def test_a_falling_score_lets_another_post_back_into_the_top(folder):
+@pytest.mark.parametrize("depth", [5, 6, 50])
+def test_a_falling_score_lets_another_post_back_into_the_top(folder, monkeypatch, depth):
+    monkeypatch.setattr(TopPosts, "DEPTH", depth)
     view = TopPosts(folder)
     arrive(view, [record(score, post(f"p{score}", score=score)) for score in range(7)]).run()
     arrive(view, [record(7, post("p6", score=-1))]).run()
     assert tuples(view.read(), "place", "id") == [(n, f"p{6 - n}") for n in range(1, 6)]
 
 
+@pytest.mark.parametrize("kind", [AuthorSessions, FloodAlerts, HourlyCounts, PublishedSightings])
+def test_a_late_row_opens_only_the_days_around_it(tmp_path, folder, kind):
+    def posted_on(name, days):
+        times = [at(days=day) for day in days]
+        feed = [sighting(f"{name}{n}", time, time) for time in times for n in range(5)]
+        log = [record(0, post(f"{name}0"), sent=time) for time in times]
+        return [feed if source == FEED else log for source in kind.inputs]
+
+    view = kind(folder)
+    arrive(view, *posted_on("early", range(30))).run()
+    before, first_day = set(tuples(view.read())), int(at().timestamp()) // 86_400
+    for day in range(first_day + 2, first_day + 28):
+        (stored,) = tmp_path.glob(f"ledger/day={day}/*/*.parquet")
+        # Made up: opening this file would fail the batch.
+        stored.write_text("not a table")
+    arrive(view, *posted_on("late", [0, 29])).run()
+    changed = {value for row in set(tuples(view.read())) - before for value in row}
+    assert changed & {at(days=day) for day in range(30)} == {at(), at(days=29)}
+
+
 @pytest.mark.parametrize(("forget_after", "stored"), [("1 day", "ab"), ("1 millisecond", "aab")])
 def test_a_bounded_memory_lets_old_copies_through_but_loses_nothing(folder, forget_after, stored):
     view = UniqueMessages(folder, forget_after)

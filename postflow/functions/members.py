@@ -8,10 +8,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MARK = "~"
+NUMBER_MARK = "#"
 
 # The closing quote is optional, so that text cut off inside a string is still scanned only once.
 _STRING_LITERAL = r"""(")((?:[^"\\]++|\\.)*+"?)|(')((?:[^'\\]++|\\.)*+'?)"""
 
+# Everything from the end of the last number to the next one, and that number.
+_NEXT_NUMBER = (
+    r"""\G((?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'|[^"'0-9-]++|-(?![0-9]))*+)"""
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
+)
+
 
 def plain_members(text: Column) -> Column:
     """The (key, value) pairs in order, repeated keys included; null unless it is an object."""
@@ -23,6 +30,15 @@ def marked_members(text: Column) -> Column:
     return plain_members(F.regexp_replace(text, _STRING_LITERAL, f"$1$3{MARK}$2$4"))
 
 
+def literal_members(text: Column) -> Column:
+    """Like :func:`marked_members`, with each number as it was written, behind a mark of its own.
+
+    The JSON parser would round it to a double.
+    """
+    marked = F.regexp_replace(text, _STRING_LITERAL, f"$1$3{MARK}$2$4")
+    return plain_members(F.regexp_replace(marked, _NEXT_NUMBER, f'$1"{NUMBER_MARK}$2"'))
+
+
 def unmarked(value: Column) -> Column:
     """The content of a marked string; null for a value of any other type."""
     return F.when(value.startswith(MARK), F.substr(value, F.lit(len(MARK) + 1)))

@@ -43,16 +43,18 @@ def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def checked_deliveries(acks: DataFrame, records: DataFrame) -> DataFrame:
     """Give each report of a delivery a ``verdict``, by what the log holds at its position.
 
-    ``confirmed``   the post that was reported.
-    ``other_post``  a different post.
-    ``unreadable``  a payload without an id.
-    ``expired``     nothing, and the position is below the partition's oldest record.
-    ``missing``     nothing, although retention does not explain it.
+    ``confirmed``    the post that was reported.
+    ``other_post``   a different post.
+    ``unreadable``   a payload without an id.
+    ``expired``      nothing, and the position is below the partition's oldest record.
+    ``missing``      nothing, although retention does not explain it.
+    ``no_position``  unknown, because the report lacks its partition or its offset.
     """
-    reports = acks.where("error_code IS NULL").dropna(subset=POSITION).distinct()
+    reports = acks.where("error_code IS NULL").distinct()
     logged = decode(records, subset(POST, "id")).selectExpr(*POSITION, "id", "true AS retained")
     verdict = """
-        CASE WHEN id = post_id THEN 'confirmed'
+        CASE WHEN msg_partition IS NULL OR msg_offset IS NULL THEN 'no_position'
+             WHEN id = post_id THEN 'confirmed'
              WHEN id != post_id THEN 'other_post'
              WHEN retained THEN 'unreadable'
              WHEN msg_offset < lowest THEN 'expired'

@@ -27,17 +27,27 @@ def beyond_limits(delays: DataFrame, keys: Sequence[str], limits: Sequence[int])
 
 
 def waiting_times(batches: DataFrame, records: DataFrame) -> DataFrame:
-    """The ``micros`` for which each record lay in its topic until a consumer first committed it."""
+    """The ``micros`` for which each record lay in its topic until a consumer first committed it.
+
+    A record that a consumer of its topic never committed has waited until the log's last time.
+    """
     readers = lookup(batches.select("consumer", "topic").distinct())
+    sent = records.selectExpr(*POSITION, "unix_micros(msg_timestamp) AS sent")
+    owed = sent.join(readers, "topic")
     covered = join_coverage(
-        records.select(*POSITION, "msg_timestamp").join(readers, "topic"),
+        owed,
         committed_intervals(batches),
         ["consumer", *PARTITION],
         "msg_offset",
-        F.expr("min(batch_time) AS read_at"),
+        F.expr("unix_micros(min(batch_time)) AS read_at"),
+    )
+    log_end = records.agg(F.unix_micros(F.max("msg_timestamp"))).first()[0]
+    waited = F.coalesce(F.min("read_at"), F.lit(log_end)) - F.col("sent")
+    return (
+        covered.unionByName(owed, allowMissingColumns=True)
+        .groupBy("consumer", *POSITION, "sent")
+        .agg(waited.alias("micros"))
     )
-    waited = "min(unix_micros(read_at) - unix_micros(msg_timestamp)) AS micros"
-    return covered.groupBy("consumer", *POSITION).agg(F.expr(waited))
 
 
 def size_topic_retention(

@@ -6,8 +6,9 @@ from pyspark.sql.types import StringType
 
 from postflow.functions.members import (
     MARK,
+    NUMBER_MARK,
     last_value,
-    marked_members,
+    literal_members,
     plain_members,
     unmarked,
 )
@@ -59,10 +60,11 @@ def repaired(records: DataFrame) -> DataFrame:
     unwrapped = suspects.select(
         *POSITION,
         F.struct(*POST_FIELDS).alias("_ordinary"),
-        F.when(lone_object, F.get(elements, 0)).otherwise(text).alias("_object"),
+        # Only the first value of a text is parsed, so the closing bracket can stay.
+        F.when(lone_object, F.regexp_replace(text, r"^\s*\[", "")).otherwise(text).alias("_object"),
     )
-    parsed = unwrapped.withColumns(
-        {"_plain": plain_members(F.col("_object")), "_marked": marked_members(F.col("_object"))}
+    parsed = unwrapped.withColumn("_plain", plain_members(F.col("_object"))).withColumn(
+        "_marked", F.when(F.isnotnull("_plain"), literal_members(F.col("_object")))
     )
     forgiving = F.struct(*(_forgiving_value(name).alias(name) for name in POST_FIELDS))
     return (
@@ -80,8 +82,8 @@ def _may_have_odd_key(text: Column) -> Column:
 def _forgiving_value(name: str) -> Column:
     marked = last_value("_marked", MARK + name, any_case=True)
     if not isinstance(POST[name].dataType, StringType):
-        number = F.regexp_replace(marked, rf"^{MARK}(?=-?[0-9]+\z)", "").try_cast("double")
-        return F.when(number == F.rint(number), number.try_cast("int"))
+        literal = F.regexp_extract(marked, rf"^(?:{NUMBER_MARK}|{MARK}(?=-?[0-9]+\z))(.+)", 1)
+        return F.when(_is_whole(literal), literal.try_cast("double").try_cast("int"))
     plain = last_value("_plain", name, any_case=True)
     if name != "author":
         return plain
@@ -89,6 +91,15 @@ def _forgiving_value(name: str) -> Column:
     return F.when(marked.startswith("{"), unmarked(inner)).otherwise(plain)
 
 
+def _is_whole(literal: Column) -> Column:
+    """True if a number has only zeros behind its point, once its exponent has moved that."""
+    digits = F.regexp_replace(literal, r"[eE].*|[-.]", "")
+    significant = F.length(F.rtrim(digits, F.lit("0")))
+    places = F.length(F.regexp_extract(literal, r"\.([0-9]+)", 1))
+    exponent = F.coalesce(F.regexp_extract(literal, "[eE](.+)", 1).try_cast("double"), F.lit(0))
+    return (significant == 0) | (F.length(digits) - significant + exponent >= places)
+
+
 def repair_bad_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a table of the values that the ordinary decode loses and forgiving rules recover."""
     posts = repaired(read_table(spark, data_dir, "topic_records"))

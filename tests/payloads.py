@@ -5,11 +5,13 @@ All of the corrupted text here is made up for the tests.
 
 import json
 import re
+from decimal import Decimal
 
 from postflow.schemas import POST_FIELDS
 
 COUNTS = ("score", "num_comments")
 _ODD_COUNTS = b'"7" "-07" "7.0" "+7" "7\\n" "" 1.5 7.0 1e2 NaN true 2147483648 [1] {}'.split()
+_ODD_COUNTS += b"7.0000000000000000001 1e-400 2147483647.00000001 1200e-2 -0.5E+1 0e-9 1e99".split()
 
 # Each payload with its state and the fields that are not null.
 ODD_PAYLOADS = [
@@ -23,6 +25,8 @@ ODD_PAYLOADS = [
     (b'"text"', "malformed", {}),
     (b"[]", "malformed", {}),
     (b'[{"id":"x","score":"4"}]', "malformed", {}),
+    (b'[{"id":"x1","score":4.00000000000000000001,"num_comments":2.0}]', "malformed", {}),
+    (b'{1:2,"score":"4"}', "malformed", {}),
     (b'[{"id":"x"},{"id":"y"}]', "malformed", {}),
     (b'["{\\"id\\":\\"x\\"}"]', "malformed", {}),
     (b'{"id":"x","score":1', "malformed", {}),
@@ -67,7 +71,7 @@ def as_text(payload):
     return payload.decode(errors="replace") if isinstance(payload, bytes) else payload or ""
 
 
-def first_value(payload):
+def first_value(payload, fractions=float):
     """A payload's first JSON value, or None if it has none."""
 
     def requote(literal):
@@ -76,7 +80,7 @@ def first_value(payload):
 
     strict = _STRING.sub(requote, as_text(payload)).lstrip(" \t\r\n")
     try:
-        return json.JSONDecoder().raw_decode(strict)[0]
+        return json.JSONDecoder(parse_float=fractions).raw_decode(strict)[0]
     except ValueError:
         return None
 
@@ -107,19 +111,22 @@ def decode_by_hand(payload):
     return {"payload_state": state, **fields}
 
 
-def repair_by_hand(payload):
-    content = first_value(payload)
+def forgiving_members(payload, fractions):
+    content = first_value(payload, fractions)
     if isinstance(content, list) and len(content) == 1:
         content = content[0]
-    if not isinstance(content, dict):
-        return read_fields({})
-    content = {key.lower(): value for key, value in content.items() if key.isascii()}
+    members = content.items() if isinstance(content, dict) else []
+    return {key.lower(): value for key, value in members if key.isascii()}
+
+
+def repair_by_hand(payload):
+    content, exact = forgiving_members(payload, float), forgiving_members(payload, Decimal)
     if isinstance(content.get("author"), dict):
         name = content["author"].get("name")
         content["author"] = name if isinstance(name, str) else None
     for name in COUNTS:
-        value = content.get(name)
+        value = exact.get(name)
         digits = isinstance(value, str) and re.fullmatch("-?[0-9]+", value)
-        if digits or (isinstance(value, float) and value.is_integer()):
+        if digits or (isinstance(value, Decimal) and value == value.to_integral_value()):
             content[name] = int(value)
     return read_fields(content)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions.clock import MICROS, MINUTE, time_slot
-from postflow.functions.text import normalised
+from postflow.functions.text import fingerprint, normalised
 from postflow.operators.codec import flatten
 from postflow.operators.graphs import both_ways, connected_components, page_rank
 from postflow.operators.joins import balanced_join
@@ -16,41 +16,103 @@ from postflow.storage import materialize
 TOGETHER_SECONDS = 10 * MINUTE
 
 
-def author_links(sightings: DataFrame, seconds: int = TOGETHER_SECONDS) -> DataFrame:
-    """The authors ``src`` < ``dst`` who posted two or more titles within ``seconds`` of each other.
+def title_spans(sightings: DataFrame, seconds: int) -> DataFrame:
+    """An author's (``member``) posts of a title (``token``) in one ``slot`` of that length.
 
-    An author's posts of a title shrink to their first and last time in each slot of that length.
-    Such a span can only meet those of its own slot and the next.
+    A span meets all others of its slot. It meets one of the next slot if its ``ahead`` is at least
+    that one's ``back``. These times are clamped to where they make a difference, so that spans
+    that meet the same others look the same. Spans with no other nearby are left out.
     """
-    spans = (
+    spans = materialize(
         flatten(sightings)
         .select(F.col("author").alias("member"), normalised("title").alias("token"), "created_at")
         .where("member IS NOT NULL AND token != ''")
+        .withColumn("token", fingerprint("token"))
         .groupBy("member", "token", time_slot("created_at", seconds).alias("slot"))
         .agg(
-            F.expr("unix_micros(min(created_at)) AS earliest"),
-            F.expr("unix_micros(max(created_at)) AS latest"),
+            F.expr(f"unix_micros(min(created_at)) - {seconds * MICROS} AS back"),
+            F.expr("unix_micros(max(created_at)) AS ahead"),
         )
     )
-    cells = materialize(spans).selectExpr("*", "explode(array(slot, slot + 1)) AS cell")
-    apart = F.expr("greatest(a.earliest - b.latest, b.earliest - a.latest)")
-    pairs = overlapping_pairs(cells.drop("slot"), meet=apart <= seconds * MICROS)
-    return pairs.selectExpr("first AS src", "second AS dst")
-
-
-def author_rings(sightings: DataFrame) -> DataFrame:
-    """Each linked author with the ring that chains of links put them in."""
-    links = materialize(author_links(sightings))
-    members = connected_components(links)
-    rings = members.groupBy("component").agg(
-        F.expr("min(node) AS ring"), F.expr("count(*) AS ring_size")
+    around = (
+        spans.groupBy("token", "slot")
+        .agg(
+            F.expr("count(*) AS spans"),
+            F.expr("(min(back) AS low, max(back) AS high) AS backs"),
+            F.expr("(min(ahead) AS low, max(ahead) + 1 AS high) AS aheads"),
+        )
+        .selectExpr("*", "explode(array(-1, 0, 1)) AS step")
+        .groupBy("token", F.expr("slot - step AS slot"))
+        .agg(
+            F.expr("max(aheads) FILTER (WHERE step = -1) AS before"),
+            F.expr("max(aheads) FILTER (WHERE step = 0) AS own"),
+            F.expr("max(backs) FILTER (WHERE step = 1) AS after"),
+            F.expr("sum(spans) AS spans"),
+        )
+        .where("own IS NOT NULL AND spans > 1")
     )
-    degrees = both_ways(links).groupBy(F.col("src").alias("node")).agg(F.expr("count(*) AS links"))
-    return (
-        balanced_join(members, rings, "component")
-        .join(degrees, "node")
-        .selectExpr("node AS author", "ring", "ring_size", "links")
+
+    def clamped(value: str, low: str, high: str) -> str:
+        return f"least(greatest({value}, {low}), {high})"
+
+    lowest, highest = (clamped(f"after.{end}", "own.low", "own.high") for end in ("low", "high"))
+    return balanced_join(spans, around, ["token", "slot"]).selectExpr(
+        "member",
+        "token",
+        "slot",
+        f"if(before IS NULL, 0, {clamped('back', 'before.low', 'before.high')}) AS back",
+        f"if(after IS NULL, 0, {clamped('ahead', f'{lowest} - 1', highest)}) AS ahead",
+    )
+
+
+def _lookalikes(spans: DataFrame) -> DataFrame:
+    """Each ``member`` with two or more titles, and the ``size`` and first ``node`` of its group.
+
+    The authors of a group have the same spans. They are all linked, and to the same others.
+    """
+    span = "token, slot, back, ahead"
+    signed = (
+        spans.groupBy("member")
+        .agg(
+            F.expr(f"(bit_xor(xxhash64({span})), bit_xor(xxhash64(1, {span}))) AS signature"),
+            F.expr("min(token) != max(token) AS may_link"),
+        )
+        .where("may_link")
+    )
+    groups = signed.groupBy("signature").agg(
+        F.expr("min(member) AS node"), F.expr("count(*) AS size")
+    )
+    return balanced_join(signed, groups, "signature").select("member", "node", "size")
+
+
+def author_rings(sightings: DataFrame, seconds: int = TOGETHER_SECONDS) -> DataFrame:
+    """Each author who posted two titles within ``seconds`` of another, with the ring they are in.
+
+    Only one author of each group of lookalikes is compared, and links are counted from the sizes
+    of the groups. A burst of any number of accounts therefore makes just a few pairs.
+    """
+    spans = materialize(title_spans(sightings, seconds))
+    members = materialize(_lookalikes(spans))
+    groups = members.where("member = node")
+    cells = spans.join(groups, "member", "left_semi").withColumn(
+        "cell", F.expr("explode(array(slot, slot + 1))")
+    )
+    meet = F.expr("a.slot = b.slot OR if(a.slot < b.slot, b.back <= a.ahead, a.back <= b.ahead)")
+    between = overlapping_pairs(cells, meet).selectExpr("first AS src", "second AS dst")
+    links = materialize(between.union(groups.where("size > 1").select("node", "node")))
+
+    degrees = (
+        balanced_join(both_ways(links).distinct(), groups.selectExpr("node AS dst", "size"), "dst")
+        .groupBy(F.col("src").alias("node"))
+        .agg(F.expr("sum(size - int(src = dst)) AS links"))
+    )
+    linked = groups.join(connected_components(links), "node").join(degrees, "node")
+    rings = linked.groupBy("component").agg(
+        F.expr("min(node) AS ring"), F.expr("sum(size) AS ring_size")
     )
+    facts = balanced_join(linked, rings, "component").select("node", "ring", "ring_size", "links")
+    placed = balanced_join(members, facts, "node")
+    return placed.selectExpr("member AS author", "ring", "ring_size", "links")
 
 
 def coordinated_author_rings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,30 @@
 """Components, PageRank and communities, against solutions worked out with matrices."""
 
-from itertools import combinations, pairwise
+import random
+from datetime import timedelta
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
 
 from postflow.operators.communities import find_communities
 from postflow.operators.graphs import connected_components, page_rank
-from postflow.plans.networks.authors import author_influence_rank
+from postflow.plans.networks.authors import (
+    author_influence_rank,
+    author_rings,
+    coordinated_author_rings,
+)
 from postflow.plans.networks.channels import channel_communities
-from tests.support import frame, in_order, tuples
+from tests.support import (
+    Tables,
+    assert_same_rows,
+    at,
+    frame,
+    in_order,
+    sighting,
+    tuples,
+    write_tables,
+)
 
 EDGE = "src string, dst string, weight long"
 
@@ -41,6 +56,30 @@ def test_a_long_chain_and_a_star_are_one_component_each(spark, without_broadcast
     assert tuples(members.groupBy("component").count(), "count") == [(200,), (300,)]
 
 
+def test_a_burst_of_accounts_is_one_ring_without_pairing_them(spark):
+    """They would make over a thousand million pairs. Their minute straddles two slots."""
+    sightings = spark.range(50_000).selectExpr(
+        "named_struct('name', concat('u', id)) AS author",
+        "named_struct('display_name', 'news') AS subreddit",
+        "explode(array('first title', 'second title', concat('own title ', id))) AS title",
+    )
+    timed = "timestamp_micros(570000000 + pmod(xxhash64(author, title), 60000000)) AS created_at"
+    rings = author_rings(sightings.selectExpr("*", timed))
+    summary = rings.groupBy("ring", "ring_size", "links").count()
+    assert tuples(summary) == [("u0", 50_000, 49_999, 50_000)]
+
+
+def test_rings_are_exact_where_times_lie_just_within_reach_or_beyond(spark, tmp_path):
+    dice, feed = random.Random(3), []
+    for author, title in product(range(150), range(3)):
+        start = at(hours=author % 10, seconds=dice.randrange(2 + author % 10) * 300)
+        created = start + timedelta(microseconds=dice.choice([-1, 0, 0, 1]))
+        feed.append(sighting("p", created, author=f"u{author}", title=f"title {title}"))
+    tables = Tables(spark, write_tables(tmp_path, feed_posts=dice.sample(feed, 400)))
+    wanted = tables.defined("coordinated_author_rings")
+    assert_same_rows(tables.run(coordinated_author_rings), wanted)
+
+
 def test_ranks_hold_when_a_hub_is_spread_over_lanes(spark, monkeypatch, without_broadcasts):
     monkeypatch.setattr("postflow.operators.graphs.EDGES_PER_LANE", 7)
     edges = [("hub", f"leaf{number}", number + 1) for number in range(30)]

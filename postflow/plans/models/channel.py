@@ -15,14 +15,13 @@ from postflow.storage import Saved, materialize, run_folder
 
 
 class ChannelVotes:
-    """Each term votes for channels, by how much of its use they account for.
+    """Each term of a title nominates the channel that uses it most, and votes on every nominee.
 
-    A vote is the square of the channel's smoothed share above a noise floor. Words that occur
-    everywhere say next to nothing, and since shares sum to 1, a term has fewer than
-    ``1 / NOISE_FLOOR`` votes however many channels there are.
+    A vote is the square of the channel's smoothed share of the term's use, so words that occur
+    everywhere say next to nothing. A title looks up only its nominees, however many channels
+    there are.
     """
 
-    NOISE_FLOOR = 0.02
     SMOOTHING = 2
 
     def __init__(self, posts: DataFrame):
@@ -32,26 +31,27 @@ class ChannelVotes:
             _by_term(posts)
             .groupBy("term", F.col("subreddit").alias("channel"))
             .count()
-            .selectExpr("term", "channel", f"{share} - {self.NOISE_FLOOR} AS excess")
-            .where("excess > 0")
             # Whole numbers add up alike in any order, so equal titles always get equal results.
-            .selectExpr("term", "channel", "bigint(excess * excess * 1e9) AS vote")
+            .selectExpr("term", "channel", f"ceil(pow({share}, 2) * 1e12) AS vote")
         )
         busiest = posts.groupBy("subreddit").count().orderBy(F.desc("count"), "subreddit").first()
         self.fallback = F.lit(busiest.subreddit if busiest else None).cast("string")
 
     def predict(self, posts: DataFrame) -> DataFrame:
         """Add ``predicted_subreddit`` to distinct posts; without votes, the busiest channel."""
+        most_voted = F.expr("min_by(channel, (-vote, channel)) AS channel")
+        favourites = self._votes.rows.groupBy("term").agg(most_voted)
+        terms = _by_term(posts).select("id", "term")
+        nominees = balanced_join(terms, favourites, "term").select("id", "channel").distinct()
         winners = (
-            balanced_join(_by_term(posts).select("id", "term"), self._votes, "term")
+            balanced_join(terms.join(nominees, "id"), self._votes, ["term", "channel"])
             .groupBy("id", "channel")
-            .agg(F.expr("sum(vote) AS votes"))
+            .agg(F.expr("sum(vote) AS vote"))
             .groupBy("id")
-            .agg(F.expr("min_by(channel, (-votes, channel)) AS predicted_subreddit"))
-        )
-        return posts.join(winners, "id", "left").withColumn(
-            "predicted_subreddit", F.coalesce("predicted_subreddit", self.fallback)
+            .agg(most_voted)
         )
+        predicted = F.coalesce("channel", self.fallback).alias("predicted_subreddit")
+        return posts.join(winners, "id", "left").select(*posts.columns, predicted)
 
 
 def _by_term(posts: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import json
 import logging
+from dataclasses import dataclass
 from datetime import UTC, datetime
+from typing import Self
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import HashingTF
@@ -10,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.text import distinct_terms
+from postflow.operators.joins import balanced_join
 from postflow.storage import Folder, Saved, observed, write_table
 
 logger = logging.getLogger(__name__)
@@ -17,30 +20,71 @@ logger = logging.getLogger(__name__)
 # Unless told otherwise, models learn from what was stored before this time and predict the rest.
 TRAINING_END = datetime(2025, 4, 14, tzinfo=UTC)
 
-HASH_SLOTS = 1 << 16
+# A model's weights pass through one machine. Beyond this many, tokens share slots more often.
+MAX_WEIGHTS = 1 << 23
 
-# Authors are kept to a part of the slots, because in a large collection they would drown the words.
-AUTHOR_SLOTS = 1 << 14
+# Fits stop when they have converged. One that gets this far is an error, not a result.
+RUNAWAY_ITERATIONS = 2_000
+
+
+def hashing_for(rows: DataFrame, column: str, classes: int = 1) -> HashingTF:
+    """Hash a column of tokens to ``features``, with at least two slots per distinct token."""
+    distinct = rows.select(F.explode(column)).agg(F.approx_count_distinct("col")).first()[0]
+    slots = min(1 << (2 * distinct + 1_000).bit_length(), MAX_WEIGHTS // classes)
+    return HashingTF(inputCol=column, outputCol="features", numFeatures=slots)
 
 
 def with_tokens(posts: DataFrame, **facts: Column) -> DataFrame:
-    """Describe each post by ``tokens``: its terms, channel and author, and further ``facts``."""
-    author = F.expr(f"pmod(xxhash64(author), {AUTHOR_SLOTS})")
-    described = {"channel": F.col("subreddit"), "author": author, **facts}
+    """Describe each post by ``tokens``: its terms, its channel and further ``facts``."""
+    described = {"channel": F.col("subreddit"), **facts}
     named = (F.concat_ws("=", F.lit(f"#{name}"), fact) for name, fact in described.items())
     return posts.withColumn("tokens", F.concat(distinct_terms("title"), F.array(*named)))
 
 
 def fit_on_tokens(learner: Estimator, examples: DataFrame, shrinkage: float) -> PipelineModel:
-    """Fit a linear model. Hashing fixes its size and needs no join, so hot tokens cost nothing.
+    """Fit a linear model until it converges. Hashing needs no join, so hot tokens cost nothing.
 
     ``shrinkage`` is the precision of a normal prior on each weight, so it fades as examples grow.
-    The features are saved first, because the learner reads them several times.
+    The examples are saved first, because they are read several times.
     """
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_SLOTS)
-    features = Saved(hashing.transform(examples).select("features", "label"))
-    penalty = {learner.regParam: shrinkage / features.count, learner.standardization: False}
-    return PipelineModel([hashing, learner.fit(features.rows, penalty)])
+    saved = Saved(examples)
+    hashing = hashing_for(saved.rows, "tokens")
+    settings = {
+        learner.regParam: shrinkage / saved.count,
+        learner.standardization: False,
+        learner.maxIter: RUNAWAY_ITERATIONS,
+    }
+    fitted = learner.fit(hashing.transform(saved.rows), settings)
+    if fitted.summary.totalIterations >= RUNAWAY_ITERATIONS:
+        raise ArithmeticError(f"the fit has not converged in {RUNAWAY_ITERATIONS} iterations")
+    return PipelineModel([hashing, fitted])
+
+
+@dataclass(frozen=True)
+class PostModel:
+    """A folder with a linear model of a post's tokens, and each author's effect on top of it.
+
+    Authors grow with the collection, so they are rows of a table and not weights of the model.
+    """
+
+    folder: Folder
+
+    def save(self, tokens: PipelineModel, examples: DataFrame, effect: Column) -> Self:
+        """``effect`` aggregates an author's examples, beside what ``tokens`` predicts of them."""
+        # Tasks get the saved model, since one fresh from a fit still refers to the session.
+        tokens.save(f"{self.folder}/tokens")
+        predicted = self._predict(examples.where("author IS NOT NULL"))
+        effects = predicted.groupBy("author").agg(effect.alias("effect"))
+        write_table(effects, self.folder / "authors")
+        return self
+
+    def transform(self, posts: DataFrame) -> DataFrame:
+        """Add the linear model's columns and ``effect``, which is 0 for an unknown author."""
+        effects = (self.folder / "authors").read("author string, effect double")
+        return self._predict(balanced_join(posts, effects, "author", "left").fillna(0.0, "effect"))
+
+    def _predict(self, posts: DataFrame) -> DataFrame:
+        return PipelineModel.load(f"{self.folder}/tokens").transform(posts)
 
 
 def with_prior(examples: DataFrame, *labels: float) -> DataFrame:

@@ -13,7 +13,10 @@ from postflow.storage import lookup, materialize, run_folder
 
 FORECAST_START = datetime(2025, 4, 28, tzinfo=UTC)
 WEEK_HOURS = 168
-HISTORY_HOURS = 3 * WEEK_HOURS
+BASELINE_HOURS = 3 * WEEK_HOURS
+
+# A week of history counts this much less than the week after it.
+WEEKLY_DECAY = 0.5
 
 
 def hourly_counts(records: DataFrame, start: datetime) -> DataFrame:
@@ -30,7 +33,7 @@ def weekly_rhythm(history: DataFrame) -> DataFrame:
     All partitions share one rhythm, since a single one is too noisy to have its own. One message
     is added to every hour, so that with little history the rhythm is flat.
     """
-    every_hour = history.sparkSession.range(WEEK_HOURS).selectExpr("id AS hour", "1L AS messages")
+    every_hour = history.sparkSession.range(WEEK_HOURS).selectExpr("id AS hour", "1D AS messages")
     by_day = "7 * sum(messages) OVER (PARTITION BY hour div 24) / sum(messages) OVER ()"
     by_clock = "24 * sum(messages) OVER (PARTITION BY pmod(hour, 24)) / sum(messages) OVER ()"
     return (
@@ -43,14 +46,26 @@ def weekly_rhythm(history: DataFrame) -> DataFrame:
 
 
 def forecast_week(history: DataFrame) -> DataFrame:
-    """Each partition's mean over the last three weeks, shaped by the weekly rhythm."""
-    recent = f"hour >= -{HISTORY_HOURS}"
+    """Each partition's mean over all its weeks, the recent ones weighing most, times the rhythm.
+
+    The ``baseline`` beside it is the plain mean of the last three weeks.
+    """
+    weighted = history.selectExpr(
+        "*", f"pow({WEEKLY_DECAY}D, (-1 - hour) div {WEEK_HOURS}) AS weight"
+    )
+    # The sum of the weights of all hours since the partition's first week, silent ones included.
+    hours = f"{WEEK_HOURS} * (1 - {WEEKLY_DECAY}D * min(weight)) / (1 - {WEEKLY_DECAY}D)"
+    recent = f"sum(if(hour >= -{BASELINE_HOURS}, messages, 0))"
+    rhythm = weekly_rhythm(weighted.selectExpr("hour", "weight * messages AS messages"))
     return (
-        history.groupBy(*PARTITION)
-        .agg(F.expr(f"sum(if({recent}, messages, 0)) / {HISTORY_HOURS} AS level"))
+        weighted.groupBy(*PARTITION)
+        .agg(
+            F.expr(f"sum(weight * messages) / ({hours}) AS level"),
+            F.expr(f"{recent} / {BASELINE_HOURS} AS baseline"),
+        )
         .selectExpr("*", f"explode(sequence(0L, {WEEK_HOURS - 1})) AS hour")
-        .join(lookup(weekly_rhythm(history.where(recent))), "hour")
-        .selectExpr(*PARTITION, "hour", "level * factor AS forecast", "level AS baseline")
+        .join(lookup(rhythm), "hour")
+        .selectExpr(*PARTITION, "hour", "level * factor AS forecast", "baseline")
     )
 
 

@@ -17,14 +17,13 @@ from postflow.storage import Saved, lookup, materialize, run_folder
 
 
 class ChannelRecommender:
-    """Item-to-item filtering: a channel points to those that take a real share of its ties.
+    """Item-to-item filtering: a channel points to every channel that it has a tie with.
 
-    Shares are counted above a noise floor, which keeps the model sparse. A small term for
-    popularity orders the channels that nothing points to.
+    A tie pulls with the square of its share of the channel's ties, so weak ones count for little.
+    A small term for popularity orders the channels that nothing points to.
     """
 
-    NOISE_FLOOR = 0.02
-    POPULARITY_WEIGHT = 0.001
+    POPULARITY_WEIGHT = 0.000001
 
     def __init__(self, audience: DataFrame, count: int = 5):
         """Learn from distinct pairs of ``author`` and ``subreddit``."""
@@ -58,20 +57,23 @@ class ChannelRecommender:
         pointed to together with :meth:`most_popular` is the same as ranking all channels.
         """
         share = "weight / sum(weight) OVER (PARTITION BY src)"
-        pointers = (
-            both_ways(channel_ties(self._audience))
-            .selectExpr("src", "dst", f"{share} - {self.NOISE_FLOOR} AS pull")
-            .where("pull > 0")
+        pointers = both_ways(channel_ties(self._audience)).selectExpr(
+            "src", "dst", f"pow({share}, 2) AS pull"
         )
-        pulled = self._audience.join(lookup(pointers), F.expr("subreddit = src"))
-        visited = self._audience.withColumn("visited", F.lit(True))
+        # Every channel also points to itself, which brings visited and popular ones into the sum.
+        loops = self._channels.rows.selectExpr(
+            "subreddit", "subreddit", "0D", "explode(array(true, false))"
+        )
+        pointers = lookup(pointers.withColumn("visited", F.lit(True)).union(loops))
+        # With an author's rows in one task, a broadcast of the pointers leaves no more to shuffle.
         rated = (
-            pulled.selectExpr("author", "dst AS subreddit", "pull")
-            .unionByName(most_popular.selectExpr("*", "0D AS pull"))
-            .unionByName(visited, allowMissingColumns=True)
-            .groupBy("author", "subreddit")
-            .agg(F.expr("sum(pull) AS pull"), F.expr("count(visited) AS visits"))
-            .where("visits = 0")
+            self._audience.selectExpr("author", "subreddit AS src", "true AS visited")
+            .union(most_popular.selectExpr("author", "subreddit", "false"))
+            .repartition("author")
+            .join(pointers, ["src", "visited"])
+            .groupBy("author", F.col("dst").alias("subreddit"))
+            .agg(F.expr("sum(pull) AS pull"), F.expr("bool_or(visited AND src = dst) AS visited"))
+            .where("NOT visited")
             .join(self._channels.for_join(), "subreddit")
             .selectExpr("*", f"pull + {self.POPULARITY_WEIGHT}D / (1 + standing) AS affinity")
         )

@@ -2,7 +2,6 @@
 
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +10,14 @@ from postflow.functions.clock import as_utc, hour_of_day, utc_day
 from postflow.operators.posts import earliest_posts
 from postflow.plans.models.common import (
     TRAINING_END,
+    PostModel,
     fit_on_tokens,
     publish,
     with_prior,
     with_tokens,
 )
 from postflow.sources.tables import read_table
-from postflow.storage import Saved, run_folder
+from postflow.storage import Folder, Saved, run_folder
 
 # Each effect is shrunk as if it had also been seen in this many posts of ordinary score.
 SHRINKAGE = 20
@@ -27,11 +27,12 @@ def _describe(posts: DataFrame) -> DataFrame:
     return with_tokens(posts, hour=hour_of_day("stamp"), weekday=F.weekday(utc_day("stamp")))
 
 
-def train_score_model(posts: DataFrame) -> PipelineModel:
-    """A ridge regression of ``log_score`` on a post's terms, author, channel and time."""
-    regression = LinearRegression(solver="l-bfgs", maxIter=15, predictionCol="predicted_log_score")
-    examples = with_prior(_describe(posts).withColumnRenamed("log_score", "label"), 0.0)
-    return fit_on_tokens(regression, examples, SHRINKAGE)
+def train_score_model(posts: DataFrame, folder: Folder) -> PostModel:
+    """A ridge regression of ``log_score`` on terms, channel and time; then each author's lead."""
+    examples = _describe(posts).withColumnRenamed("log_score", "label")
+    tokens = fit_on_tokens(LinearRegression(solver="l-bfgs"), with_prior(examples, 0.0), SHRINKAGE)
+    lead = F.expr(f"sum(label - prediction) / (count(*) + {SHRINKAGE})")
+    return PostModel(folder).save(tokens, examples, lead)
 
 
 def predict_post_score(
@@ -46,11 +47,12 @@ def predict_post_score(
         .selectExpr("* EXCEPT (score)", "ln(1D + greatest(score, 0)) AS log_score"),
         mean=F.coalesce(F.avg(F.when(earlier, F.col("log_score"))), F.lit(0.0)),
     )
-    model = train_score_model(posts.rows.where(earlier))
+    folder = run_folder(spark, "score-model")
+    model = train_score_model(posts.rows.where(earlier), folder / "model")
     predictions = model.transform(_describe(posts.rows.where(~earlier)))
     return publish(
-        predictions.select("id", "log_score", "predicted_log_score"),
-        run_folder(spark, "score-model"),
+        predictions.selectExpr("id", "log_score", "prediction + effect AS predicted_log_score"),
+        folder,
         rmse=F.expr("sqrt(avg(pow(log_score - predicted_log_score, 2)))"),
         baseline_rmse=F.expr(f"sqrt(avg(pow(log_score - {posts.measures['mean']}D, 2)))"),
     )

@@ -2,7 +2,6 @@
 
 from datetime import UTC, datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,10 +10,10 @@ from pyspark.sql import functions as F
 from postflow.functions.clock import as_utc
 from postflow.operators.posts import earliest_posts
 from postflow.plans.ingest.common import retained_log, settings_in
-from postflow.plans.models.common import fit_on_tokens, with_prior, with_tokens
+from postflow.plans.models.common import PostModel, fit_on_tokens, with_prior, with_tokens
 from postflow.schemas import POST_FIELDS
 from postflow.sources.tables import read_table
-from postflow.storage import run_folder
+from postflow.storage import Folder, materialize, run_folder
 from postflow.streaming.consumer import Consumer
 
 SPAM_TRAINING_END = datetime(2025, 4, 7, tzinfo=UTC)
@@ -43,16 +42,26 @@ def _describe(posts: DataFrame) -> DataFrame:
     return with_tokens(posts, score=_magnitude("score"), comments=_magnitude("num_comments"))
 
 
-def train_spam_model(posts: DataFrame) -> PipelineModel:
-    """A logistic regression on a post's terms, author, channel and the size of its numbers."""
-    examples = with_prior(_describe(posts), 0.0, 1.0)
-    return fit_on_tokens(LogisticRegression(maxIter=20), examples, SHRINKAGE)
+def train_spam_model(posts: DataFrame, folder: Folder) -> PostModel:
+    """A logistic regression on a post's terms, channel and the size of its numbers.
 
+    An author then shifts the log odds by how much more spam they posted than it expects.
+    """
+    examples = _describe(posts)
+    tokens = fit_on_tokens(LogisticRegression(), with_prior(examples, 0.0, 1.0), SHRINKAGE)
 
-def with_spam_score(posts: DataFrame, model: PipelineModel) -> DataFrame:
+    def log_odds(spam: Column) -> Column:
+        return F.log((F.sum(spam) + 1) / (F.sum(1 - spam) + 1))
+
+    shift = log_odds(F.col("label")) - log_odds(vector_to_array("probability")[1])
+    return PostModel(folder).save(tokens, examples, shift)
+
+
+def with_spam_score(posts: DataFrame, model: PostModel) -> DataFrame:
     """Add the probability that a post is spam. It depends on the six post fields alone."""
-    scored = model.transform(_describe(posts))
-    return scored.select(*posts.columns, vector_to_array("probability")[1].alias("spam_score"))
+    log_odds = vector_to_array("rawPrediction")[1] + F.col("effect")
+    spam_score = (1 / (1 + F.exp(-log_odds))).alias("spam_score")
+    return model.transform(_describe(posts)).select(*posts.columns, spam_score)
 
 
 def stream_flag_spam(
@@ -62,9 +71,7 @@ def stream_flag_spam(
     folder = run_folder(spark, "spam-model")
     documents = read_table(spark, data_dir, "stored_posts")
     posts = labelled_posts(documents, read_table(spark, data_dir, "removals"), training_end)
-    train_spam_model(posts).save(f"{folder}/model")
-
-    model = PipelineModel.load(f"{folder}/model")
+    model = train_spam_model(materialize(posts), folder / "model")
     consumer = Consumer(
         spark,
         settings_in(folder, retained_log(data_dir), keep_position=True),

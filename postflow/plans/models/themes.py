@@ -1,69 +1,68 @@
 """What titles are about, and how that shifts from week to week."""
 
 import numpy as np
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
+from pyspark.ml.feature import IDF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postflow.functions.clock import utc_week
 from postflow.functions.text import distinct_terms
+from postflow.operators.ordering import Ordering
 from postflow.operators.picking import top_rows
 from postflow.operators.posts import earliest_posts
+from postflow.plans.models.common import RUNAWAY_ITERATIONS, hashing_for
 from postflow.sources.tables import read_table
 from postflow.storage import Saved, lookup, materialize, run_folder, write_table
 
 NO_THEME = -1
+KEYWORDS = 5
 
 
 class ThemeModel:
     """Themes as a mixture of word distributions, of which each title follows one.
 
     It is learnt by classification EM (Celeux and Govaert, 1992): fit naive Bayes to the current
-    labels, label every title anew, and repeat. A pass is one scan of all titles, and the model
-    never has more than ``VOCABULARY`` numbers per theme.
+    labels, label every title anew, and repeat until the labels have settled. Every word that two
+    titles share takes part, and the commoner it is, the less it weighs.
     """
 
-    VOCABULARY = 10_000
-    KEYWORDS = 5
-    PASSES = 5
-
-    # A word is part of the language, not of a theme, if more titles than both of these have it.
-    COMMON_SHARE = 0.02
-    COMMON_COUNT = 50
+    # The labels have settled when a pass moves no more than this share of the titles.
+    SETTLED = 0.005
 
     def __init__(self, posts: DataFrame, themes: int):
         """Learn at most so many themes from posts with an ``id``, ``subreddit`` and ``terms``."""
-        common = max(self.COMMON_SHARE * posts.count(), self.COMMON_COUNT)
-        self._words = CountVectorizer(
-            inputCol="terms", outputCol="features", vocabSize=self.VOCABULARY, minDF=2, maxDF=common
-        ).fit(posts)
-        self._mixture = None
-        if self._words.vocabulary:
-            self._learn(posts, themes)
-
-    def _learn(self, posts: DataFrame, themes: int) -> None:
-        usable = self._with_features(posts).where("known").fillna("", "subreddit")
-        titles = materialize(usable.select("id", "subreddit", "features"))
-        labelled = _first_guess(titles, themes)
-        for _ in range(self.PASSES):
-            fitted = NaiveBayes().fit(labelled)
+        hashing = hashing_for(posts, "terms", themes).setOutputCol("counts")
+        self._words = self._mixture = None
+        if posts.isEmpty():
+            return
+        rarity = IDF(minDocFreq=2, inputCol="counts", outputCol="features")
+        self._words = PipelineModel([hashing, rarity.fit(hashing.transform(posts))])
+        usable = self._with_features(posts).where("mass > 0").fillna("", "subreddit")
+        titles = Saved(_first_guess(usable, themes), mass=F.sum("mass"))
+        if titles.count:
+            # Half of an average theme is spread evenly, or rare words would pin titles in place.
+            smoothing = titles.measures["mass"] / (themes * hashing.getNumFeatures())
+            self._mixture = self._learn(titles.rows, NaiveBayes(smoothing=smoothing))
+
+    def _learn(self, titles: DataFrame, learner: NaiveBayes) -> NaiveBayesModel:
+        labelled = titles
+        for _ in range(RUNAWAY_ITERATIONS):
+            fitted = learner.fit(labelled)
             # Thresholds equal to the priors cancel them, or large themes would swallow small ones.
-            self._mixture = fitted.setThresholds(np.exp(fitted.pi.toArray()).tolist())
-            labelled = self._mixture.transform(titles).selectExpr("features", "prediction AS label")
+            mixture = fitted.setThresholds(np.exp(fitted.pi.toArray()).tolist())
+            moved = mixture.transform(labelled).agg(F.expr("avg(int(prediction != label))"))
+            if moved.first()[0] <= self.SETTLED:
+                return mixture
+            labelled = mixture.transform(titles).selectExpr("features", "prediction AS label")
+        raise ArithmeticError(f"the themes have not settled in {RUNAWAY_ITERATIONS} passes")
 
     def _with_features(self, posts: DataFrame) -> DataFrame:
-        known_words = F.size(F.unwrap_udt("features")["indices"])
-        return self._words.transform(posts).withColumn("known", known_words > 0)
-
-    def keywords(self) -> list[str]:
-        """For each theme, the words that are both frequent in it and particular to it."""
-        if self._mixture is None:
-            return []
-        usage, words = np.exp(self._mixture.theta.toArray()), self._words.vocabulary
-        telling_first = np.argsort(-(usage**2) / usage.sum(axis=0), axis=1)
-        return [" ".join(words[at] for at in best[: self.KEYWORDS]) for best in telling_first]
+        weights = F.unwrap_udt("features")["values"]
+        mass = F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight)
+        return self._words.transform(posts).withColumn("mass", mass)
 
     def label(self, posts: DataFrame) -> DataFrame:
         """Add the likeliest ``theme`` of each post's ``terms``, and that ``confidence``.
@@ -75,18 +74,37 @@ class ThemeModel:
         likeliest = F.get(vector_to_array("probability"), F.col("prediction").cast("int"))
         return self._mixture.transform(self._with_features(posts)).select(
             *posts.columns,
-            F.expr(f"if(known, int(prediction), {NO_THEME}) AS theme"),
-            F.when(F.col("known"), likeliest).alias("confidence"),
+            F.expr(f"if(mass > 0, int(prediction), {NO_THEME}) AS theme"),
+            F.when(F.col("mass") > 0, likeliest).alias("confidence"),
         )
 
 
 def _first_guess(titles: DataFrame, themes: int) -> DataFrame:
-    """Start each theme from one of the busiest channels or, if they are few, from a part of one."""
-    sizes = titles.groupBy("subreddit").count()
-    busiest = Saved(top_rows(sizes, [], [F.desc("count"), "subreddit"], themes))
-    part = f"pmod(xxhash64(id), {themes // busiest.count})"
-    label = f"double(place - 1 + {busiest.count} * {part}) AS label"
-    return titles.join(busiest.for_join(), "subreddit").selectExpr("features", label)
+    """Deal all channels out to the themes, busiest first. If they are few, deal parts of them."""
+    sizes = materialize(titles.groupBy("subreddit").count())
+    busiest_first = Ordering([], "subreddit", block=-F.col("count"))
+    channels = Saved(busiest_first.sum_before(sizes, F.lit(1), "place"))
+    part = f"pmod(xxhash64(id), {max(1, themes // max(1, channels.count))})"
+    label = f"double((place + {channels.count} * {part}) % {themes}) AS label"
+    return titles.join(channels.for_join(), "subreddit").selectExpr("features", "mass", label)
+
+
+def theme_keywords(labelled: DataFrame) -> DataFrame:
+    """For each ``theme``, the ``keywords`` that are both frequent in it and particular to it."""
+    uses = labelled.where(F.col("theme") != NO_THEME).selectExpr("theme", "explode(terms) AS term")
+    sizes = lookup(uses.groupBy("theme").agg(F.expr("count(*) AS size")))
+    telling = (
+        uses.groupBy("theme", "term")
+        .count()
+        .join(sizes, "theme")
+        .selectExpr("theme", "term", "count / size AS usage")
+        .selectExpr("*", "pow(usage, 3) / pow(sum(usage) OVER (PARTITION BY term), 2) AS weight")
+    )
+    return (
+        top_rows(telling, ["theme"], [F.desc("weight"), "term"], KEYWORDS)
+        .groupBy("theme")
+        .agg(F.expr("listagg(term, ' ') WITHIN GROUP (ORDER BY place) AS keywords"))
+    )
 
 
 def weekly_shares(labels: DataFrame) -> DataFrame:
@@ -112,9 +130,10 @@ def discover_title_themes(spark: SparkSession, data_dir: str, themes: int = 16)
     posts = posts.withColumns({"week_start": utc_week("stamp"), "terms": distinct_terms("title")})
     posts = materialize(posts.drop("stamp", "title"))
     model = ThemeModel(posts, themes)
-    labels = write_table(model.label(posts).drop("subreddit", "terms"), folder / "labels")
-    keywords = F.get(F.lit(model.keywords()).cast("array<string>"), "theme")
-    trends = write_table(weekly_shares(labels).withColumn("keywords", keywords), folder / "trends")
+    labelled = write_table(model.label(posts).drop("subreddit"), folder / "labels")
+    labels = labelled.drop("terms")
+    described = weekly_shares(labels).join(theme_keywords(labelled), "theme", "left")
+    trends = write_table(described, folder / "trends")
     return labels.join(lookup(trends), ["week_start", "theme"]).select(
         *labels.columns, "keywords", "week_posts", "week_share", "share_change"
     )

@@ -1,7 +1,10 @@
 """Each model beats its baseline on held-out rows, and learns nothing from them."""
 
+import json
 import math
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
@@ -13,7 +16,7 @@ from postflow.plans.models.forecast import FORECAST_START, forecast_hourly_volum
 from postflow.plans.models.recommend import recommend_channels
 from postflow.plans.models.score import predict_post_score
 from postflow.plans.models.spam import labelled_posts, stream_flag_spam
-from postflow.plans.models.themes import NO_THEME, discover_title_themes
+from postflow.plans.models.themes import NO_THEME, ThemeModel, discover_title_themes
 from tests.support import Tables, at, frame, in_order, post, tuples, write_tables
 
 MODELS = (
@@ -175,3 +178,25 @@ def test_themes_cover_all_posts_and_recover_the_categories(tables, large):
         listed = {row["display_name"]: row["category"] for row in tables.sql("FROM channels")}
         together = pd.crosstab(labelled.theme, labelled.subreddit.map(listed), normalize="all")
         assert together.max(axis=1).sum() >= 0.7
+
+
+def test_a_title_of_rare_words_gets_a_theme_in_a_large_vocabulary(spark):
+    posts = spark.range(30_000).selectExpr(
+        "id", "string(id div 15000) AS subreddit", "array(concat('word', id div 2)) AS terms"
+    )
+    themes = ThemeModel(posts, themes=2).label(posts).select("theme").distinct()
+    assert tuples(themes) == [(0,), (1,)]
+
+
+def test_a_fit_that_does_not_converge_is_an_error(awkward, monkeypatch):
+    monkeypatch.setattr("postflow.plans.models.common.RUNAWAY_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        predict_post_score(awkward.spark, awkward.path)
+
+
+def test_quality_is_saved_beside_the_predictions(spark, tmp_path):
+    documents = [document(name, -1) for name in "ab"]
+    documents += [document(str(day), day, title="paint", subreddit="art") for day in (-1, 1)]
+    predictions = predict_channel_from_title(spark, write_tables(tmp_path, stored_posts=documents))
+    report = Path(urlparse(predictions.inputFiles()[0]).path).parents[1] / "quality.json"
+    assert json.loads(report.read_text()) == {"rows": 1, "accuracy": 1, "baseline_accuracy": 0}

@@ -6,6 +6,7 @@ may bring their own ``msg_timestamp``.
 """
 
 import json
+from bisect import bisect_left
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -23,7 +24,10 @@ FOLDER_PARTITIONS = 8
 
 Start = DataFrame | datetime | None
 
-_RECEIPT = "topic string, msg_partition int, messages long, first_offset long, last_offset long"
+_RECEIPT = (
+    "topic string, msg_partition int, messages long, first_offset long, last_sent long,"
+    " last_offset long"
+)
 
 # What the Kafka connector calls each field of the envelope.
 _KAFKA_NAMES = {
@@ -102,18 +106,39 @@ class FolderTopics:
     def publish(self, messages: DataFrame, token: str) -> DataFrame:
         """Append messages at the next offsets, and return what went to each partition.
 
-        They become visible all at once. A token that was used before publishes nothing new.
+        They become visible all at once. A token that was used before publishes nothing new. Each
+        receipt carries the ends of all partitions, so only the latest is ever read.
         """
-        segment, receipts = self.folder / token, self.folder / "_receipts" / "all"
+        segment, number = self.folder / token, self._count_receipts()
+        if number:
+            ends = self._receipt(number - 1).read(_RECEIPT).select(*PARTITION, "last_offset")
+        else:
+            ends = _receipts(self.read()).select(*PARTITION, "last_offset")
         if segment.exists():
             drain(messages)
         else:
-            commit_once(self._place(messages, receipts), self.folder, token)
-        if not (receipts / token).exists():
-            commit_once(_receipts(segment.read(ENVELOPE)), receipts, token)
-        return (receipts / token).read(_RECEIPT)
+            commit_once(self._place(messages, ends), self.folder, token)
+        sent = _receipts(segment.read(ENVELOPE)).withColumnRenamed("last_offset", "last_sent")
+        receipt = sent.join(ends, list(PARTITION), "full").withColumn(
+            "last_offset", F.greatest("last_offset", "last_sent")
+        )
+        commit_once(receipt, self.folder / "_receipts", str(number))
+        own = self._receipt(number).read(_RECEIPT).where("messages > 0")
+        return own.selectExpr(*PARTITION, "messages", "first_offset", "last_sent AS last_offset")
+
+    def _receipt(self, number: int) -> Folder:
+        return self.folder / "_receipts" / str(number)
+
+    def _count_receipts(self) -> int:
+        """They are numbered without gaps, so a search finds the end without listing them."""
+        limit = 1
+        while self._receipt(limit - 1).exists():
+            limit *= 2
+        return bisect_left(
+            range(limit - 1), True, lo=limit // 2, key=lambda at: not self._receipt(at).exists()
+        )
 
-    def _place(self, messages: DataFrame, receipts: Folder) -> DataFrame:
+    def _place(self, messages: DataFrame, ends: DataFrame) -> DataFrame:
         timed = "msg_timestamp" in messages.columns
         routed = messages.withColumns(
             {
@@ -124,13 +149,12 @@ class FolderTopics:
         )
         order = ["msg_timestamp", "msg_key"] if timed else []
         numbered = number_rows(routed, PARTITION, "msg_offset", order)
-        if not receipts.exists():
+        if not ends.inputFiles():
             return numbered
-        ends = receipts.read(_RECEIPT).groupBy(*PARTITION).agg(F.expr("max(last_offset) AS _end"))
         return (
             numbered.join(lookup(ends), list(PARTITION), "left")
-            .withColumn("msg_offset", F.expr("msg_offset + coalesce(_end + 1, 0)"))
-            .drop("_end")
+            .withColumn("msg_offset", F.expr("msg_offset + coalesce(last_offset + 1, 0)"))
+            .drop("last_offset")
         )
 
 

@@ -7,12 +7,12 @@ portion is then moved into the folder that the stream watches.
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postflow.operators.logs import offset_bounds
-from postflow.operators.ordering import Ordering, block_of
-from postflow.schemas import PARTITION
+from postflow.operators.intervals import join_intervals
+from postflow.operators.logs import log_order, offset_bounds
+from postflow.schemas import PARTITION, POSITION
 from postflow.storage import Folder, Scratch, empty_frame, lookup, shared_root
 from postflow.streaming.runner import StreamJob, paced
 
@@ -82,7 +82,19 @@ def by_fetch_time(sightings: DataFrame, portions: int) -> Deliveries:
 
 
 def with_portions_of(records: DataFrame, limit: int) -> DataFrame:
-    """Add a ``portion`` that holds at most ``limit`` records and keeps each partition in order."""
-    ordering = Ordering([], "msg_offset", F.struct(*PARTITION, block_of("msg_offset")))
-    counted = ordering.sum_before(records, F.lit(1), "_ahead")
-    return counted.selectExpr(*records.columns, f"_ahead div {int(limit)} AS portion")
+    """Add a ``portion`` that holds at most ``limit`` records and keeps each partition in order.
+
+    The portions are cut as ranges of offsets, from the positions alone. Records then look up
+    their range, so payloads are not shuffled.
+    """
+    earlier = F.sum("count").over(Window.orderBy(*PARTITION)) - F.col("count")
+    partitions = records.groupBy(*PARTITION).count().select(*PARTITION, earlier.alias("earlier"))
+    ranges = (
+        log_order()
+        .sum_before(records.select(*POSITION), F.lit(1), "ahead")
+        .join(lookup(partitions), list(PARTITION))
+        .groupBy(*PARTITION, F.expr(f"(earlier + ahead) div {int(limit)} AS portion"))
+        .agg(F.expr("min(msg_offset) AS start"), F.expr("max(msg_offset) + 1 AS end"))
+    )
+    placed = join_intervals(records, ranges, PARTITION, "msg_offset")
+    return placed.select(*records.columns, "portion")

@@ -13,6 +13,7 @@ from postflow.operators.codec import decode
 from postflow.plans.ingest.common import settings_in
 from postflow.plans.ingest.publish import publish_feed_to_topic
 from postflow.plans.ingest.recovery import Outbox, republish
+from postflow.plans.ingest.routing import by_category
 from postflow.plans.upkeep.rekey import rekey_topic_by_post
 from postflow.schemas import MESSAGE_KEYS, POST
 from postflow.settings import ProducerSettings
@@ -99,6 +100,23 @@ def test_offsets_go_on_without_gaps_and_a_key_keeps_its_partition(spark, folder)
     assert len(set(tuples(topics.read(), "msg_key", "msg_partition"))) == 20
 
 
+def test_only_the_latest_receipt_is_read(spark, tmp_path, folder):
+    for number, topic in enumerate(["rare", "usual", "usual", "usual", "usual", "rare"]):
+        for old in tmp_path.glob(f"_receipts/{number - 2}/*.parquet"):
+            # Made up: opening this file would fail the delivery.
+            old.write_text("not a table")
+        messages = frame(spark, MESSAGE, [(topic, None, b"{}")])
+        receipt = FolderTopics(folder, partitions=1).publish(messages, f"token-{-number}")
+    assert tuples(receipt) == [("rare", 0, 1, 1, 1)]
+
+
+def test_routing_leaves_keys_payloads_and_times_unchanged(awkward, folder):
+    records, topics = awkward.read("topic_records"), FolderTopics(folder)
+    topics.publish(by_category(records, awkward.read("channels")), "all")
+    unchanged = ("msg_key", "msg_value", "msg_timestamp")
+    assert tuples(topics.read(), *unchanged) == tuples(records, *unchanged)
+
+
 def test_a_rekeyed_topic_is_balanced_and_in_time_order(sample):
     messages = sorted(sample.run(rekey_topic_by_post), key=lambda row: row["new_offset"])
     sizes = Counter(row["new_partition"] for row in messages)

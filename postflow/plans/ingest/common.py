@@ -12,12 +12,15 @@ EXACTLY_ONCE = {"exactly_once": True, "on_error": "fail"}
 
 
 def settings_in(folder: Folder, broker: Folder | str, **changes: Any) -> ConsumerSettings:
-    """Settings for a consumer whose collection and checkpoint lie side by side in ``folder``."""
+    """Settings for a consumer whose collection and checkpoint lie side by side in ``folder``.
+
+    A sink error fails the job unless ``changes`` say otherwise, so no result lacks a batch.
+    """
     return ConsumerSettings(
         broker=str(broker),
         collection=f"{folder}/collection",
         checkpoint=f"{folder}/checkpoint",
-        **changes,
+        **{"on_error": "fail", **changes},
     )
 
 

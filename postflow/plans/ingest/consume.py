@@ -29,8 +29,12 @@ def _consume(spark: SparkSession, settings: ConsumerSettings, **extras: Any) ->
 def consume_topic_to_collection(
     spark: SparkSession, data_dir: str, topic: str = TOPIC
 ) -> DataFrame:
-    """Stream a topic into a new collection: one stamped document per record, however bad."""
-    settings = settings_in(run_folder(spark, "consume"), retained_log(data_dir), topic=topic)
+    """Stream a topic into a new collection: one stamped document per record, however bad.
+
+    As with the plain consumer, a batch that the sink refuses is logged and skipped.
+    """
+    folder = run_folder(spark, "consume")
+    settings = settings_in(folder, retained_log(data_dir), topic=topic, on_error="skip")
     return _consume(spark, settings).stored()
 
 

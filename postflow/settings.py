@@ -130,7 +130,9 @@ class ConsumerSettings(StageSettings):
     collection: str = _setting("where posts go: a MongoDB address or a folder", repr=False)
     sink_options: dict[str, str] = _setting("writer options, as JSON", default_factory=dict)
     sink_timeout_ms: int = _setting("how long to wait for a database", TIMEOUT_MS)
-    on_error: str = _setting("after a sink error: skip the batch, or fail and replay it", "skip")
+    on_error: str | None = _setting(
+        "after a sink error: skip the batch (default with one sink), or fail and replay it", None
+    )
     stamp_column: str = _setting("name of the processing time column", "processing_time")
     extra_fields: str | None = _setting("more keys to read, such as 'flair string'", None)
     keep_position: bool = _setting("store topic, partition, offset, send time and batch", False)
@@ -145,7 +147,7 @@ class ConsumerSettings(StageSettings):
     pace_seconds: float = _setting("least time between two batches", 0.0)
 
     def __post_init__(self) -> None:
-        if self.on_error not in ERROR_POLICIES:
+        if self.on_error not in (None, *ERROR_POLICIES):
             raise ValueError(f"on_error must be one of {ERROR_POLICIES}, not {self.on_error!r}")
         if self.exactly_once and self.on_error != "fail":
             raise ValueError("exactly_once needs on_error 'fail': a skipped batch is lost")

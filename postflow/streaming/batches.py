@@ -98,7 +98,7 @@ class BatchHandler:
     store: BatchFunction
     log: BatchLog
     sinks: Sequence[BatchFunction] = ()
-    on_error: str = "skip"
+    on_error: str = "fail"
     preview: bool = False
     progress: ProgressLog | None = None
 

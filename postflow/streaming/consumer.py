@@ -35,6 +35,7 @@ class Consumer:
     ``positions`` are offsets to begin at when there is no checkpoint yet. ``enrich`` adds columns
     to the decoded stream. ``handlers`` get every batch after the collection has, with the raw
     records beside the posts, and the batch is committed only when they have all returned.
+    With handlers, a quarantine or an archive, an error therefore always fails the batch.
     """
 
     def __init__(
@@ -67,6 +68,9 @@ class Consumer:
             *([self._archive] if settings.archive else []),
             *handlers,
         ]
+        self._on_error = settings.on_error or ("fail" if self._sinks else "skip")
+        if self._sinks and self._on_error == "skip":
+            raise ValueError("a second sink needs on_error 'fail', or it would miss stored batches")
         self._keeps_position = settings.keep_position or settings.exactly_once
         # A broker bounds batches by itself; a folder's backlog has to be cut into portions.
         self._backlog = None
@@ -92,7 +96,7 @@ class Consumer:
             store or self.store,
             self.log,
             self._sinks,
-            on_error=settings.on_error,
+            on_error=self._on_error,
             preview=settings.preview,
             progress=self.progress,
         )

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from postflow.catalog import jobs
 from postflow.plans.ingest import drills
 from postflow.plans.ingest.common import EXACTLY_ONCE, settings_in
 from postflow.plans.ingest.consume import consume_rate_limited, consume_topic_to_collection
@@ -18,7 +19,8 @@ from postflow.plans.ingest.recovery import backfill
 from postflow.schemas import POST_FIELDS
 from postflow.storage import empty_frame
 from postflow.streaming.consumer import Consumer
-from tests.support import at, land, post, record, tuples
+from postflow.streaming.deliveries import with_portions_of
+from tests.support import at, land, physical_plan, post, record, tuples
 
 
 @pytest.fixture
@@ -89,7 +91,7 @@ def test_an_empty_batch_does_not_touch_the_sink(spark, folder, arrive, consumer)
 
 
 def test_a_skipped_batch_is_reported_and_can_be_backfilled(tmp_path, arrive, consumer, caplog):
-    skipping = consumer(keep_position=True, progress_log=f"{tmp_path}/progress")
+    skipping = consumer(on_error="skip", keep_position=True, progress_log=f"{tmp_path}/progress")
     arrive(0, 1)
     skipping.job(drills.fail_before_write(skipping.store, at_batch=0)).run()
     arrive(2)
@@ -117,6 +119,48 @@ def test_a_failed_batch_stops_the_stream_and_comes_again(spark, arrive, consumer
     assert tuples(failing.log.read(), "batch_id", "status") == [(0, "aborted"), (0, "written")]
 
 
+def test_jobs_that_promise_every_record_fail_with_their_sink(awkward, monkeypatch):
+    def refuse(*arguments):
+        raise ConnectionError("sink down")
+
+    monkeypatch.setattr(Consumer, "store", refuse)
+    names = """replay_from_time stream_enrich_with_channels feed_to_collection_end_to_end
+        consume_resume_after_stop consume_rate_limited consume_past_lost_offsets consume_batch_log
+        consume_with_widened_schema stream_flag_spam consume_without_removed"""
+    chosen = [jobs()[name] for name in names.split()]
+    awkward.start(*chosen)
+    for job in chosen:
+        with pytest.raises(StreamingQueryException, match="sink down"):
+            awkward.run(job)
+
+
+def test_by_default_a_failed_handler_sees_its_batch_again(arrive, consumer):
+    attempts = []
+
+    def flaky_handler(batch, batch_id):
+        attempts.append(batch_id)
+        if len(attempts) == 1:
+            raise OSError("handler down")
+
+    arrive(0)
+    with pytest.raises(StreamingQueryException, match="handler down"):
+        consumer([flaky_handler], on_error=None).run()
+    consumer([flaky_handler], on_error=None).run()
+    assert attempts == [0, 0]
+
+
+def test_only_a_lone_sink_may_skip(folder, arrive, consumer):
+    arrive(0)
+    assert consumer(on_error=None).job().handle.on_error == "skip"
+    with pytest.raises(ValueError, match="second sink"):
+        consumer(on_error="skip", archive=f"{folder}/archive")
+
+
+def test_portions_are_cut_without_shuffling_payloads(sample):
+    plan = physical_plan(with_portions_of(sample.read("topic_records"), 1_000))
+    assert ") Exchange" not in plan and "Window" not in plan
+
+
 def test_a_stop_in_the_middle_of_a_write_is_not_taken_for_a_sink_error(arrive, consumer):
     arrive(0)
     skipping, writing = consumer(on_error="skip"), threading.Event()

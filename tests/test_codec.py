@@ -16,6 +16,7 @@ from postflow.plans.audits.topics import payload_schema_drift
 from postflow.plans.ingest.feed_files import import_feed_files, import_lines
 from postflow.plans.ingest.payloads import encode_wire_payloads, repair_bad_payloads
 from postflow.plans.ingest.quarantine import readmit_quarantined_posts
+from postflow.plans.upkeep.rebuild import rebuild_posts_from_all_sources
 from postflow.schemas import MESSAGE_KEYS, POSITION, POST, POST_FIELDS
 from tests.payloads import ODD_PAYLOADS, decode_by_hand, first_value, read_fields, repair_by_hand
 from tests.support import Tables, assert_same_rows, frame, post, record, rows, tuples, write_tables
@@ -105,6 +106,13 @@ def test_repairs_are_exactly_the_records_that_read_differently(logs):
     assert_same_rows(logs.run(repair_bad_payloads), wanted)
 
 
+def test_a_count_is_whole_by_its_digits_and_not_by_its_nearest_double(spark, tmp_path):
+    literals = ["7.0000000000000000001", "1e-400", "2147483647.00000001", "7.000", "120e-1", "1e2"]
+    log = [record(offset, f'{{"score": {text}}}') for offset, text in enumerate(literals)]
+    repairs = repair_bad_payloads(spark, write_tables(tmp_path, topic_records=log))
+    assert tuples(repairs, "msg_offset", "score") == [(3, 7), (4, 12), (5, 100)]
+
+
 def test_only_repaired_records_with_an_id_leave_the_quarantine(tables):
     wanted = []
     for row in tables.sql("FROM topic_records WHERE topic = 'posts'"):
@@ -149,6 +157,29 @@ def test_each_exported_line_gets_its_status(tables):
     assert_same_rows(tables.run(import_feed_files), not_blank)
 
 
+def test_rebuilt_posts_have_the_newest_value_of_each_field(tables):
+    exported = (import_by_hand(row["raw_line"]) for row in tables.sql("FROM feed_lines"))
+    sources = {
+        "collection": (tables.defined("stamped_documents"), "stamp"),
+        "export": ([row for row in exported if row["status"] == "ok"], None),
+        "feed": (tables.defined("flat_sightings"), "fetched_at"),
+        "topic": (tables.defined("decoded_records"), "msg_timestamp"),
+    }
+    seen, notices, wanted = defaultdict(list), tables.sql("FROM removals"), []
+    for name, (content, clock) in sources.items():
+        for row in content:
+            seen[row["id"]].append((name, (row.get(clock) is not None, row.get(clock)), row))
+    closed = {notice["author"] for notice in notices}
+    for post_id in seen.keys() - {None, *(notice["post_id"] for notice in notices)}:
+        names, times, versions = zip(*seen[post_id])
+        rebuilt = {"sources": ",".join(dict.fromkeys(names)), "last_seen": max(times)[1]}
+        for field in POST_FIELDS:
+            known = [(t, row[field]) for t, row in zip(times, versions) if row[field] is not None]
+            rebuilt[field] = max(known)[1] if known else None
+        wanted.append(rebuilt | ({"author": None} if rebuilt["author"] in closed else {}))
+    assert_same_rows(tables.run(rebuild_posts_from_all_sources), wanted)
+
+
 def test_plain_files_are_split_into_posts_and_quarantine(tmp_path, folder):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "day 1+2.jsonl").write_text('{"id":"a"}\n\n<html>\n{"score":1}\n')

@@ -11,18 +11,20 @@ from postflow.plans.upkeep.collection import (
     moderated_copy,
 )
 from postflow.plans.upkeep.history import PostHistory
+from postflow.plans.upkeep.retirement import TieredCollection
 from postflow.plans.upkeep.totals import DailyTotals
+from postflow.plans.upkeep.warehouse import PostWarehouse
 from tests.support import assert_same_rows, at, frame, post, rows, sighting, tuples, write_tables
 
 
-def cut_short(monkeypatch, maintained, step):
+def cut_short(monkeypatch, table, step):
     """Run a step that dies just before it writes the maintained table."""
 
     def crash(*arguments, **options):
         raise OSError("cut short")
 
     with monkeypatch.context() as patched, pytest.raises(OSError, match="cut short"):
-        patched.setattr(maintained.table, "upsert", crash)
+        patched.setattr(table, "upsert", crash)
         step()
 
 
@@ -31,7 +33,7 @@ def test_history_survives_a_crash_and_a_repeated_load(awkward, folder, monkeypat
     documents, history = awkward.read("stored_posts"), PostHistory(folder)
     first, second = documents.where("object_id < '8'"), documents.where("object_id >= '8'")
     history.merge(first)
-    cut_short(monkeypatch, history, lambda: history.merge(second))
+    cut_short(monkeypatch, history.table, lambda: history.merge(second))
     history.merge(first)
     assert_same_rows(rows(history.table.read()), awkward.defined("merge_post_history"))
 
@@ -40,7 +42,7 @@ def test_totals_survive_a_crash_and_a_repeated_load(awkward, folder, monkeypatch
     sightings, totals = awkward.read("feed_posts"), DailyTotals(folder)
     first, second = sightings.where("score <=> 1"), sightings.where("NOT score <=> 1")
     totals.load(first)
-    cut_short(monkeypatch, totals, lambda: totals.load(second))
+    cut_short(monkeypatch, totals.table, lambda: totals.load(second))
     totals.load(first)
     assert_same_rows(rows(totals.table.read()), awkward.defined("refresh_daily_channel_totals"))
 
@@ -52,6 +54,36 @@ def test_a_day_that_loses_its_last_post_leaves_the_totals(spark, folder):
     assert tuples(totals.table.read()) == [("art", at().date(), 1, 7, 0)]
 
 
+def test_an_interrupted_or_repeated_retirement_moves_each_document_once(spark, folder, monkeypatch):
+    stamps = [("a", at(days=-2)), ("a", None), ("b", at(days=-2)), ("b", at())]
+    stamps += [(None, at(days=-1)), (None, None)]
+    content = [{"object_id": str(n), "id": i, "time_stamp": t} for n, (i, t) in enumerate(stamps)]
+    tiers = TieredCollection(folder)
+    tiers.seed(frame(spark, "stored_posts", content))
+    cut_short(monkeypatch, tiers.live, lambda: tiers.retire(1, at()))
+    for _ in range(2):
+        tiers.retire(1, at())
+    moved = [run for _, run in tuples(tiers.read(), "object_id", "moved_in_run")]
+    assert moved == [1, 1, None, None, 1, None]
+    assert tiers.archive.folder.names() == ["day=2025-04-12", "day=2025-04-13"]
+
+
+def test_warehouse_keys_are_one_to_one_and_never_change(awkward, folder):
+    documents, warehouse = awkward.read("stored_posts"), PostWarehouse(folder)
+    warehouse.seed(awkward.read("channels"))
+    warehouse.load(1, documents.where("author < 'b'"))
+    first = tuples(warehouse.read())
+    for _ in range(2):
+        warehouse.load(2, documents.where("(author < 'b') IS NOT TRUE"))
+    facts = warehouse.read()
+    assert first and tuples(facts.where("load_no = 1")) == first
+    assert facts.count() == documents.where("id IS NOT NULL").count()
+    for key, name in (("channel_key", "subreddit"), ("author_key", "author")):
+        keys, names = zip(*tuples(facts.select(key, name).distinct()))
+        assert len(set(keys)) == len(set(names)) == len(keys) and (keys[0], names[0]) == (0, None)
+    assert list(names[1:]) == sorted(names[1:], key=lambda author: author >= "b")
+
+
 def test_notices_take_effect_once(awkward, folder):
     documents, wanted = awkward.read("stored_posts"), awkward.defined("apply_removals")
     table = moderated_copy(documents, folder)

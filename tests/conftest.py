@@ -40,15 +40,22 @@ def folder(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def sample(spark):
+def data_root():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", returncode=4)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(spark, data_root):
     """Realistic tables of a few thousand posts."""
-    return Tables(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return Tables(spark, data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large(spark):
+def large(spark, data_root):
     """Realistic tables with enough posts to learn from."""
-    return Tables(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return Tables(spark, data_root / "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -128,7 +128,7 @@ class Tables:
 
     def __init__(self, spark, path):
         self.spark, self.path = spark, str(path)
-        self._database, self._started = duckdb.connect(), {}
+        self._database, self._started, self.columns = duckdb.connect(), {}, {}
         for table in TABLES:
             self._database.sql(f"CREATE VIEW {table} AS FROM '{path}/{table}.parquet'")
 
@@ -143,7 +143,9 @@ class Tables:
         return self._run(job, **options)
 
     def _run(self, job, **options):
-        return rows(job(self.spark, self.path, **options))
+        result = job(self.spark, self.path, **options)
+        self.columns[job] = ", ".join(map(" ".join, result.dtypes))
+        return rows(result)
 
     def read(self, table):
         return read_table(self.spark, self.path, table)

@@ -1,6 +1,7 @@
 """Every job that SQL can state gives the rows of that SQL."""
 
 from itertools import product
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,9 @@ from tests.support import assert_same_rows
 
 JOBS = jobs()
 DEFINED = sorted(JOBS.keys() & definition_files().keys())
+COLUMNS = dict(
+    line.split(": ") for line in Path(__file__).with_name("columns.txt").read_text().splitlines()
+)
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -29,6 +33,7 @@ def test_job_matches_its_definition(request, data, name):
 
 
 @pytest.mark.parametrize(("data", "name"), list(product(["empty"], JOBS)))
-def test_job_copes_with_empty_tables(request, data, name):
+def test_job_keeps_its_columns_on_empty_tables(request, data, name):
     tables = request.getfixturevalue(data)
     assert_same_rows(tables.run(JOBS[name]), tables.defined(name) if name in DEFINED else [])
+    assert tables.columns[JOBS[name]] == COLUMNS[name]

@@ -1,7 +1,8 @@
 """Extract the articles of web pages by comparing each page with its neighbours on the same site.
 
-The pages of a host are ordered by URL path. Neighbours in that order are mostly made from one
-template, so the lines that a longest common subsequence aligns between them are deleted.
+The pages of a host are ordered by URL path, and the lines that a longest common subsequence aligns
+between neighbours are deleted. A site may mix several templates along its paths, so pages that open
+with the same line are ordered among themselves.
 
 Comparison alone goes wrong in two ways, and a look at the markup afterwards corrects both. It
 deletes paragraphs that two articles really have in common. And it leaves furniture that differs
@@ -64,17 +65,24 @@ def _shared_lines(located: DataFrame) -> DataFrame:
         located.select("page", "host", "path", "html")
         .mapInArrow(_outline, "page long, host string, path string, lines array<long>")
         .where("size(lines) > 0")
-        .withColumn("outline", F.xxhash64("host", "lines"))
+        .withColumns({"outline": F.xxhash64("host", "lines"), "opening": F.get("lines", 0)})
     )
-    distinct = outlines.groupBy("host", "outline").agg(
+    distinct = outlines.groupBy("host", "opening", "outline").agg(
         F.expr("min(path) AS path"), F.expr("first(lines) AS lines")
     )
+    templates = (
+        outlines.groupBy("host", "opening")
+        .agg(F.expr("min(outline) != max(outline) AS repeated"))
+        .where("repeated")
+        .selectExpr("host", "opening", "opening AS template")
+    )
+    grouped = balanced_join(distinct, templates, ["host", "opening"], "left").drop("opening")
     # A page at the edge of a stretch also serves as a neighbour in the next one.
     stretches = f"""explode(array_distinct(array(
         (place - 1) div {PAGES_PER_STRETCH}, (place + 1) div {PAGES_PER_STRETCH}
     ))) AS stretch"""
     shared = (
-        number_rows(distinct, ["host"], "place", order=["path", "outline"])
+        number_rows(grouped, ["host"], "place", order=["template", "path", "outline"])
         .selectExpr("host", "outline", "lines", "place", stretches)
         .groupBy("host", "stretch")
         .applyInArrow(_compare_neighbours, "outline long, shared array<int>")

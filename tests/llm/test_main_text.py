@@ -73,10 +73,21 @@ def test_comparison_alone_removes_each_sections_template(spark, monkeypatch):
     assert extracted(spark, pages, use_markup=False) == wanted
 
 
+def test_templates_that_alternate_along_the_paths_are_told_apart(spark):
+    pages = [(f"http://example.org/{at}", plain_page(at % 3, f"Story {at}")) for at in range(9)]
+    assert extracted(spark, pages, use_markup=False) == [f"Story {at}" for at in range(9)]
+
+
+def test_pages_that_open_with_their_own_line_are_paired_by_path(spark):
+    pages = [(f"http://a/{at % 4}/{at}", f"<p>Story {at}<p>Desk {at % 4}") for at in range(8)]
+    assert extracted(spark, pages, use_markup=False) == [f"Story {at}" for at in range(8)]
+
+
 def test_markup_corrects_the_comparison(spark):
     def marked(number, story):
         return f"""<body class="has-sidebar"><header><h1>Site</h1></header>
-            <div id="cookie-bar">Visit {number}</div><aside><article>Teaser {number}</article></aside>
+            <div id="cookie-bar">Visit {number}</div>
+            <aside><article>Teaser {number}</article></aside>
             <article><header><h1>Title {story}</h1></header><p>Common opening of all stories</p>
             <div>Tell a friend</div><p>Story {story}</p><form>Your name</form>
             <section class="comments"><p>Comment {number}</p></section></article>
@@ -90,8 +101,8 @@ def test_markup_corrects_the_comparison(spark):
 
 def test_odd_rows(spark):
     long = [f"line {number}" for number in range(50_000)]
-    content = [(1, "http://a/1", None), (2, "http://a/2", ""), (3, None, "<p>x"), (4, "", "<p>x<p>y")]
-    content += [(None, "http://a/3", plain_page("a", "twice"))] * 2
+    content = [(1, "http://a/1", None), (2, "http://a/2", ""), (3, None, "<p>x")]
+    content += [(4, "", "<p>x<p>y"), *[(None, "http://a/3", plain_page("a", "twice"))] * 2]
     content += [(5, "http://a/3", plain_page("a", *long)), (6, "://", "<nav>menu</nav>")]
     wanted = ["", "", "x", "x\ny", "twice", "twice", "\n".join(long), ""]
     found = tuples(extract_main_text(table(spark, content, PAGES)), "page_id", "url", "text")

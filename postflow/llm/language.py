@@ -101,20 +101,18 @@ def keep_known_languages(
     documents: DataFrame,
     profiles: Profiles,
     wanted: Sequence[str] | None = None,
-    min_score: float = 0.08,
-    min_trigrams: int = 100,
+    min_score: float = 0.1,
 ) -> DataFrame:
     """The rows, unchanged, whose text is in a learned language, or in one of ``wanted``.
 
-    Null texts and texts without letters go. So do texts that resemble no prototype: unrelated
-    vectors have cosines around ``1 / sqrt(dimensions)``. A short text scores low in any language,
-    so ``min_score`` applies from ``min_trigrams`` distinct trigrams on, and only if anything was
-    learned.
+    Null texts and texts without letters go. So do texts whose score could be chance: unrelated
+    vectors have cosines within a few times ``1 / sqrt(dimensions)``. That holds for foreign scripts
+    and for some texts of a single word. If nothing was learned, scores are not looked at.
     """
 
     def is_accepted(guess: Column) -> Column:
         familiar = guess.score >= (min_score if profiles.languages else 0)
-        accepted = (guess.n_trigrams > 0) & (familiar | (guess.n_trigrams < min_trigrams))
+        accepted = familiar & (guess.n_trigrams > 0)
         return accepted if wanted is None else accepted & guess.lang_pred.isin(list(wanted))
 
     # Inside an array, the guess is computed once however often the condition refers to it.

@@ -62,7 +62,7 @@ def test_with_nothing_learned_all_is_undetermined_but_stays(spark):
     nothing = learn_profiles(table(spark, [], LABELLED))
     documents = table(spark, [(1, TRAINING[0][1] + TRAINING[1][1] * 2), (2, "1")])
     assert tuples(identify_languages(documents, nothing), "lang_pred", "score") == [("und", 0)] * 2
-    assert tuples(keep_known_languages(documents, nothing, min_trigrams=5), "doc_id") == [(1,)]
+    assert tuples(keep_known_languages(documents, nothing), "doc_id") == [(1,)]
     assert rows(identify_languages(table(spark, []), nothing)) == []
 
 

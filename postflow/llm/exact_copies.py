@@ -117,7 +117,8 @@ class DigestIndex:
     def _changed(self, documents: DataFrame, kind: int) -> "DigestIndex":
         schema = from_arrow_schema(_ROWS)
         changes = hashed_texts(documents).mapInArrow(partial(_combine, kind, self.shards), schema)
-        ordered = self.rows.union(changes).repartition("shard").sortWithinPartitions("shard", "kind")
+        by_shard = self.rows.union(changes).repartition("shard")
+        ordered = by_shard.sortWithinPartitions("shard", "kind")
         return replace(self, rows=ordered.mapInArrow(partial(_apply, self.shards), schema))
 
 

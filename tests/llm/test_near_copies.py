@@ -52,7 +52,7 @@ def test_the_sparse_product_equals_the_dense_one():
     matrix, weight = dice.random((90, 1500)) < dice.random(1500) ** 3, dice.integers(1, 9, 1500)
     columns, lengths = np.nonzero(matrix)[1], matrix.sum(axis=1)
     left, right = np.arange(50), np.arange(30, 90)
-    found = sparse_product(Lists(columns * 7, lengths), Lists(weight[columns], lengths), left, right)
+    found = sparse_product(Lists(-columns, lengths), Lists(weight[columns], lengths), left, right)
     assert (found == (matrix[left] * weight) @ matrix[right].T).all()
 
 

@@ -65,6 +65,12 @@ class Lists:
     def of(cls, column: pa.Array | pa.ChunkedArray) -> "Lists":
         return cls(pc.list_flatten(column).to_numpy(), pc.list_value_length(column).to_numpy())
 
+    @classmethod
+    def of_binary(cls, column: pa.Array) -> "Lists":
+        """The inverse of :meth:`to_binary`."""
+        values = np.frombuffer(b"".join(column.to_pylist()), "<u4")
+        return cls(values, pc.binary_length(column).to_numpy() // 4)
+
     @cached_property
     def offsets(self) -> np.ndarray:
         return offsets_of(self.lengths)

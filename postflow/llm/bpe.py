@@ -1,7 +1,7 @@
 """Byte-level BPE: encode each distinct word of a corpus once, and decode by a join."""
 
 import base64
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 from pathlib import Path
 
@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.llm.arrays import SLICE_BYTES, Lists
+from postflow.llm.arrays import Lists, bounded_ranges
 from postflow.llm.words import by_distinct_words
 
 # How byte-level vocabularies of the GPT-2 family split a text into words.
@@ -32,7 +32,7 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 def encode(
     documents: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN
 ) -> DataFrame:
-    """Each document's ``doc_id`` and ``ids``, and the same as little-endian 32-bit ``id_bytes``.
+    """Each document's ``doc_id`` and its ``ids``, as little-endian unsigned 32-bit integers.
 
     Texts are exploded into the matches of ``pattern`` with their positions, every distinct match
     in the corpus is merged once, and its ids are joined back and laid out by position. No match
@@ -45,55 +45,34 @@ def encode(
 
 
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
-    """Replace the column ``ids`` by the bytes they stand for, in ``decoded``.
+    """Add ``decoded``, the bytes that ``ids`` stand for, in place of any column of that name.
 
-    Other columns are carried along, except an earlier ``decoded``. A null or empty list gives no
-    bytes, and a list with a null or unknown id gives null.
+    Every task joins its ids to a copy of the table of token bytes, a batch at a time, so tokens
+    never become rows and are not shuffled. Null or empty ids give no bytes. A value with an
+    unknown id, or that is no whole number of ids, gives null.
     """
-    vocabulary = pa.table({"id": pa.array(ranks.values(), pa.int32()), "token": list(ranks)})
-    if vocabulary.nbytes > MAX_VOCABULARY_BYTES:
+    token_bytes = pa.table({"id": pa.array(ranks.values(), pa.uint32()), "token": list(ranks)})
+    if token_bytes.nbytes > MAX_VOCABULARY_BYTES:
         raise ValueError("the vocabulary is too large to broadcast")
-    token_bytes = F.broadcast(encoded.sparkSession.createDataFrame(vocabulary))
-    others = F.struct("*").withField("decoded", F.lit(True)).dropFields("ids")
-    # A broadcast join leaves the rows in order, so a document's tokens need no shuffle to meet
-    # again. Only its first token carries the other columns.
-    tokens = (
-        encoded.select(others.alias("others"), "ids")
-        .select("others", F.posexplode_outer("ids").alias("position", "id"))
-        .withColumn("others", F.expr("if(position > 0, NULL, others)"))
-        .join(token_bytes, "id", "left")
-        .selectExpr("others", "if(position IS NULL, X'', token) AS decoded")
-    )
-    joined = tokens.mapInArrow(_concatenate, tokens.schema)
-    whole = F.col("others").withField("decoded", F.col("decoded"))
-    return joined.select(whole.alias("row")).select("row.*")
-
-
-def _concatenate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join each document's tokens, which may reach over several batches."""
-    waiting, size = [], 0
-    for batch in batches:
-        if size >= SLICE_BYTES and batch["others"].null_count < batch.num_rows:
-            next_document = pc.index(batch["others"].is_valid(), True).as_py()
-            yield _whole_documents([*waiting, batch[:next_document]])
-            waiting, size, batch = [], 0, batch[next_document:]
-        waiting.append(batch)
-        size += batch.nbytes
-    if waiting:
-        yield _whole_documents(waiting)
-
-
-def _whole_documents(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    firsts = pa.concat_arrays([batch["others"].is_valid() for batch in batches])
-    others = pa.concat_arrays([batch["others"].drop_null() for batch in batches])
-    tokens = pa.concat_arrays([batch["decoded"] for batch in batches])
-    offsets = np.append(np.flatnonzero(firsts), len(tokens)).astype(np.int32)
-    decoded = pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), pa.scalar(b"", tokens.type))
-    return pa.record_batch({"others": others, "decoded": decoded})
+
+    @F.arrow_udf("binary")
+    def join_token_bytes(column: pa.Array) -> pa.Array:
+        parts = []
+        for rows in bounded_ranges(column):
+            ids = Lists.of_binary(column[rows])
+            matches = pc.index_in(ids.values, token_bytes["id"])
+            tokens = Lists(token_bytes["token"].take(matches).combine_chunks(), ids.lengths)
+            parts.append(pc.binary_join(tokens.to_arrow(), b""))
+        return pa.chunked_array(parts, pa.binary()).combine_chunks()
+
+    ids = F.expr("coalesce(ids, X'')")
+    whole = F.length(ids) % 4 == 0
+    decoded = join_token_bytes(F.when(whole, ids).otherwise(F.lit(b"")))
+    return encoded.withColumn("decoded", F.when(whole, decoded))
 
 
 class _WordIds:
-    columns = "ids array<int>, id_bytes binary"
+    columns = "ids binary"
 
     def __init__(self, ranks: dict[bytes, int], pattern: str):
         self._ranks, self._pattern = ranks, regex.compile(pattern)
@@ -115,5 +94,4 @@ class _WordIds:
         return self._merger.encode_ordinary(word)
 
     def combine(self, uses: Sequence[np.ndarray], results: Lists) -> dict:
-        ids = Lists(*uses).expand(results)
-        return {"ids": ids.to_arrow(), "id_bytes": ids.to_binary()}
+        return {"ids": Lists(*uses).expand(results).to_binary()}

@@ -121,7 +121,7 @@ def encoding_report(
     """Per document: digests of its byte-level ids and of what they decode to."""
     ranks = bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
     encoded = bpe.encode(read_corpus(spark, data_dir), ranks).selectExpr(
-        "doc_id", "bigint(size(ids)) AS n_tokens", "sha2(id_bytes, 256) AS ids_sha256", "ids"
+        "doc_id", "length(ids) div 4 AS n_tokens", "sha2(ids, 256) AS ids_sha256", "ids"
     )
     return bpe.decode(encoded, ranks).selectExpr(
         "doc_id", "n_tokens", "ids_sha256", "sha2(decoded, 256) AS decoded_sha256"

@@ -75,9 +75,10 @@ class WordJob(Protocol):
 def by_distinct_words(documents: DataFrame, job: WordJob) -> DataFrame:
     """One row for each row of ``documents``: its ``doc_id`` and the job's columns."""
     exploding = texts(documents).mapInArrow(partial(_explode, job), from_arrow_schema(_EXPLODED))
-    exploded = Saved(exploding, compression="zstd").rows
-    words = exploded.where("words IS NOT NULL").select("block", "words")
-    uses = exploded.where("doc_ids IS NOT NULL").select("block", "doc_ids", "uses")
+    source_task = F.expr("int(block >> 32)")
+    exploded = Saved(exploding, compression="zstd", tasks=F.max(source_task) + 1)
+    words = exploded.rows.where("words IS NOT NULL").select("block", "words")
+    uses = exploded.rows.where("doc_ids IS NOT NULL").select("block", "doc_ids", "uses")
     distinct = words.select(F.explode("words")).agg(F.approx_count_distinct("col")).first()[0]
     cores = documents.sparkSession.sparkContext.defaultParallelism
     buckets = max(4 * cores, distinct // WORDS_PER_BUCKET)
@@ -93,7 +94,7 @@ def by_distinct_words(documents: DataFrame, job: WordJob) -> DataFrame:
     # A merge join on the block: its results come first, and its documents stream past them.
     return (
         results.unionByName(uses, allowMissingColumns=True)
-        .repartition("block")
+        .repartitionById(exploded.measures["tasks"] or 1, source_task)
         .sortWithinPartitions("block", F.col("doc_ids").isNotNull())
         .mapInArrow(partial(_join_back, job), f"doc_id long, {job.columns}")
     )

@@ -29,7 +29,9 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def library(ranks):
-    return tiktoken.Encoding("", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "whole", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 @pytest.fixture
@@ -74,9 +76,9 @@ def test_the_count_report_equals_the_library(sample, corpus):
 
 
 def test_ids_equal_the_library_and_decode_to_the_text(spark, small_blocks, ranks, library):
-    encoded = bpe.encode(table(spark, CONTENT), ranks).selectExpr("*", "ids AS copy")
+    encoded = bpe.encode(table(spark, CONTENT), ranks)
     wanted = [
-        (doc_id, as_bytes(ids := library.encode_ordinary(text or "")), ids, (text or "").encode())
+        (doc_id, as_bytes(library.encode_ordinary(text or "")), (text or "").encode())
         for doc_id, text in CONTENT
     ]
     assert tuples(bpe.decode(encoded, ranks)) == ordered(wanted)
@@ -84,10 +86,11 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, small_blocks, ranks
 
 def test_decoding_odd_lists(spark, ranks):
     a, b = ranks[b"a"], ranks[b"b"]
-    lists = [(1, None), (2, []), (3, [a, None]), (4, [a, 10**6]), (None, [b, a]), (None, [b, a])]
-    encoded = frame(spark, "token long, ids array<int>", lists).selectExpr("*", "0 AS decoded")
+    lists = [(1, None), (2, b""), (3, as_bytes([a])[:3]), (4, as_bytes([a, 10**6]))]
+    lists += [(None, as_bytes([b, a]))] * 2
+    encoded = frame(spark, "token long, ids binary", lists).selectExpr("*", "0 AS decoded")
     wanted = [(None, b"ba"), (None, b"ba"), (1, b""), (2, b""), (3, None), (4, None)]
-    assert tuples(bpe.decode(encoded, ranks)) == wanted
+    assert tuples(bpe.decode(encoded, ranks), "token", "decoded") == wanted
 
 
 def test_the_encoding_report_has_the_digests_of_ids_and_text(sample, corpus, library):

@@ -13,6 +13,22 @@ from postflow.llm.arrays import ROW_BYTES
 from postflow.sources.tables import table_path
 from postflow.storage import Saved
 
+# Spark's default batches suit short rows. With whole documents in them, every task would hold
+# several copies of tens of megabytes, most of them outside the heap.
+LONG_ROW_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
+
+
+def expect_long_rows(rows: DataFrame) -> DataFrame:
+    """Give the rows' session those of ``LONG_ROW_SETTINGS`` that its owner has not set."""
+    settings = rows.sparkSession.conf
+    for key, value in LONG_ROW_SETTINGS.items():
+        if settings.get(key, None) is None:
+            settings.set(key, value)
+    return rows
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
@@ -32,7 +48,8 @@ def whole_text(column: str = "text") -> Column:
 
 
 def texts(documents: DataFrame) -> DataFrame:
-    return documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    columns = F.col("doc_id").cast("long"), whole_text().alias("text")
+    return expect_long_rows(documents).select(*columns)
 
 
 def hashed_texts(documents: DataFrame) -> DataFrame:

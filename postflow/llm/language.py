@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from postflow.llm.arrays import bounded_ranges, runs_of
-from postflow.llm.corpus import texts, whole_text
+from postflow.llm.corpus import expect_long_rows, texts, whole_text
 
 UNDETERMINED = "und"
 
@@ -68,7 +68,8 @@ def learn_profiles(
     the size of the model. ``dimensions`` must be a multiple of 8.
     """
     learned = (
-        documents.where("lang IS NOT NULL")
+        expect_long_rows(documents)
+        .where("lang IS NOT NULL")
         .select(F.col("lang").cast("string"), whole_text().alias("text"))
         .mapInArrow(partial(_bundle_by_language, dimensions), "lang string, sum array<long>")
         .select("lang", F.posexplode("sum"))
@@ -116,7 +117,8 @@ def keep_known_languages(
         return accepted if wanted is None else accepted & guess.lang_pred.isin(list(wanted))
 
     # Inside an array, the guess is computed once however often the condition refers to it.
-    return documents.where(F.exists(F.array(profiles.guess(whole_text())), is_accepted))
+    guesses = F.array(profiles.guess(whole_text()))
+    return expect_long_rows(documents).where(F.exists(guesses, is_accepted))
 
 
 class Trigrams:

@@ -21,7 +21,7 @@ from xxhash import xxh3_64_intdigest
 
 from postflow.llm.alignment import common_positions
 from postflow.llm.arrays import bounded_ranges
-from postflow.llm.corpus import whole_text
+from postflow.llm.corpus import expect_long_rows, whole_text
 from postflow.llm.page_lines import UNMARKED, Line, page_lines
 from postflow.operators.joins import balanced_join
 from postflow.operators.ordering import number_rows
@@ -44,7 +44,7 @@ def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
     lines count as one, at their first path, so copies do not erase each other. Equal paths are
     ordered by a hash of the lines. Long pages are read and aligned whole.
     """
-    located = pages.select(
+    located = expect_long_rows(pages).select(
         F.col("page_id").cast("long"),
         F.col("url").cast("string"),
         whole_text("html").alias("html"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from postflow.llm.arrays import bounded_ranges, offsets_of
-from postflow.llm.corpus import texts, whole_text
+from postflow.llm.corpus import expect_long_rows, texts, whole_text
 from postflow.llm.disguises import SUSPICIOUS, unmask
 
 KINDS = ("email", "ip", "card", "phone")
@@ -75,8 +75,12 @@ def redact_personal_data(documents: DataFrame) -> DataFrame:
     if "n_chars" in documents.columns:
         length = F.length("changed").cast("long")
         row = row.withField("n_chars", F.coalesce(length, "row.n_chars"))
-    both = documents.select(F.struct("*").alias("row"), changed_text(whole_text()).alias("changed"))
-    return both.select(row.alias("row")).select("row.*")
+    return (
+        expect_long_rows(documents)
+        .select(F.struct("*").alias("row"), changed_text(whole_text()).alias("changed"))
+        .select(row.alias("row"))
+        .select("row.*")
+    )
 
 
 def spans_by_row(column: pa.Array) -> dict[int, list[Span]]:

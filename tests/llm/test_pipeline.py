@@ -5,6 +5,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from postflow.llm.corpus import read_corpus
 from postflow.llm.personal_data import plain_spans
 from tests.llm.support import ordered, table
 from tests.llm.test_near_copies import components, words
@@ -68,6 +69,10 @@ def test_an_empty_table_passes_through(spark, stage):
 
 def test_the_sample_ends_as_one_clean_document_per_group(sample, corpus, byte_tokenizer):
     content = sorted((row["doc_id"], row["text"]) for row in corpus("documents"))
+    known = STAGES["language_id"](sample.spark, read_corpus(sample.spark, sample.path), "")
+    rejected = set(content) - set(tuples(known, "doc_id", "text"))
+    assert all(len(text.split()) == 1 for _, text in rejected)
+    content = [row for row in content if row not in rejected]
     distinct = list({text.encode().lower(): (doc_id, text) for doc_id, text in content}.values())
     wanted = {component for *_, component in components(distinct)}
 

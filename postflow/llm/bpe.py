@@ -40,6 +40,7 @@ def encode(
 
     Every input row gives one row, also if its id is null or repeated. A null text counts as empty
     and has no ids. Long texts are encoded whole.
+    Other columns are ignored, and an empty table gives no rows.
     """
     return by_distinct_words(documents, _WordIds(dict(ranks), pattern))
 

@@ -47,6 +47,7 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
     The spans (``start``, exclusive ``end``, in code points) cover exactly the assistant's texts.
     Rows are ordered by ``turn``, null last, then by role and text; repeated rows all appear. A null
     role or text counts as empty, and the rows with a null id form one conversation.
+    Other columns are ignored, and an empty table gives no rows.
 
     There is one shuffle. A conversation is one row of the result, so its text must fit into one;
     :func:`format_turns` has no such limit.

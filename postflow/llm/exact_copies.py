@@ -51,6 +51,7 @@ def find_exact_copies(documents: DataFrame) -> DataFrame:
     Of equal texts the row with the largest id stays; a null id is smaller than any other. If ids
     tie, the larger ``text_hash`` stays. Rows that repeat both id and text all count, and get the
     same verdict. A null text equals the empty one. Long texts are compared whole.
+    Other columns are ignored, and an empty table gives no rows.
     """
     empty = DigestIndex.empty(documents.sparkSession, parts_for(documents, SHARD_BYTES))
     groups = empty.insert(documents).entries.drop("content")

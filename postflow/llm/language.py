@@ -67,11 +67,12 @@ def learn_profiles(
     task sends one sum per language. More than ``max_languages`` labels are an error, which bounds
     the size of the model. ``dimensions`` must be a multiple of 8.
     """
+    bundle = partial(_bundle_by_language, dimensions, max_languages)
     learned = (
         expect_long_rows(documents)
         .where("lang IS NOT NULL")
         .select(F.col("lang").cast("string"), whole_text().alias("text"))
-        .mapInArrow(partial(_bundle_by_language, dimensions), "lang string, sum array<long>")
+        .mapInArrow(bundle, "lang string, sum array<long>")
         .select("lang", F.posexplode("sum"))
         .groupBy("lang", "pos")
         .agg(F.expr("sum(col) AS total"))
@@ -93,6 +94,7 @@ def identify_languages(documents: DataFrame, profiles: Profiles) -> DataFrame:
     first language. If a text is null or has no letter, or nothing was learned, the result is
     ``und`` with score 0. Long texts count whole. Every input row gives one row, also if its id is
     null or repeated. Nothing is shuffled.
+    Other columns are ignored, and an empty table gives no rows.
     """
     guessed = texts(documents).select("doc_id", profiles.guess(F.col("text")).alias("guess"))
     return guessed.select("doc_id", "guess.*")
@@ -172,7 +174,7 @@ class Trigrams:
 
 
 def _bundle_by_language(
-    dimensions: int, batches: Iterable[pa.RecordBatch]
+    dimensions: int, max_languages: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     sums: dict[str, np.ndarray] = {}
     for batch in batches:
@@ -183,6 +185,9 @@ def _bundle_by_language(
             for language, bundle in zip(labels.dictionary.to_pylist(), bundles):
                 if bundle.any():
                     sums[language] = sums.get(language, 0) + bundle
+        # The model will be refused, so there is no need to let it grow.
+        if len(sums) > max_languages:
+            break
     if sums:
         yield pa.record_batch({"lang": list(sums), "sum": list(sums.values())})
 

@@ -43,6 +43,7 @@ def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
     gives an empty text. A page without a host has no neighbours. Pages of a host with the same
     lines count as one, at their first path, so copies do not erase each other. Equal paths are
     ordered by a hash of the lines. Long pages are read and aligned whole.
+    Other columns are ignored, and an empty table gives no rows.
     """
     located = expect_long_rows(pages).select(
         F.col("page_id").cast("long"),

@@ -38,6 +38,7 @@ class JaccardJoin:
 
     Every input row is a document, also if its id is null or repeated. Equal sets are one node, so
     copies are never paired with each other.
+    Other columns are ignored, and an empty table gives no rows.
     """
 
     def __init__(self, documents: DataFrame, width: int = 5, percent: int = 80):

@@ -75,7 +75,8 @@ def pack_documents(
     the end of a task are merged first-fit, and have a null ``size_class``.
 
     Every input row is a document, also if its id is null or repeated. A null or empty text is the
-    end id alone. A long text fills several sequences. An empty table gives no pieces.
+    end id alone. A long text fills several sequences.
+    Other columns are ignored, and an empty table gives no rows.
     """
     packer = _Packer(Path(tokenizer).read_text(encoding="utf-8"), capacity, end_id, max_padding)
     return texts(documents).mapInArrow(packer.pack, from_arrow_schema(_PIECES))

@@ -47,6 +47,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
     Every input row gives one row, also if its id is null or repeated. A null or empty text has no
     spans. Long texts are searched whole, in linear time.
+    Other columns are ignored, and an empty table gives no rows.
     """
 
     @F.arrow_udf(from_arrow_type(_SPANS))

@@ -85,6 +85,7 @@ def link_similar_vectors(
     null or non-finite component. Vectors of different lengths never link. Every row counts as a
     vector, also if its id is null or repeated. ``component_id`` is the least id that links lead
     to, null if they all are, and the rows that have it are ``kept``.
+    Other columns are ignored, and an empty table gives no rows.
     """
     usable = """label IS NOT NULL AND exists(embedding, x -> x != 0)
         AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"""

@@ -26,6 +26,7 @@ def count_tokens(documents: DataFrame, tokenizer: str | Path) -> DataFrame:
 
     Every input row gives one row, also if its id is null or repeated. A null text counts as empty
     and has no tokens. Long texts are counted whole.
+    Other columns are ignored, and an empty table gives no rows.
     """
     return by_distinct_words(documents, _PieceCounts(Path(tokenizer).read_text(encoding="utf-8")))
 

@@ -9,11 +9,11 @@ from collections import defaultdict
 from typing import NamedTuple
 
 # What the markup says of a line, from "certainly not the article" upwards.
-FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
+FURNITURE, FORM, UNMARKED, MAIN, ARTICLE = range(5)
 
 # HTML elements by their part in a page.
-CONTAINERS = frozenset("article body center div main section".split())
-FURNISHINGS = frozenset("aside dialog footer form header menu nav".split())
+CONTAINERS = frozenset("article body center div form main section".split())
+FURNISHINGS = frozenset("aside dialog footer header menu nav".split())
 TEXT_BLOCKS = frozenset(
     "address blockquote br caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
     "hgroup hr legend li ol p pre summary table td th tr ul".split()
@@ -31,6 +31,8 @@ FURNITURE_WORDS = frozenset(
 )
 # A class with one of these words describes a state or a topic, as in "has-sidebar".
 QUALIFIERS = frozenset("category has is no tag with without".split())
+# A name made only of these words marks the content.
+CONTENT_WORDS = frozenset("article body content entry main post story".split())
 
 _BLOCKS = CONTAINERS | FURNISHINGS | TEXT_BLOCKS
 _MARKUP = re.compile(
@@ -120,17 +122,13 @@ class _Reader:
         if tag in VOID or (tag in UNSEEN and attributes.endswith("/")):
             return
         _, zone, container, hidden = self._stack[-1]
-        named_furniture, hides = _read_attributes(attributes) if attributes else (False, False)
-        if tag == "main":
-            zone = max(zone, MAIN)
-        elif tag in ("html", "body"):
+        named, hides = _read_attributes(attributes) if attributes else (None, False)
+        if tag in ("html", "body"):
             hides = False
-        elif named_furniture and not is_block:
-            hides = hides or not self._open["pre"]
-        elif named_furniture or (tag in FURNISHINGS and not (tag == "header" and zone >= MAIN)):
-            zone = FURNITURE
-        elif tag == "article" and zone != FURNITURE:
-            zone = ARTICLE
+        elif is_block:
+            zone = _zone_within(zone, tag, named)
+        elif named == "aside" and not self._open["pre"]:
+            hides = True
         if tag in CONTAINERS or tag in FURNISHINGS:
             container = self._containers = self._containers + 1
         self._stack.append(_Element(tag, zone, container, hidden or hides or tag in UNSEEN))
@@ -148,14 +146,37 @@ class _Reader:
             self._open[closed] -= 1
 
 
-def _read_attributes(source: str) -> tuple[bool, bool]:
-    """Whether they call an element furniture, and whether they hide it."""
-    furniture = hides = False
-    for name, value in _ATTRIBUTE.findall(source.lower()):
-        if name in ("class", "id", "role"):
-            for words in (re.findall("[a-z]+", part) for part in value.split()):
-                if not FURNITURE_WORDS.isdisjoint(words) and QUALIFIERS.isdisjoint(words):
-                    furniture = True
-        elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value)):
+def _zone_within(outer: int, tag: str, named: str | None) -> int:
+    """Furniture holds nothing else but a ``main``. A form may wrap a whole page."""
+    if tag == "main":
+        return max(outer, MAIN)
+    if outer == FURNITURE or named == "aside":
+        return FURNITURE
+    if "header" in (tag, named):
+        return outer if outer >= MAIN else FURNITURE
+    if tag in FURNISHINGS:
+        return FURNITURE
+    if tag == "form":
+        return FORM
+    if tag == "article":
+        return ARTICLE
+    return max(outer, MAIN) if named == "main" and tag in CONTAINERS else outer
+
+
+def _read_attributes(source: str) -> tuple[str | None, bool]:
+    """The element that its names make it stand for, if any, and whether it is hidden."""
+    names, hides = [], False
+    for key, value in _ATTRIBUTE.findall(source.lower()):
+        if key in ("class", "id", "role"):
+            names += (set(re.findall("[a-z]+", part)) for part in value.split())
+        elif key == "hidden" or (key == "style" and _HIDING_STYLE.search(value)):
             hides = True
-    return furniture, hides
+    named = None
+    for words in filter(QUALIFIERS.isdisjoint, names):
+        if words & FURNITURE_WORDS:
+            return "aside", hides
+        if "header" in words and words.isdisjoint(CONTENT_WORDS - {"main"}):
+            named = "header"
+        elif words and words <= CONTENT_WORDS:
+            named = named or "main"
+    return named, hides

@@ -99,6 +99,16 @@ def test_markup_corrects_the_comparison(spark):
     assert extracted(spark, pages) == [*stories, "1\nQuoted\n-1", "2\nQuoted\n-2"]
 
 
+def test_markup_decides_for_pages_without_neighbours(spark):
+    pages = [
+        '<div class="site-header">Site</div><div><p>Story</div><div id="footer">End</div>',
+        '<div>Welcome</div><div class="post-body"><p>Story<span class="ad"> Buy</span></div>',
+        "<form><div>Log in</div><article><p>Story</article></form>",
+        '<div class="sidebar-layout"><main><p>Story</p><div><a>Home</a></div></main></div>',
+    ]
+    assert extracted(spark, [(None, page) for page in pages]) == ["Story"] * len(pages)
+
+
 def test_odd_rows(spark):
     long = [f"line {number}" for number in range(50_000)]
     content = [(1, "http://a/1", None), (2, "http://a/2", ""), (3, None, "<p>x")]

@@ -10,15 +10,17 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from copy import copy
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-# A join side is broadcast only if it was measured to be within both limits.
+# A join side is broadcast only if it was measured to be within all three limits: its rows, its
+# files, and the uncompressed content of its texts and lists.
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 16 << 20
+BROADCAST_CONTENT_BYTES = 32 << 20
 
 # A backlog of files is streamed in batches of this size, so that a failure costs no more than one.
 BATCH_BYTES = 512 << 30
@@ -134,11 +136,15 @@ def shared_root(spark: SparkSession) -> Folder:
     if not root:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="postflow-")
-        context.setCheckpointDir(root)
+        root = _local_root()
     return Folder(spark, root) / "postflow"
 
 
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="postflow-")
+
+
 def run_folder(spark: SparkSession, label: str) -> Folder:
     """A new place for the tables and checkpoints of one run. It outlives the session."""
     return shared_root(spark) / f"{label}-{unique_name()}"
@@ -162,6 +168,20 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def _content_sizes(column: str, kind: DataType) -> Iterator[str]:
+    """SQL for the bytes in each part of a column that has no fixed size."""
+    if isinstance(kind, StringType | BinaryType):
+        yield f"coalesce(octet_length({column}), 0L)"
+    elif isinstance(kind, StructType):
+        for field in kind:
+            name = "`" + field.name.replace("`", "``") + "`"
+            yield from _content_sizes(f"{column}.{name}" if column else name, field.dataType)
+    elif isinstance(kind, ArrayType):
+        yield f"8L * coalesce(array_size({column}), 0)"
+        for size in _content_sizes("item", kind.elementType):
+            yield f"coalesce(aggregate({column}, 0L, (total, item) -> total + {size}), 0L)"
+
+
 class Saved:
     """An intermediate result, computed once and measured while it is written.
 
@@ -172,7 +192,8 @@ class Saved:
     def __init__(self, rows: DataFrame, compression: str | None = None, **measures: Column):
         spark = rows.sparkSession
         self._folder = Scratch(shared_root(spark))
-        watched, seen = observed(rows, **measures)
+        content = F.expr(f"sum({' + '.join(_content_sizes('', rows.schema)) or '0L'})")
+        watched, seen = observed(rows, content_bytes=content, **measures)
         watched.write.parquet(self._folder.path, compression=compression)
         if removals := _scope.get():
             removals.callback(self._folder.remove)
@@ -184,7 +205,11 @@ class Saved:
 
     @cached_property
     def is_small(self) -> bool:
-        return self.count <= BROADCAST_ROWS and self._folder.size() <= BROADCAST_BYTES
+        return (
+            self.count <= BROADCAST_ROWS
+            and (self.measures["content_bytes"] or 0) <= BROADCAST_CONTENT_BYTES
+            and self._folder.size() <= BROADCAST_BYTES
+        )
 
     def for_join(self) -> DataFrame:
         """The rows as a join side: broadcast if small, else a plain scan."""

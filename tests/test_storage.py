@@ -58,6 +58,12 @@ def test_only_a_side_within_both_limits_is_broadcast(
     assert ("Broadcast" in physical_plan(joined)) == (most_rows == 10 and most_bytes > 1)
 
 
+@pytest.mark.parametrize("wrapping", ["{}", "struct({})", "array(struct(array({})))"])
+def test_a_side_that_is_small_only_when_compressed_is_not_broadcast(spark, wrapping):
+    assert not Saved(spark.range(400).selectExpr(wrapping.format("repeat('x', 100000)"))).is_small
+    assert Saved(spark.range(400).selectExpr(wrapping.format("repeat('x', 1000)"))).is_small
+
+
 def test_a_version_is_committed_once_and_earlier_states_stay_readable(spark, folder):
     table = VersionedTable(folder, ENTRY)
     assert tuples(table.read()) == []

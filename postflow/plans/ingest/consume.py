@@ -168,5 +168,5 @@ def consume_without_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 
     folder = run_folder(spark, "moderated")
     settings = settings_in(folder, retained_log(data_dir), keep_position=True)
-    stored = _consume(spark, settings, enrich=admissible).stored()
+    stored = _consume(spark, settings, finish=admissible).stored()
     return stored.select(*POSITIONED_POST, "author_erased")

@@ -75,7 +75,7 @@ def stream_flag_spam(
     consumer = Consumer(
         spark,
         settings_in(folder, retained_log(data_dir), keep_position=True),
-        enrich=lambda messages: with_spam_score(messages.where("id IS NOT NULL"), model),
+        finish=lambda messages: with_spam_score(messages.where("id IS NOT NULL"), model),
     )
     consumer.run()
     return consumer.stored().select("msg_partition", "msg_offset", "id", "spam_score")

@@ -184,9 +184,10 @@ class KeyedTable(VersionedTable):
         return rows
 
     def _tidy(self, version: int) -> None:
-        if due := self._due(self._current(before=version)):
+        earlier = self._current(before=version)
+        if due := self._due(earlier):
             rows = self._newest(due)
-            if due[0].since == 0:
+            if due == earlier:
                 rows = rows.where("_deleted IS NULL")
             self._own.commit(self._in_key_ranges(rows), _Commit(due[-1].version, due[0].since).name)
         super()._tidy(version)

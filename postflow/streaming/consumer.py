@@ -33,8 +33,9 @@ class Consumer:
     """One consumer of a topic. A new one with the same settings goes on where the last stopped.
 
     ``positions`` are offsets to begin at when there is no checkpoint yet. ``enrich`` adds columns
-    to the decoded stream. ``handlers`` get every batch after the collection has, with the raw
-    records beside the posts, and the batch is committed only when they have all returned.
+    to the decoded stream. ``finish`` changes each batch on its way to the collection, where a join
+    can measure and split hot keys. ``handlers`` get every batch after the collection has, with the
+    raw records beside the posts, and the batch is committed only when they have all returned.
     With handlers, a quarantine or an archive, an error therefore always fails the batch.
     """
 
@@ -45,6 +46,7 @@ class Consumer:
         positions: DataFrame | None = None,
         enrich: Callable[[DataFrame], DataFrame] | None = None,
         handlers: Sequence[BatchFunction] = (),
+        finish: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self.spark = spark
         self.settings = settings
@@ -62,7 +64,7 @@ class Consumer:
         if settings.progress_log:
             self.progress = ProgressLog(Folder(spark, settings.progress_log), settings.name)
         self._start = settings.start_time if positions is None else positions
-        self._enrich = enrich
+        self._enrich, self._finish = enrich, finish
         self._sinks = [
             *([self._quarantine] if settings.quarantine else []),
             *([self._archive] if settings.archive else []),
@@ -160,7 +162,7 @@ class Consumer:
         return posts.drop(*(name for name in _RAW_COLUMNS if name not in kept))
 
     def _documents(self, posts: DataFrame, batch_id: int) -> DataFrame:
-        documents = self._without_raw(posts)
+        documents = self._without_raw(self._finish(posts) if self._finish else posts)
         if self._keeps_position:
             documents = documents.withColumn("batch_id", F.lit(batch_id).cast("long"))
         return documents

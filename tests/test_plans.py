@@ -20,9 +20,12 @@ JOINING_JOBS = (
     "backfill_failed_batches",
     "consume_without_removed",
     "ingest_latency_by_day",
+    "load_post_warehouse",
     "merge_post_history",
     "reposted_titles",
     "republish_failed_deliveries",
+    "retire_inactive_posts",
+    "search_stored_titles",
     "stream_author_sessions",
     "stream_flood_alerts",
     "track_post_edits",

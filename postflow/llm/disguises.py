@@ -148,6 +148,8 @@ TRANSDUCERS = (
         "@",
     ),
     Transducer(rf"(?<=\w){_DOT}(?=\w)", "."),
+    # An accented letter would cut an address short. Which plain one stands in does not matter.
+    Transducer("(?-i:[À-ÖØ-öø-ɏ])", "x"),
     # Two numbers side by side would be read as one that is too long, so they are parted.
     Transducer(
         r" (?<=[0-9]{13} )| (?<=[0-9] )(?=[0-9]{13}|(?:[0-9]{1,3}\.){3}[0-9])"

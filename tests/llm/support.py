@@ -20,9 +20,9 @@ ODD_TEXTS = [
     "a  ",
     "b",
     "It's  we'll\n\nTHEY'RE 12,345.6 -- done. ",
-    "tab\tend \x1c\x85 no\xa0break 　wide  line",
-    "ΟΔΟΣ İstanbul ǅ straße é ́x ﬁn",
-    "日本語のテキスト、句読点。 😀👩‍🚀 ﻿bom\x00nul",
+    "tab\tend \x1c\x85 no\xa0break \u3000wide \u2028line",
+    "ΟΔΟΣ İstanbul ǅ straße e\u0301 \u0301x ﬁn",
+    "日本語のテキスト、句読点。 😀👩\u200d🚀 \ufeffbom\x00nul",
     "a  <|endoftext|> b<|endoftext|>c <|startoftext|>. <|ENDOFTEXT|>",
     "x" * 30_000,
     "long text, of many words. " * 20_000,
@@ -42,7 +42,7 @@ def noise(count, pieces, longest=40, seed=0):
 
 
 def tokenizer_noise(count):
-    pieces = [*"  ab.,'sT1\n\té中\xa0<", "'re", "<|endoftext|>", "́", " ", "Σ"]
+    pieces = [*"  ab.,'sT1\n\té中\xa0<", "'re", "<|endoftext|>", "\u0301", "\u2003", "Σ"]
     return list(enumerate(noise(count, pieces), 1000))
 
 

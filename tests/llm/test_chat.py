@@ -57,7 +57,7 @@ def test_malformed_text_is_not_parsed(spark):
 
 
 def test_hostile_and_odd_turns_read_back(spark):
-    pieces = [*chat.CONTROL_STRINGS, *"[]<>\\/s\n$﻿😀", "INST]", "/s>"]
+    pieces = [*chat.CONTROL_STRINGS, *"[]<>\\/s\n$\ufeff😀", "INST]", "/s>"]
     roles = ["user", "assistant", "system", None, "assistant", "[SAYS]", "[\\ROLE]\n"]
     texts = [*noise(3000, pieces, 12), *ODD_TEXTS, "[<" * 100_000]
     content = [(at % 400 or None, at % 6 or None, roles[at % 7], t) for at, t in enumerate(texts)]

@@ -71,6 +71,7 @@ def test_plain_spans_equal_a_plain_search():
         ("email", "ann @ example . com"),
         ("email", "\N{CYRILLIC SMALL LETTER A}nn＠ex\N{GREEK SMALL LETTER ALPHA}mple．com"),
         ("email", "ﬁona\N{ZERO WIDTH SPACE}@exam\N{SOFT HYPHEN}ple.com"),
+        ("email", "josé.garcía@münchen.example"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot Seven"),
         ("ip", "١٩٢.٠.٢.١"),
@@ -107,7 +108,7 @@ def test_numbers_side_by_side_are_found_one_by_one():
 
 
 def test_skipping_harmless_lines_loses_nothing():
-    pieces = [*"a.\n -ＡK", "one", " two ", " at ", " dot ", "[at]", "(.)", " . ", "com", " AT "]
+    pieces = [*"aé.\n -ＡK", "one", " two ", " at ", " dot ", "[at]", "(.)", " . ", "com", " AT "]
     texts = noise(20_000, pieces, 14)
     wanted = {row: spans for row, text in enumerate(texts) if (spans := spans_in(text))}
     assert len(wanted) > 20 and spans_by_row(pa.array(texts)) == wanted

@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from postflow.llm.arrays import SLICE_BYTES, bounded_ranges, text_blocks
 from postflow.llm.corpus import hashed_texts, parts_for
 from postflow.llm.cuckoo import CuckooFilter, fingerprint
+from postflow.llm.workers import map_blocks
 from postflow.storage import empty_frame, lookup
 
 SHARD_BYTES = 1 << 20
@@ -116,11 +117,10 @@ class DigestIndex:
         return verified.selectExpr("doc_id", "keep_id", "coalesce(group_size, 0) AS group_size")
 
     def _changed(self, documents: DataFrame, kind: int) -> "DigestIndex":
-        schema = from_arrow_schema(_ROWS)
-        changes = hashed_texts(documents).mapInArrow(partial(_combine, kind, self.shards), schema)
+        changes = map_blocks(hashed_texts(documents), partial(_combine, kind, self.shards), _ROWS)
         by_shard = self.rows.union(changes).repartition("shard")
         ordered = by_shard.sortWithinPartitions("shard", "kind")
-        return replace(self, rows=ordered.mapInArrow(partial(_apply, self.shards), schema))
+        return replace(self, rows=map_blocks(ordered, partial(_apply, self.shards), _ROWS))
 
 
 @dataclass

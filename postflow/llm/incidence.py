@@ -22,6 +22,7 @@ from xxhash import xxh3_64_intdigest
 
 from postflow.llm.arrays import Lists, offsets_of, runs_of, text_blocks
 from postflow.llm.corpus import hashed_texts, parts_for
+from postflow.llm.workers import map_blocks, release_memory
 
 # Bytes of text behind one block.
 ROW_BLOCK_BYTES = 12 << 20
@@ -68,11 +69,10 @@ def incidence_rows(documents: DataFrame, width: int, percent: int) -> DataFrame:
     ``commonness`` is the mean logarithm of the number of documents that hold its shingles.
     """
     column_blocks, schema = parts_for(documents, COLUMN_BLOCK_BYTES), from_arrow_schema(_BLOCKS)
+    # A task that is run again must form the same blocks, in whatever order its rows arrive.
+    in_order = hashed_texts(documents).sortWithinPartitions("text_hash", "doc_id")
     return (
-        hashed_texts(documents)
-        # A task that is run again must form the same blocks, in whatever order its rows arrive.
-        .sortWithinPartitions("text_hash", "doc_id")
-        .mapInArrow(partial(_cut_into_blocks, width, column_blocks), schema)
+        map_blocks(in_order, partial(_cut_into_blocks, width, column_blocks), _BLOCKS)
         .groupBy("column_block")
         .applyInArrow(_merge_columns, schema)
         .groupBy("row_block")
@@ -178,6 +178,8 @@ def _merge_columns(block: pa.Table) -> pa.Table:
 
 
 def _rows_of(block: pa.Table, percent: int) -> pa.Table:
+    # The column blocks are done by now.
+    release_memory()
     layout = {name: part.values for name, part in block["layout"].drop_null()[0].items()}
     sizes = layout["n_shingles"].to_numpy()
     flat = {name: pc.list_flatten(block[name]) for name in ("height", "column", "row_set")}

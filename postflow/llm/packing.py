@@ -18,12 +18,12 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from postflow.llm.arrays import Lists, bounded_ranges, offsets_of, text_blocks
 from postflow.llm.chunks import distinct_chunks, opens_word
 from postflow.llm.corpus import texts
+from postflow.llm.workers import map_blocks
 
 # Within a block, equal words are tokenised once.
 BLOCK_BYTES = 40 << 20
@@ -79,7 +79,7 @@ def pack_documents(
     Other columns are ignored, and an empty table gives no rows.
     """
     packer = _Packer(Path(tokenizer).read_text(encoding="utf-8"), capacity, end_id, max_padding)
-    return texts(documents).mapInArrow(packer.pack, from_arrow_schema(_PIECES))
+    return map_blocks(texts(documents), packer.pack, _PIECES)
 
 
 def padded_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:

@@ -27,6 +27,7 @@ from xxhash import xxh32_intdigest
 from postflow.llm.arrays import Lists, bounded_ranges, compact, restore, runs_of, text_blocks
 from postflow.llm.chunks import distinct_chunks
 from postflow.llm.corpus import texts
+from postflow.llm.workers import map_blocks
 from postflow.storage import Saved
 
 BLOCK_BYTES = 40 << 20
@@ -74,7 +75,7 @@ class WordJob(Protocol):
 
 def by_distinct_words(documents: DataFrame, job: WordJob) -> DataFrame:
     """One row for each row of ``documents``: its ``doc_id`` and the job's columns."""
-    exploding = texts(documents).mapInArrow(partial(_explode, job), from_arrow_schema(_EXPLODED))
+    exploding = map_blocks(texts(documents), partial(_explode, job), _EXPLODED)
     source_task = F.expr("int(block >> 32)")
     exploded = Saved(exploding, compression="zstd", tasks=F.max(source_task) + 1)
     words = exploded.rows.where("words IS NOT NULL").select("block", "words")
@@ -87,7 +88,7 @@ def by_distinct_words(documents: DataFrame, job: WordJob) -> DataFrame:
         return _work_out(job, bucket)
 
     results = (
-        words.mapInArrow(partial(_address, buckets), from_arrow_schema(_WORDS))
+        map_blocks(words, partial(_address, buckets), _WORDS)
         .groupBy("bucket")
         .applyInArrow(work_out, from_arrow_schema(_RESULTS))
     )

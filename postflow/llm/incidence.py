@@ -45,7 +45,7 @@ _LAYOUT = pa.struct(
 _BLOCKS = pa.schema(
     {
         "row_block": pa.int64(),
-        "column_block": pa.int64(),
+        "column_block": pa.int32(),
         "column": _LONGS,
         "row_set": _INTS,
         "height": _INTS,
@@ -69,10 +69,13 @@ def incidence_rows(documents: DataFrame, width: int, percent: int) -> DataFrame:
     ``commonness`` is the mean logarithm of the number of documents that hold its shingles.
     """
     column_blocks, schema = parts_for(documents, COLUMN_BLOCK_BYTES), from_arrow_schema(_BLOCKS)
+    tasks = min(column_blocks, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # A task that is run again must form the same blocks, in whatever order its rows arrive.
     in_order = hashed_texts(documents).sortWithinPartitions("text_hash", "doc_id")
     return (
         map_blocks(in_order, partial(_cut_into_blocks, width, column_blocks), _BLOCKS)
+        # The blocks are of one size, so dealing them out in turn is more even than hashing.
+        .repartitionById(tasks, "column_block")
         .groupBy("column_block")
         .applyInArrow(_merge_columns, schema)
         .groupBy("row_block")
@@ -109,7 +112,7 @@ def _row_block(
     as_one_row = [pa.ListArray.from_arrays([0, len(part)], part) for part in layout]
     yield _blocks(
         row_block=[number],
-        column_block=[-1 - number],
+        column_block=_scramble(np.array([number])) % column_blocks,
         layout=pa.StructArray.from_arrays(as_one_row, type=_LAYOUT),
     )
     homes = ((columns >> 32) * np.uint64(column_blocks) >> 32).view(np.int64)
@@ -152,8 +155,8 @@ def _distinct_lists(holders: Lists) -> tuple[Lists, np.ndarray]:
 
 def _merge_columns(block: pa.Table) -> pa.Table:
     """Name each shared column after the rows that hold it, and count the columns of each name."""
-    if block["layout"].null_count == 0:
-        return block
+    riding = block["layout"].is_valid()
+    layouts, block = block.filter(riding), block.filter(pc.invert(riding))
     shingles = Lists.of(block["column"])
     order = np.argsort(shingles.values)
     _, parts = runs_of(shingles.values[order])
@@ -174,7 +177,8 @@ def _merge_columns(block: pa.Table) -> pa.Table:
     merged = _sum_weights(entries, np.ones(len(order), np.int64))
     starts, lengths = runs_of(row_blocks := merged.pop("row_block"))
     lists = {name: Lists(values, lengths).to_arrow() for name, values in merged.items()}
-    return pa.table(_blocks(row_block=row_blocks[starts], **lists))
+    replies = pa.table(_blocks(row_block=row_blocks[starts], **lists))
+    return pa.concat_tables([layouts.cast(_BLOCKS), replies])
 
 
 def _rows_of(block: pa.Table, percent: int) -> pa.Table:

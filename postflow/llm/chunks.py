@@ -5,12 +5,12 @@ full stop or comma. A chunk then tokenises alike wherever it stands, so the real
 which is far slower than this search, has to see each distinct chunk only once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-from postflow.llm.arrays import Lists
+from postflow.llm.arrays import Lists, bounded_ranges
 
 # First bytes of the white space characters beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -32,6 +32,13 @@ def distinct_chunks(slices: Sequence[pa.Array]) -> tuple[pa.Array, list[Lists]]:
     return (coded.chunk(0).dictionary if start else pa.array([], pa.string())), texts
 
 
+def as_strings(chunks: pa.Array) -> Iterator[list[str]]:
+    """The chunks as Python strings, a bounded number at a time."""
+    for some in bounded_ranges(chunks):
+        # Several times faster than converting them one by one.
+        yield chunks[some].to_numpy(zero_copy_only=False).tolist()
+
+
 def opens_word(chunk: str) -> bool:
     """True if a pre-tokenizer cuts before this chunk, whatever precedes it."""
     return chunk[0] == " " and chunk[1:2].isalnum()

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from postflow.llm.arrays import Lists, bounded_ranges, offsets_of, text_blocks
-from postflow.llm.chunks import distinct_chunks, opens_word
+from postflow.llm.arrays import Lists, offsets_of, text_blocks
+from postflow.llm.chunks import as_strings, distinct_chunks, opens_word
 from postflow.llm.corpus import texts
 from postflow.llm.workers import map_blocks
 
@@ -192,7 +192,7 @@ class _ChunkEncoder:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(self, chunks: pa.Array) -> Lists:
-        parts = [self._encode_all(chunks[some].to_pylist()) for some in bounded_ranges(chunks)]
+        parts = map(self._encode_all, as_strings(chunks))
         ids = np.concatenate([np.zeros(0, np.uint32), *parts])
         token_edges = offsets_of(self._token_bytes[ids])
         chunk_edges = offsets_of(pc.binary_length(chunks).to_numpy())

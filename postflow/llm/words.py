@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh32_intdigest
 
-from postflow.llm.arrays import Lists, bounded_ranges, compact, restore, runs_of, text_blocks
-from postflow.llm.chunks import distinct_chunks
+from postflow.llm.arrays import Lists, compact, restore, runs_of, text_blocks
+from postflow.llm.chunks import as_strings, distinct_chunks
 from postflow.llm.corpus import texts
 from postflow.llm.workers import map_blocks
 from postflow.storage import Saved
@@ -117,8 +117,8 @@ def _words_by_position(job: WordJob, slices: list[pa.Array]) -> tuple[list[str],
     """The distinct words, commonest first so that most slots are small, and each text's slots."""
     chunks, chunked_texts = distinct_chunks(slices)
     seen, numbers, lengths = defaultdict(count().__next__), [], []
-    for some in bounded_ranges(chunks):
-        for found in map(job.split, chunks[some].to_pylist()):
+    for some in as_strings(chunks):
+        for found in map(job.split, some):
             numbers.extend(map(seen.__getitem__, found))
             lengths.append(len(found))
     numbers, lengths = np.array(numbers, np.int64), np.array(lengths, np.int64)

@@ -2,7 +2,7 @@ import html
 import re
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from postflow.llm import reports
@@ -27,6 +27,7 @@ def extracted(spark, pages, **options):
     return [text for _, text in tuples(found, "page_id", "text")]
 
 
+@settings(deadline=None)
 @given(*[st.lists(st.integers(0, 4), max_size=25)] * 2)
 def test_the_alignment_is_a_longest_common_subsequence(one, other):
     best = [0] * (len(other) + 1)

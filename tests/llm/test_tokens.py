@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import tiktoken
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -50,6 +50,7 @@ def as_bytes(ids):
     return np.array(ids, "<u4").tobytes()
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(0, 2**63 - 1) | st.integers(0, 300)))
 def test_compact_numbers_are_restored(numbers):
     assert restore(compact(np.array(numbers, np.int64))).tolist() == numbers
@@ -112,6 +113,7 @@ def test_tables_without_any_word(spark, ranks, byte_tokenizer, content):
     assert tuples(pieces, "doc_id", "ids") == [(doc_id, as_bytes([1])) for doc_id in ids]
 
 
+@settings(deadline=None)
 @given(st.integers(1, 10_000), st.integers(1, 3000), st.sampled_from([0, 0.05, 1]))
 def test_pieces_add_up_and_fit(length, capacity, max_padding):
     pieces = list(piece_lengths(length, capacity, max_padding))

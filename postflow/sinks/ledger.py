@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postflow.functions.clock import DAY, MICROS
 from postflow.operators.joins import balanced_join
 from postflow.operators.sliding import SlidingWindow
-from postflow.storage import Folder, Saved, commit_once, empty_frame, materialize
+from postflow.storage import Folder, Saved, commit_once, empty_frame, observed
 
 DAY_MICROS = DAY * MICROS
 MAX_PERIODS = 64
@@ -50,10 +50,13 @@ class Ledger:
 
     def append(self, batch_id: int, events: DataFrame) -> DataFrame:
         """Add a batch, or the days of it that a crash left out, and return its events."""
-        arrived = materialize(events)
-        dated = arrived.selectExpr("*", f"{day_of('at')} AS day").hint("rebalance", "day")
-        commit_once(dated, self._folder, f"batch={batch_id}", partition_by=["day"])
-        return arrived
+        dated = events.selectExpr("*", f"{day_of('at')} AS day").hint("rebalance", "day")
+        watched, seen = observed(dated, days=F.collect_set("day"))
+        commit_once(watched, self._folder, f"batch={batch_id}", partition_by=["day"])
+        paths = [f"{self._folder}/day={day}/batch={batch_id}" for day in seen.get["days"]]
+        if not paths:
+            return empty_frame(self._folder.spark, self._schema)
+        return self._folder.spark.read.schema(self._schema).parquet(*paths)
 
     def before(self, batch_id: int, ranges: Iterable[tuple[int, int]]) -> DataFrame:
         """The events of earlier batches in these ranges of days, which include both ends."""

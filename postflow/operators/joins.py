@@ -18,13 +18,19 @@ LANE_SHARES = 4
 
 
 def balanced_join(
-    rows: DataFrame, side: DataFrame | Saved, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    side: DataFrame | Saved,
+    on: str | Sequence[str],
+    how: str = "inner",
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``side`` with few rows per key. ``how`` is inner or one of the left joins.
 
     A side that turns out small is broadcast. Otherwise keys are hashed to buckets, and the rows of
     each overfull bucket are dealt out to lanes that all get a copy of that bucket of the side.
-    Finding those buckets takes one more pass over ``rows``, so a stream is joined as it is.
+
+    Finding those buckets takes one more pass over ``rows``, so a stream is joined as it is. That
+    pass is saved if the side already says, in the column ``counted_in``, how many rows have a key.
     """
     keys = [on] if isinstance(on, str) else list(on)
     saved = side if isinstance(side, Saved) else Saved(side)
@@ -32,7 +38,8 @@ def balanced_join(
         return rows.join(saved.for_join(), keys, how)
 
     bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).alias("_bucket")
-    sizes = Saved(rows.groupBy(bucket).count(), total=F.sum("count"))
+    census, count = (saved.rows, F.sum(counted_in)) if counted_in else (rows, F.count("*"))
+    sizes = Saved(census.groupBy(bucket).agg(count.alias("count")), total=F.sum("count"))
     per_lane = LANE_SHARES * (sizes.measures["total"] or 0) // BUCKETS + 1
     lanes = sizes.rows.selectExpr("_bucket", f"int(ceil(count / {per_lane})) AS _lanes")
     # It has fewer than BUCKETS rows, whatever the data.

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.operators.joins import balanced_join
-from postflow.storage import materialize
+from postflow.storage import Saved, materialize
 
 # The holders of one token are compared in tiles of about this many by this many.
 TILE = 256
@@ -28,9 +28,9 @@ def overlapping_pairs(holdings: DataFrame, meet: Column | None = None) -> DataFr
         holdings, meet, shared = holdings.withColumn("cell", F.lit(0)), F.lit(True), "count(*)"
     else:
         shared = "count(DISTINCT token)"
-    crowded = materialize(_with_crowds(holdings))
+    crowded = Saved(_with_crowds(holdings))
     heaviest = (
-        crowded.groupBy("member")
+        crowded.rows.groupBy("member")
         .agg(
             F.expr("max((weight, token)) AS top"),
             F.expr("min((weight, token)) AS bottom"),
@@ -39,7 +39,7 @@ def overlapping_pairs(holdings: DataFrame, meet: Column | None = None) -> DataFr
         .where("top != bottom")
         .drop("bottom")
     )
-    light = balanced_join(crowded, heaviest, "member").where("token != top.token")
+    light = balanced_join(crowded.rows, heaviest, "member").where("token != top.token")
     both = "(a.held, a.member), (b.held, b.member)"
     proposed = (
         _meetings(light)
@@ -52,14 +52,18 @@ def overlapping_pairs(holdings: DataFrame, meet: Column | None = None) -> DataFr
         )
         .agg(F.expr(f"{shared} AS light_tokens"))
     )
+    # Unless the holdings can be broadcast, the look-ups pass over the pairs more than once.
+    if not crowded.is_small:
+        proposed = materialize(proposed)
     # The look-up starts from the quiet member, so a busy one's cells are not copied to each pair.
-    quiet_holds = F.expr("a.member = quiet AND a.token = left_out")
-    busy_holds = F.expr("b.member = busy AND b.token = left_out AND b.cell = a.cell")
+    quiet_holds = crowded.nested("a", quiet="member", left_out="token", cell="cell")
+    busy_holds = crowded.nested("b", busy="member", left_out="token", cell="cell")
     return (
-        proposed.join(crowded.alias("a"), quiet_holds, "left")
-        .join(crowded.alias("b"), busy_holds & meet, "left")
+        balanced_join(proposed, quiet_holds, ["quiet", "left_out"], "left")
+        .transform(balanced_join, busy_holds, ["busy", "left_out", "cell"], "left")
+        .withColumn("heavy_token", F.when(F.col("b").isNotNull() & meet, 1).otherwise(0))
         .groupBy(F.expr("least(quiet, busy) AS first"), F.expr("greatest(quiet, busy) AS second"))
-        .agg(F.expr("max(light_tokens + int(b.member IS NOT NULL)) AS shared"))
+        .agg(F.expr("max(light_tokens + heavy_token) AS shared"))
         .where("shared >= 2")
     )
 

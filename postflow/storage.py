@@ -217,8 +217,16 @@ class Saved:
 
     def renamed(self, *columns: str) -> "Saved":
         """The same files under other column names."""
+        return self._seen_as(self.rows.toDF(*columns))
+
+    def nested(self, name: str, **keys: str) -> "Saved":
+        """The same files with each row as one struct, and some columns beside it as join keys."""
+        beside = (F.col(column).alias(key) for key, column in keys.items())
+        return self._seen_as(self.rows.select(F.struct("*").alias(name), *beside))
+
+    def _seen_as(self, rows: DataFrame) -> "Saved":
         twin = copy(self)
-        twin.rows = self.rows.toDF(*columns)
+        twin.rows = rows
         return twin
 
     def discard(self) -> None:

@@ -81,3 +81,12 @@ def without_broadcasts(spark, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def unaided(spark, without_broadcasts):
+    """A session in which neither broadcasts nor adaptive execution relieve a hot key."""
+    alone = spark.newSession()
+    alone.conf.set("spark.sql.adaptive.enabled", False)
+    alone.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return alone

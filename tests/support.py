@@ -155,3 +155,9 @@ class Tables:
 
     def defined(self, name):
         return self.sql(definition(name))
+
+
+def task_sizes(result):
+    """How many of the rows each task of the last stage gives."""
+    tasks = result.selectExpr("spark_partition_id() AS task")
+    return [size for _, size in tuples(tasks.groupBy("task").count())]

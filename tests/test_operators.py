@@ -12,7 +12,7 @@ from postflow.operators.joins import balanced_join
 from postflow.operators.ordering import Ordering, block_of, number_rows, values_at_ranks
 from postflow.operators.overlap import overlapping_pairs
 from postflow.operators.sliding import SlidingWindow
-from tests.support import frame, tuples
+from tests.support import frame, task_sizes, tuples
 
 
 @pytest.fixture
@@ -108,17 +108,20 @@ def test_a_balanced_join_gives_the_rows_of_a_plain_one(spark, events, without_br
     assert tuples(balanced_join(events, side, "value", how)) == tuples(plain)
 
 
-def test_a_balanced_join_spreads_identical_rows_over_tasks(spark, without_broadcasts):
-    alone = spark.newSession()
-    alone.conf.set("spark.sql.adaptive.enabled", False)
-    alone.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    keys = alone.range(90_000, numPartitions=40).selectExpr("if(id % 3 = 0, 0, id) AS id")
-    tasks = balanced_join(keys, alone.range(90_000), "id").select(F.spark_partition_id())
-    sizes = [size for _, size in tuples(tasks.toDF("task").groupBy("task").count())]
+@pytest.mark.parametrize("counted_in", [None, "count"])
+def test_a_balanced_join_spreads_identical_rows_over_tasks(unaided, counted_in):
+    keys = unaided.range(90_000, numPartitions=40).selectExpr("if(id % 3 = 0, 0, id) AS id")
+    sizes = task_sizes(balanced_join(keys, keys.groupBy("id").count(), "id", counted_in=counted_in))
     assert sum(sizes) == 90_000
     assert max(sizes) < 90_000 / 5
 
 
+def test_a_side_with_counts_spares_the_pass_over_the_rows(unaided):
+    unreadable = unaided.range(9).selectExpr("bigint(raise_error('read too early')) AS id")
+    side = unaided.range(9).selectExpr("id", "1 AS uses")
+    assert balanced_join(unreadable, side, "id", counted_in="uses").columns == ["id", "uses"]
+
+
 def test_points_meet_the_intervals_that_hold_them(spark, dice):
     lengths = [-2, 0, 1, 15, 16, 17, 255, 256, 700, 2**40]
     spans = [(start, start + dice.choice(lengths)) for start in dice.sample(range(-600, 600), 80)]
@@ -142,6 +145,19 @@ def test_overlaps_are_exact_across_tiles(spark, dice, monkeypatch, without_broad
     assert tuples(found) == [pair for pair in shared if pair[2] >= 2]
 
 
+def test_a_token_is_shared_only_where_its_holders_meet(spark, dice, without_broadcasts):
+    held = {(dice.randrange(25), dice.randrange(4), dice.randrange(3)) for _ in range(200)}
+    holdings = [(*place, dice.randrange(6)) for place in sorted(held)]
+    shared = defaultdict(set)
+    for a, b in combinations(holdings, 2):
+        if a[1:3] == b[1:3] and abs(a[3] - b[3]) <= 1:
+            shared[a[0], b[0]].add(a[1])
+    table = frame(spark, "member int, token int, cell int, at int", holdings)
+    assert tuples(overlapping_pairs(table, F.expr("abs(a.at - b.at) <= 1"))) == sorted(
+        (*pair, len(tokens)) for pair, tokens in shared.items() if len(tokens) >= 2
+    )
+
+
 def test_a_token_that_everyone_holds_is_not_expanded(spark):
     """Its holders would make five thousand million pairs."""
     everyone = spark.range(100_000).toDF("member")

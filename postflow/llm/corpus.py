@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.llm.arrays import ROW_BYTES
+from postflow.operators.joins import balanced_join
 from postflow.sources.tables import table_path
 from postflow.storage import Saved
 
@@ -79,9 +80,8 @@ def keep_rows(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     identity = F.struct(
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash")
     )
-    judged = documents.select(F.struct("*").alias("row"), identity.alias("identity")).join(
-        contested.for_join(), "identity", "left"
-    )
+    named = documents.select(F.struct("*").alias("row"), identity.alias("identity"))
+    judged = balanced_join(named, contested, "identity", "left", counted_in="repeats")
     staying = judged.where("kept IS NULL").select("row")
     if contested.measures["repeated"]:
         first = F.expr("min_by(row, to_json(row)) AS row")

@@ -23,6 +23,7 @@ from postflow.llm.arrays import SLICE_BYTES, bounded_ranges, text_blocks
 from postflow.llm.corpus import hashed_texts, parts_for
 from postflow.llm.cuckoo import CuckooFilter, fingerprint
 from postflow.llm.workers import map_blocks
+from postflow.operators.joins import balanced_join
 from postflow.storage import empty_frame, lookup
 
 SHARD_BYTES = 1 << 20
@@ -55,12 +56,16 @@ def find_exact_copies(documents: DataFrame) -> DataFrame:
     Other columns are ignored, and an empty table gives no rows.
     """
     empty = DigestIndex.empty(documents.sparkSession, parts_for(documents, SHARD_BYTES))
-    groups = empty.insert(documents).entries.drop("content")
-    return (
-        _digested(documents)
-        .join(groups, "digest")
-        .withColumn("kept", F.expr("doc_id <=> keep_id AND text_hash = keep_hash"))
-        .select("doc_id", "keep_id", "group_size", "kept", "digest", "text_hash")
+    # Most texts have no copy and need no look-up. The index has counted the others, hot ones too.
+    copied = empty.insert(documents).entries.where("group_size > 1").drop("content")
+    placed = balanced_join(_digested(documents), copied, "digest", "left", counted_in="group_size")
+    return placed.selectExpr(
+        "doc_id",
+        "if(group_size IS NULL, doc_id, keep_id) AS keep_id",
+        "coalesce(group_size, 1) AS group_size",
+        "group_size IS NULL OR (doc_id <=> keep_id AND text_hash = keep_hash) AS kept",
+        "digest",
+        "text_hash",
     )
 
 
@@ -112,8 +117,8 @@ class DigestIndex:
         probes = asked.select(shard.alias("shard"), "digest").distinct().groupBy("shard")
         filters = self.rows.where(F.col("kind") == _FILTER).select("shard", "content")
         hits = probes.cogroup(filters.groupBy("shard")).applyInArrow(_probe, "digest binary")
-        candidates = lookup(self.entries.join(lookup(hits), "digest", "left_semi"))
-        verified = asked.join(candidates, ["digest", "content"], "left")
+        candidates = self.entries.join(lookup(hits), "digest", "left_semi")
+        verified = balanced_join(asked, candidates, ["digest", "content"], "left")
         return verified.selectExpr("doc_id", "keep_id", "coalesce(group_size, 0) AS group_size")
 
     def _changed(self, documents: DataFrame, kind: int) -> "DigestIndex":

@@ -4,10 +4,11 @@ import duckdb
 
 from postflow.definitions import definition
 from postflow.llm import reports
+from postflow.llm.corpus import keep_rows
 from postflow.llm.cuckoo import CuckooFilter
 from postflow.llm.exact_copies import DigestIndex, Entry, Shard, find_exact_copies
 from tests.llm.support import table
-from tests.support import assert_same_rows, rows, tuples
+from tests.support import assert_same_rows, rows, task_sizes, tuples
 
 
 def entry(number):
@@ -64,6 +65,21 @@ def test_odd_rows(spark, monkeypatch):
     assert rows(find_exact_copies(table(spark, []))) == []
 
 
+def test_a_text_in_half_of_the_rows_is_spread_over_tasks(unaided):
+    documents = unaided.range(8000, numPartitions=16).selectExpr(
+        "id AS doc_id", "if(id % 2 = 0, 'the same', string(id)) AS text"
+    )
+    found = find_exact_copies(documents)
+    assert max(task_sizes(found)) < 8000 / 3
+    assert tuples(found.groupBy("group_size", "kept").count()) == [
+        (1, True, 4000),
+        (4000, False, 3999),
+        (4000, True, 1),
+    ]
+    staying = keep_rows(documents.union(documents), found.union(found))
+    assert tuples(staying, "doc_id") == sorted([(7998,), *zip(range(1, 8000, 2))])
+
+
 def test_a_stored_index_takes_insertions_and_deletions(spark, tmp_path):
     def documents(numbers, shift=0):
         return table(spark, [(number + shift, f"Text {number}") for number in numbers])

@@ -25,7 +25,7 @@ from postflow.llm.corpus import expect_long_rows, whole_text
 from postflow.llm.page_lines import UNMARKED, Line, page_lines
 from postflow.operators.joins import balanced_join
 from postflow.operators.ordering import number_rows
-from postflow.storage import lookup, materialize
+from postflow.storage import materialize
 
 # However large a host is, a task compares this many of its pages at a time.
 PAGES_PER_STRETCH = 128
@@ -53,21 +53,23 @@ def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
         F.regexp_extract(whole_text("url"), _URL, 2).alias("path"),
     ).withColumn("page", F.xxhash64("host", "html"))
     # Only hashes of lines are sorted and compared. The pages themselves are read a second time.
-    compared = located.join(lookup(_shared_lines(located.where("host != ''"))), "page", "left")
+    outlines = materialize(
+        located.select("page", "host", "path", "html")
+        .mapInArrow(_outline, "page long, host string, path string, lines array<long>")
+        .withColumns({"outline": F.xxhash64("host", "lines"), "opening": F.get("lines", 0)})
+    )
+    shared = _shared_lines(outlines.where("host != '' AND size(lines) > 0"))
+    copies = outlines.groupBy("page", "outline").count()
+    verdicts = balanced_join(copies, shared, "outline", "left").drop("outline")
+    compared = balanced_join(located, verdicts, "page", "left", counted_in="count")
     return compared.select("page_id", "url", "html", "shared").mapInArrow(
         partial(_extract, use_markup),
         "page_id long, url string, text string, n_shared long, n_furniture long",
     )
 
 
-def _shared_lines(located: DataFrame) -> DataFrame:
-    """Each ``page`` with the positions of the lines that it has ``shared`` with its neighbours."""
-    outlines = materialize(
-        located.select("page", "host", "path", "html")
-        .mapInArrow(_outline, "page long, host string, path string, lines array<long>")
-        .where("size(lines) > 0")
-        .withColumns({"outline": F.xxhash64("host", "lines"), "opening": F.get("lines", 0)})
-    )
+def _shared_lines(outlines: DataFrame) -> DataFrame:
+    """Each ``outline`` with the positions of the lines that it has ``shared`` with neighbours."""
     distinct = outlines.groupBy("host", "opening", "outline").agg(
         F.expr("min(path) AS path"), F.expr("first(lines) AS lines")
     )
@@ -82,14 +84,12 @@ def _shared_lines(located: DataFrame) -> DataFrame:
     stretches = f"""explode(array_distinct(array(
         (place - 1) div {PAGES_PER_STRETCH}, (place + 1) div {PAGES_PER_STRETCH}
     ))) AS stretch"""
-    shared = (
+    return (
         number_rows(grouped, ["host"], "place", order=["template", "path", "outline"])
         .selectExpr("host", "outline", "lines", "place", stretches)
         .groupBy("host", "stretch")
         .applyInArrow(_compare_neighbours, "outline long, shared array<int>")
     )
-    by_page = outlines.select("page", "outline").distinct()
-    return balanced_join(by_page, shared, "outline").drop("outline")
 
 
 def _outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

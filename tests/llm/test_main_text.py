@@ -10,7 +10,7 @@ from postflow.llm.alignment import common_positions
 from postflow.llm.main_text import extract_main_text
 from postflow.llm.page_lines import page_lines
 from tests.llm.support import ordered, table
-from tests.support import rows, tuples
+from tests.support import rows, task_sizes, tuples
 
 PAGES = "page_id long, url string, html string"
 
@@ -121,6 +121,18 @@ def test_odd_rows(spark):
     assert rows(extract_main_text(table(spark, [], PAGES))) == []
 
 
+def test_a_page_in_half_of_the_rows_is_spread_over_tasks(unaided):
+    pages = unaided.range(4000, numPartitions=16).selectExpr(
+        "id AS page_id",
+        "concat('http://a.example/', id) AS url",
+        "concat('<p>Site<p>', if(id % 2 = 0, 'Not found', string(id))) AS html",
+    )
+    found = extract_main_text(pages)
+    assert max(task_sizes(found)) < 4000 / 3
+    wanted = [(at, str(at) if at % 2 else "Not found") for at in range(4000)]
+    assert tuples(found, "page_id", "text") == wanted
+
+
 def test_the_report_has_each_article(sample, corpus):
     wanted = []
     for page in corpus("pages"):

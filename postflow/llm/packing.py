@@ -83,15 +83,19 @@ def pack_documents(
 
 
 def padded_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
-    """Each ``sequence_id`` with its ``n_tokens``, the ``offsets`` of its pieces and its ``ids``."""
+    """Each ``sequence_id`` with its ``n_tokens``, the ``offsets`` of its pieces and its ``ids``.
+
+    The ids are padded to ``capacity``, unless their number is a power of two.
+    """
     in_order = F.expr("sort_array(collect_list(struct(offset, ids))) AS parts")
     content = F.expr("aggregate(parts.ids, X'', (so_far, more) -> concat(so_far, more))")
     padding = F.lit(pad_id.to_bytes(ID_BYTES, "little"))
+    width = F.expr(f"int(if(bit_count(n_tokens) = 1, n_tokens, {capacity}))")
     return (
         pieces.groupBy("sequence_id")
         .agg(F.expr("sum(length) AS n_tokens"), in_order)
         .withColumn("offsets", F.col("parts.offset"))
-        .withColumn("ids", F.rpad(content, ID_BYTES * capacity, padding))
+        .withColumn("ids", F.rpad(content, ID_BYTES * width, padding))
         .drop("parts")
     )
 

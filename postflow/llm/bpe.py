@@ -19,6 +19,9 @@ from postflow.llm.words import by_distinct_words
 # How byte-level vocabularies of the GPT-2 family split a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The pattern's classes that grow with Unicode, each with a character that has always been in it.
+_CLASS_EXAMPLES = {r"\p{L}": "x", r"\p{N}": "0", r"[^\s\p{L}\p{N}]": "#"}
+
 # The table of tokens is broadcast, so its size is limited.
 MAX_VOCABULARY_BYTES = 16 << 20
 
@@ -72,21 +75,40 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     return encoded.withColumn("decoded", F.when(whole, decoded))
 
 
+def _encoding(pattern: str, ranks: dict[bytes, int]) -> tiktoken.Encoding:
+    return tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def _stand_ins() -> dict[int, str]:
+    """For each character that tiktoken and regex class differently, one of tiktoken's class.
+
+    The two may know different versions of Unicode, and tiktoken does not show its own splits.
+    """
+    every = np.r_[:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")
+    single_bytes, table = {bytes([byte]): byte for byte in range(256)}, {}
+    for members, example in _CLASS_EXAMPLES.items():
+        outsiders = regex.sub(f"{members}+", "", every)
+        disputed = bytes(_encoding(members, single_bytes).encode_ordinary(outsiders)).decode()
+        table |= dict.fromkeys(map(ord, disputed), example)
+    return table
+
+
 class _WordIds:
     columns = "ids binary"
 
     def __init__(self, ranks: dict[bytes, int], pattern: str):
-        self._ranks, self._pattern = ranks, regex.compile(pattern)
+        self._ranks, self._pattern, self._stand_ins = ranks, regex.compile(pattern), _stand_ins()
 
     @cached_property
     def _merger(self) -> tiktoken.Encoding:
         """Takes whatever it is given for a single word."""
-        return tiktoken.Encoding(
-            "word", pat_str="(?s).+", mergeable_ranks=self._ranks, special_tokens={}
-        )
+        return _encoding("(?s).+", self._ranks)
 
     def split(self, chunk: str) -> list[str]:
-        return self._pattern.findall(chunk)
+        agreed = chunk if chunk.isascii() else chunk.translate(self._stand_ins)
+        if agreed == chunk:
+            return self._pattern.findall(chunk)
+        return [chunk[slice(*word.span())] for word in self._pattern.finditer(agreed)]
 
     def describe(self, words: Lists, source: pa.Array) -> list[np.ndarray]:
         return [words.values, words.lengths]

@@ -85,6 +85,14 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, small_blocks, ranks
     assert tuples(bpe.decode(encoded, ranks)) == ordered(wanted)
 
 
+def test_characters_of_any_unicode_version_split_as_in_the_library(spark, ranks, library):
+    """An apostrophe starts a word after a letter or a number, but not after anything else."""
+    codes = [*range(0xD800), *range(0xE000, 0x40000, 7)]
+    texts = [" ".join(f"{chr(code)}'s" for code in codes[part::50]) for part in range(50)]
+    wanted = [(at, as_bytes(library.encode_ordinary(text))) for at, text in enumerate(texts)]
+    assert tuples(bpe.encode(table(spark, list(enumerate(texts))), ranks)) == wanted
+
+
 def test_decoding_odd_lists(spark, ranks):
     a, b = ranks[b"a"], ranks[b"b"]
     lists = [(1, None), (2, b""), (3, as_bytes([a])[:3]), (4, as_bytes([a, 10**6]))]
@@ -168,3 +176,9 @@ def test_sequences_are_padded(spark, byte_tokenizer):
     one = [*library_ids(byte_tokenizer, ["a b"])[0], 1]
     wanted = [(0, 6, [0, 3], as_bytes([*one, *one, 7, 7]))]
     assert tuples(padded_sequences(pieces, capacity=8, pad_id=7)) == wanted
+
+
+def test_a_sequence_whose_length_is_a_power_of_two_is_not_padded(spark, byte_tokenizer):
+    pieces = pack_documents(table(spark, [(1, "a b c")]), byte_tokenizer, capacity=8)
+    ids = [*library_ids(byte_tokenizer, ["a b c"])[0], 1]
+    assert tuples(padded_sequences(pieces, capacity=8), "n_tokens", "ids") == [(4, as_bytes(ids))]

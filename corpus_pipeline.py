@@ -12,7 +12,7 @@ from postflow.llm.language import keep_known_languages, learn_profiles
 from postflow.llm.near_copies import JaccardJoin
 from postflow.llm.personal_data import redact_personal_data
 from postflow.llm.reports import packed_pieces
-from postflow.storage import run_folder, scratch_scope, write_table
+from postflow.storage import Folder, OwnCommits, run_folder, scratch_scope
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,14 +58,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply the stages to the table ``documents`` in a folder, and return the packed pieces.
 
-    Each stage's result is written below ``spark.checkpoint.dir`` and read again for the next, so a
-    lost executor never costs more than one stage. A stage's scratch tables go when it is done.
+    Each stage's result is written whole or not at all, and read again for the next, so a lost
+    executor never costs more than one stage. A stage's scratch tables go when it is done.
+
+    The results stay in ``work_dir``, which must serve this corpus alone, and a run that was cut
+    short carries on from there. Without it they go below ``spark.checkpoint.dir``, where each is
+    removed once the next is written.
     """
-    folder, docs = run_folder(spark, "corpus"), read_corpus(spark, sf_dir)
+    folder = Folder(spark, work_dir) if work_dir else run_folder(spark, "corpus")
+    results, docs = OwnCommits(folder), read_corpus(spark, sf_dir)
     for name, stage in STAGES:
-        with scratch_scope():
-            docs = write_table(stage(spark, docs, sf_dir), folder / name)
+        if not (folder / name).exists():
+            with scratch_scope():
+                results.commit(stage(spark, docs, sf_dir), name)
+        if not work_dir:
+            results.remove(set(folder.names()) - {name})
+        docs = spark.read.parquet((folder / name).path)
     return docs

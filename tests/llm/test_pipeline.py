@@ -67,6 +67,36 @@ def test_an_empty_table_passes_through(spark, stage):
     assert rows(STAGES[stage](spark, documents(spark, []), "")) == []
 
 
+@pytest.fixture
+def numbered(spark, folder):
+    """A folder whose documents are just the ids from 0 to 9."""
+    spark.range(10).toDF("doc_id").write.parquet((folder / "documents.parquet").path)
+    return folder.path
+
+
+def keeping(condition):
+    return lambda spark, docs, sf_dir: docs.where(condition)
+
+
+def test_a_run_that_was_cut_short_carries_on_at_the_failed_stage(spark, numbered, monkeypatch):
+    def run(first, second):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+        return tuples(corpus_pipeline.run(spark, numbered, f"{numbered}/work"))
+
+    failing = keeping("doc_id < 8 OR raise_error('made-up failure')")
+    with pytest.raises(Exception, match="made-up failure"):
+        run(keeping("doc_id % 2 = 0"), failing)
+    assert run(failing, keeping("doc_id > 4")) == [(6,), (8,)]
+
+
+def test_without_a_work_folder_only_the_last_result_stays(spark, folder, numbered, monkeypatch):
+    stages = [("first", keeping("doc_id < 0")), ("second", keeping("true"))]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    monkeypatch.setattr(corpus_pipeline, "run_folder", lambda *_: folder / "run")
+    assert tuples(corpus_pipeline.run(spark, numbered), "doc_id") == []
+    assert (folder / "run").names() == ["second"]
+
+
 def test_the_sample_ends_as_one_clean_document_per_group(sample, corpus, byte_tokenizer):
     content = sorted((row["doc_id"], row["text"]) for row in corpus("documents"))
     known = STAGES["language_id"](sample.spark, read_corpus(sample.spark, sample.path), "")

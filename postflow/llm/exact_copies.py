@@ -58,6 +58,8 @@ def find_exact_copies(documents: DataFrame) -> DataFrame:
     empty = DigestIndex.empty(documents.sparkSession, parts_for(documents, SHARD_BYTES))
     # Most texts have no copy and need no look-up. The index has counted the others, hot ones too.
     copied = empty.insert(documents).entries.where("group_size > 1").drop("content")
+    # Otherwise every task of the index would save its few rows as a file of their own.
+    copied = copied.hint("rebalance")
     placed = balanced_join(_digested(documents), copied, "digest", "left", counted_in="group_size")
     return placed.selectExpr(
         "doc_id",

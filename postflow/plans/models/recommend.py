@@ -10,10 +10,11 @@ from postflow.operators.graphs import both_ways
 from postflow.operators.ordering import Ordering
 from postflow.operators.picking import top_rows
 from postflow.operators.posts import with_stamp
+from postflow.operators.pulls import strongest_pulls
 from postflow.plans.models.common import TRAINING_END, publish
 from postflow.plans.networks.channels import audiences, channel_ties
 from postflow.sources.tables import read_table
-from postflow.storage import Saved, lookup, materialize, run_folder
+from postflow.storage import Saved, materialize, run_folder
 
 
 class ChannelRecommender:
@@ -53,32 +54,33 @@ class ChannelRecommender:
     def suggest(self, most_popular: DataFrame) -> DataFrame:
         """Each author's best new channels, with ``place`` and ``affinity``.
 
-        A channel that nothing of theirs points to can only win by popularity, so ranking those
-        pointed to together with :meth:`most_popular` is the same as ranking all channels.
+        A channel that nothing of theirs points to can only win by popularity, so ranking the best
+        of those pointed to together with :meth:`most_popular` is the same as ranking all channels.
         """
+        channels = self._channels.for_join()
+        popularity = f"{self.POPULARITY_WEIGHT}D / (1 + standing)"
         share = "weight / sum(weight) OVER (PARTITION BY src)"
-        pointers = both_ways(channel_ties(self._audience)).selectExpr(
-            "src", "dst", f"pow({share}, 2) AS pull"
+        pointers = (
+            both_ways(channel_ties(self._audience))
+            .selectExpr("src", "dst AS subreddit", f"pow({share}, 2) AS pull")
+            .join(self._channels.renamed("src", "source").for_join(), "src")
+            .join(channels, "subreddit")
+            .selectExpr("source AS src", "standing AS dst", "pull", f"{popularity} AS bonus")
         )
-        # Every channel also points to itself, which brings visited and popular ones into the sum.
-        loops = self._channels.rows.selectExpr(
-            "subreddit", "subreddit", "0D", "explode(array(true, false))"
+        visits = self._audience.join(channels, "subreddit").selectExpr(
+            "author AS member", "standing AS node"
         )
-        pointers = lookup(pointers.withColumn("visited", F.lit(True)).union(loops))
-        # With an author's rows in one task, a broadcast of the pointers leaves no more to shuffle.
+        popular = most_popular.join(channels, "subreddit")
         rated = (
-            self._audience.selectExpr("author", "subreddit AS src", "true AS visited")
-            .union(most_popular.selectExpr("author", "subreddit", "false"))
+            strongest_pulls(visits, pointers, self._count)
+            .toDF("author", "standing", "affinity")
+            .union(popular.selectExpr("author", "standing", popularity))
             .repartition("author")
-            .join(pointers, ["src", "visited"])
-            .groupBy("author", F.col("dst").alias("subreddit"))
-            .agg(F.expr("sum(pull) AS pull"), F.expr("bool_or(visited AND src = dst) AS visited"))
-            .where("NOT visited")
-            .join(self._channels.for_join(), "subreddit")
-            .selectExpr("*", f"pull + {self.POPULARITY_WEIGHT}D / (1 + standing) AS affinity")
+            .groupBy("author", "standing")
+            .agg(F.expr("max(affinity) AS affinity"))
         )
         best = top_rows(rated, ["author"], [F.desc("affinity"), "standing"], self._count)
-        return best.select("author", "place", "subreddit", "affinity")
+        return best.join(channels, "standing").select("author", "place", "subreddit", "affinity")
 
 
 def recommend_channels(

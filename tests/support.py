@@ -3,7 +3,7 @@
 import json
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout, suppress
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from io import StringIO
@@ -12,12 +12,14 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from postflow.definitions import definition
 from postflow.schemas import TABLES
 from postflow.sources.tables import read_table
+from postflow.storage import unique_name
 
 MONDAY = datetime(2025, 4, 14, tzinfo=UTC)
 BACKGROUND = ThreadPoolExecutor(6)
@@ -161,3 +163,22 @@ def task_sizes(result):
     """How many of the rows each task of the last stage gives."""
     tasks = result.selectExpr("spark_partition_id() AS task")
     return [size for _, size in tuples(tasks.groupBy("task").count())]
+
+
+@contextmanager
+def measured(spark):
+    """After the block, the rows that this thread's jobs ``read``, and the bytes ``shuffled``."""
+    context, tag, totals = spark.sparkContext, unique_name(), Counter()
+    context.addJobTag(tag)
+    try:
+        yield totals
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    for number in {number for job in jobs for number in job.stageIds}:
+        # Spark forgets skipped stages first.
+        with suppress(Py4JJavaError):
+            stage = core.statusStore().lastStageAttempt(number)
+            totals.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteBytes())

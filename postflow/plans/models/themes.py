@@ -1,15 +1,14 @@
 """What titles are about, and how that shifts from week to week."""
 
-import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import IDF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postflow.functions.clock import utc_week
 from postflow.functions.text import distinct_terms
+from postflow.operators.mixture import fit_mixture
 from postflow.operators.ordering import Ordering
 from postflow.operators.picking import top_rows
 from postflow.operators.posts import earliest_posts
@@ -38,31 +37,24 @@ class ThemeModel:
         self._words = self._mixture = None
         if posts.isEmpty():
             return
-        rarity = IDF(minDocFreq=2, inputCol="counts", outputCol="features")
-        self._words = PipelineModel([hashing, rarity.fit(hashing.transform(posts))])
-        usable = self._with_features(posts).where("mass > 0").fillna("", "subreddit")
-        titles = Saved(_first_guess(usable, themes), mass=F.sum("mass"))
+        idf = IDF(minDocFreq=2, inputCol="counts", outputCol="features")
+        rarity = idf.fit(hashing.transform(posts))
+        self._words = PipelineModel([hashing, rarity])
+        # Saved before the filter and the first guess, each of which would hash the words again.
+        slots = F.when(F.col("known"), _slots("counts")).alias("slots")
+        hashed = Saved(self._with_features(posts).select("id", "subreddit", slots))
+        usable = hashed.rows.where("slots IS NOT NULL").fillna("", "subreddit")
+        titles = Saved(_first_guess(usable, themes))
+        hashed.discard()
         if titles.count:
-            # Half of an average theme is spread evenly, or rare words would pin titles in place.
-            smoothing = titles.measures["mass"] / (themes * hashing.getNumFeatures())
-            self._mixture = self._learn(titles.rows, NaiveBayes(smoothing=smoothing))
-
-    def _learn(self, titles: DataFrame, learner: NaiveBayes) -> NaiveBayesModel:
-        labelled = titles
-        for _ in range(RUNAWAY_ITERATIONS):
-            fitted = learner.fit(labelled)
-            # Thresholds equal to the priors cancel them, or large themes would swallow small ones.
-            mixture = fitted.setThresholds(np.exp(fitted.pi.toArray()).tolist())
-            moved = mixture.transform(labelled).agg(F.expr("avg(int(prediction != label))"))
-            if moved.first()[0] <= self.SETTLED:
-                return mixture
-            labelled = mixture.transform(titles).selectExpr("features", "prediction AS label")
-        raise ArithmeticError(f"the themes have not settled in {RUNAWAY_ITERATIONS} passes")
+            self._mixture = fit_mixture(
+                titles.rows, themes, rarity.idf.toArray(), self.SETTLED, RUNAWAY_ITERATIONS
+            )
+        titles.discard()
 
     def _with_features(self, posts: DataFrame) -> DataFrame:
-        weights = F.unwrap_udt("features")["values"]
-        mass = F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight)
-        return self._words.transform(posts).withColumn("mass", mass)
+        known = F.array_max(F.unwrap_udt("features")["values"]) > 0
+        return self._words.transform(posts).withColumn("known", known)
 
     def label(self, posts: DataFrame) -> DataFrame:
         """Add the likeliest ``theme`` of each post's ``terms``, and that ``confidence``.
@@ -74,19 +66,26 @@ class ThemeModel:
         likeliest = F.get(vector_to_array("probability"), F.col("prediction").cast("int"))
         return self._mixture.transform(self._with_features(posts)).select(
             *posts.columns,
-            F.expr(f"if(mass > 0, int(prediction), {NO_THEME}) AS theme"),
-            F.when(F.col("mass") > 0, likeliest).alias("confidence"),
+            F.expr(f"if(known, int(prediction), {NO_THEME}) AS theme"),
+            F.when(F.col("known"), likeliest).alias("confidence"),
         )
 
 
+def _slots(counts: str) -> Column:
+    """The slots of a sparse vector of counts, each as often as it is counted."""
+    slots, times = (F.unwrap_udt(counts)[part] for part in ("indices", "values"))
+    repeated = F.flatten(F.zip_with(slots, times.cast("array<int>"), F.array_repeat))
+    return F.when(F.array_max(times) > 1, repeated).otherwise(slots)
+
+
 def _first_guess(titles: DataFrame, themes: int) -> DataFrame:
     """Deal all channels out to the themes, busiest first. If they are few, deal parts of them."""
     sizes = materialize(titles.groupBy("subreddit").count())
     busiest_first = Ordering([], "subreddit", block=-F.col("count"))
     channels = Saved(busiest_first.sum_before(sizes, F.lit(1), "place"))
     part = f"pmod(xxhash64(id), {max(1, themes // max(1, channels.count))})"
-    label = f"double((place + {channels.count} * {part}) % {themes}) AS label"
-    return titles.join(channels.for_join(), "subreddit").selectExpr("features", "mass", label)
+    label = f"int((place + {channels.count} * {part}) % {themes}) AS label"
+    return titles.join(channels.for_join(), "subreddit").selectExpr("slots", label)
 
 
 def theme_keywords(labelled: DataFrame) -> DataFrame:

@@ -5,12 +5,28 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postflow.storage import lookup
+
+# A key with more rows than this is thinned out where they lie, before they meet in one task.
+CROWD = 1_000
+
 
 def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's greatest row by ``order``. Nulls are lowest, and text sorts by code point."""
     return _extreme_row(F.max, rows, keys, order)
 
 
+def greatest_row_in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like :func:`greatest_row`, but its one shuffle leaves a range of keys in each partition.
+
+    The rows are read several times.
+    """
+    crowded = lookup(rows.groupBy(*keys).count().where(F.col("count") > CROWD).select(*keys))
+    thinned = greatest_row(rows.join(crowded, list(keys), "left_semi"), keys, order)
+    contenders = rows.join(crowded, list(keys), "left_anti").unionByName(thinned)
+    return greatest_row(contenders.repartitionByRange(*keys), keys, order)
+
+
 def least_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's least row, in the order of :func:`greatest_row`."""
     return _extreme_row(F.min, rows, keys, order)

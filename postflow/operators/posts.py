@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.operators.picking import greatest_row, least_row
+from postflow.operators.picking import greatest_row, greatest_row_in_ranges, least_row
 
 
 def with_stamp(documents: DataFrame) -> DataFrame:
@@ -11,11 +11,15 @@ def with_stamp(documents: DataFrame) -> DataFrame:
     return documents.withColumn("stamp", F.coalesce("processing_time", "time_stamp"))
 
 
-def latest_posts(documents: DataFrame, *columns: str) -> DataFrame:
-    """``id``, ``stamp`` and ``columns`` of each id's newest document. No stamp counts as oldest."""
+def latest_posts(documents: DataFrame, *columns: str, in_ranges: bool = False) -> DataFrame:
+    """``id``, ``stamp`` and ``columns`` of each id's newest document. No stamp counts as oldest.
+
+    With ``in_ranges``, each partition of the result holds a range of ids.
+    """
     rows = with_stamp(documents).where("id IS NOT NULL")
     rows = rows.select("id", "stamp", "object_id", *columns)
-    return greatest_row(rows, ["id"], ["stamp", "object_id"]).drop("object_id")
+    pick = greatest_row_in_ranges if in_ranges else greatest_row
+    return pick(rows, ["id"], ["stamp", "object_id"]).drop("object_id")
 
 
 def earliest_posts(documents: DataFrame, *columns: str) -> DataFrame:

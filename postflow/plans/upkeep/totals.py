@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from postflow.functions.clock import as_utc, utc_day
 from postflow.operators.codec import flatten
-from postflow.operators.picking import greatest_row
 from postflow.sinks.versioned import KeyedTable
 from postflow.sources.tables import read_table
 from postflow.storage import Folder, run_folder
@@ -58,12 +57,11 @@ class DailyTotals:
 
     def load(self, sightings: DataFrame) -> None:
         """Take in a load of the feed. Loading it again changes no row."""
-        latest = greatest_row(flatten(sightings).select("id", *_RECENCY), ["id"], _RECENCY)
         version = self._posts.next_version()
         # The load before is still open only if it was cut short.
         if self.table.next_version() < version:
             self._apply(version - 1)
-        newer = self._posts.superseding(latest, _RECENCY)
+        newer = self._posts.superseding(flatten(sightings).select("id", *_RECENCY), _RECENCY)
         self._posts.upsert(version, newer.withColumnRenamed("stored", "replaced"))
         self._apply(version)
 

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postflow.operators.picking import greatest_row, top_rows
-from postflow.storage import Folder, OwnCommits, Saved, empty_frame
+from postflow.operators.picking import greatest_row
+from postflow.storage import Folder, OwnCommits, Saved, empty_frame, lookup
 
 # A keyed table is kept in about this many commits at most.
 COMPACT_AFTER = 16
@@ -140,36 +140,62 @@ class KeyedTable(VersionedTable):
     def replace(self, version: int, rows: DataFrame) -> bool:
         return super().replace(version, self._in_key_ranges(rows))
 
-    def superseding(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """The rows that are new, or greater in ``order`` than the one now ``stored``."""
+    def superseding(self, rows: DataFrame, order: Sequence[str], *columns: str) -> DataFrame:
+        """Each key's greatest row in ``order``, if it is new or greater than the one now stored.
+
+        That one's ``order`` and further ``columns`` are added as the struct ``stored``.
+        """
         stored = self.read()
         if self.versions():
             incoming = Saved(rows)
-            rows = incoming.rows
-            stored = self.around(rows).join(incoming.for_join(), self.keys, "left_semi")
-        stored = stored.selectExpr(*self.keys, "struct(*) AS stored")
+            rows, stored = incoming.rows, self.around(incoming.rows)
+            if incoming.is_small:
+                stored = stored.join(incoming.for_join(), self.keys, "left_semi")
+        stored = stored.select(*self.keys, F.struct(*order, *columns).alias("stored"))
         greater = F.struct(*order) > F.struct(*(f"stored.{name}" for name in order))
-        return rows.join(stored, self.keys, "left").where(F.isnull("stored") | greater)
+        # The join needs no shuffle of these rows beyond the one that picks them.
+        latest = greatest_row(rows, self.keys, order)
+        return latest.join(stored, self.keys, "left").where(F.isnull("stored") | greater)
 
     def around(self, rows: DataFrame) -> DataFrame:
         """The stored rows in a few ranges that cover these rows' first key, which must be text."""
         key = self.keys[0]
-        cut = f"transform(sequence(0, {PREFIX_LENGTH}), size -> left({key}, size))"
-        prefixes = rows.selectExpr(f"posexplode({cut}) AS (size, prefix)").distinct()
-        narrowest = (
-            top_rows(prefixes, ["size"], ["prefix"], KEY_RANGES + 1)
-            .groupBy("size")
-            .agg(F.expr("collect_list(prefix) AS prefixes"))
-            .where(F.size("prefixes") <= KEY_RANGES)
-            .agg(F.max_by("prefixes", "size"))
-            .first()[0]
-        )
-        ranges = map(F.col(key).startswith, narrowest or [])
+        cuts = [F.left(key, F.lit(size)) for size in range(PREFIX_LENGTH + 1)]
+        # Sketches rule out the lengths with far too many prefixes, so those are never gathered.
+        estimates = rows.agg(*(F.hll_sketch_estimate(F.hll_sketch_agg(cut)) for cut in cuts))
+        short = [cut for cut, found in zip(cuts, estimates.first()) if found <= 2 * KEY_RANGES]
+        gathered = rows.agg(*map(F.collect_set, short)).first()
+        narrowest = [prefixes for prefixes in gathered if len(prefixes) <= KEY_RANGES][-1]
+        ranges = map(F.col(key).startswith, narrowest)
         return self.read().where(reduce(or_, ranges, F.lit(False)))
 
     def read(self, before: int | None = None) -> DataFrame:
         return self._without_deleted(self._newest(self._current(before)))
 
+    def read_whole(self) -> DataFrame:
+        """Like :meth:`read` for a reader of all rows: only their keys and positions are shuffled.
+
+        The outdated rows are found at once, and kept as bit masks over each file.
+        """
+        commits = self._current(None)
+        if len(commits) < 2:
+            return self.read()
+        placed = self._load(commits, self._stored).selectExpr(
+            "*",
+            "xxhash64(_metadata.file_path) AS _file",
+            "_metadata.row_index div 64 AS _word",
+            "int(_metadata.row_index % 64) AS _bit",
+        )
+        newer = self._load(commits[1:], self._stored).selectExpr(*self.keys, "_version AS _later")
+        masks = (
+            placed.join(newer, self.keys)
+            .where("_version IS NULL OR _version < _later")
+            .groupBy("_file", "_word")
+            .agg(F.expr("bit_or(shiftleft(1L, _bit)) AS _mask"))
+        )
+        masked = placed.join(lookup(masks), ["_file", "_word"], "left")
+        return self._without_deleted(masked.where("_mask IS NULL OR getbit(_mask, _bit) = 0"))
+
     def changes(self, version: int) -> DataFrame:
         """The rows that the latest commit, of this version, added or changed."""
         return self._without_deleted(self._load([_Commit(version, version)], self._stored))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions.clock import hour_start
 from postflow.operators.codec import decode
-from postflow.operators.picking import greatest_row, top_rows
+from postflow.operators.picking import top_rows
 from postflow.operators.sliding import SlidingWindow
 from postflow.schemas import POSITION, POST, subset
 from postflow.sinks.ledger import Ledger
@@ -87,7 +87,7 @@ class TopPosts(LiveView):
         return posts.selectExpr(*fields, "msg_timestamp AS as_of", *POSITION)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        newer = self._posts.superseding(greatest_row(batch, ["id"], self._RECENCY), self._RECENCY)
+        newer = self._posts.superseding(batch, self._RECENCY)
         self._posts.upsert(batch_id, newer)
         changed = self._entries(self._posts.changes(batch_id))
         listed = self.table.read(before=batch_id).drop("place")

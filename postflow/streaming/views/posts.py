@@ -6,7 +6,6 @@ from pyspark.sql.types import StructType
 
 from postflow.functions.clock import MICROS, MINUTE
 from postflow.operators.codec import decode
-from postflow.operators.picking import greatest_row
 from postflow.operators.posts import latest_posts
 from postflow.operators.sliding import SlidingWindow
 from postflow.schemas import ENVELOPE, POST, POST_FIELDS, subset
@@ -34,19 +33,19 @@ class CurrentPosts(LiveView):
 
     def seed(self, documents: DataFrame) -> None:
         """Start, before the first batch, from each post's newest document in a collection."""
-        posts = latest_posts(documents, *POST_FIELDS[1:]).withColumn("origin", F.lit("kept"))
-        self.table.replace(0, posts.to(self.table.schema))
+        posts = latest_posts(documents, *POST_FIELDS[1:], in_ranges=True)
+        self.table.upsert(0, posts.withColumn("origin", F.lit("kept")).to(self.table.schema))
 
     def plan(self, records: DataFrame) -> DataFrame:
         return decode(records).where("id IS NOT NULL").select(*POST_FIELDS, *self._RECENCY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        newer = self.table.superseding(greatest_row(batch, ["id"], self._RECENCY), self._RECENCY)
+        newer = self.table.superseding(batch, self._RECENCY, "origin")
         origin = "if(stored.origin IN ('kept', 'replaced'), 'replaced', 'inserted') AS origin"
         self.table.upsert(batch_id + 1, newer.selectExpr("*", origin))
 
     def read(self) -> DataFrame:
-        return self.table.read().select(*POST_FIELDS, "origin")
+        return self.table.read_whole().select(*POST_FIELDS, "origin")
 
 
 def consume_upsert_by_id(spark: SparkSession, data_dir: str) -> DataFrame:

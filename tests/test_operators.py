@@ -11,6 +11,7 @@ from postflow.operators.intervals import join_coverage, join_intervals
 from postflow.operators.joins import balanced_join
 from postflow.operators.ordering import Ordering, block_of, number_rows, values_at_ranks
 from postflow.operators.overlap import overlapping_pairs
+from postflow.operators.picking import greatest_row_in_ranges
 from postflow.operators.sliding import SlidingWindow
 from tests.support import frame, task_sizes, tuples
 
@@ -163,3 +164,9 @@ def test_a_token_that_everyone_holds_is_not_expanded(spark):
     everyone = spark.range(100_000).toDF("member")
     holdings = everyone.selectExpr("member", "explode(array(-1, member div 2)) AS token")
     assert overlapping_pairs(holdings).count() == 50_000
+
+
+def test_crowded_and_rare_keys_alike_keep_their_greatest_row(events, groups, monkeypatch):
+    monkeypatch.setattr("postflow.operators.picking.CROWD", 20)
+    picked = greatest_row_in_ranges(events, ["key"], ["at"])
+    assert tuples(picked) == sorted((key, *group[-1]) for key, group in groups.items())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postflow.sinks.versioned import KeyedTable, VersionedTable
 from postflow.storage import Folder, Saved, commit_once, scratch_scope, shared_root
-from tests.support import frame, physical_plan, tuples
+from tests.support import frame, measured, physical_plan, tuples
 
 ENTRY = "key string, value int"
 
@@ -106,6 +106,7 @@ def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, folder, m
             table.exchange(version, frame(spark, ENTRY, list(changes.items())), gone)
             expected = {key: value for key, value in before.items() if key not in deleted} | changes
             assert tuples(table.read()) == sorted(expected.items())
+            assert tuples(table.read_whole()) == sorted(expected.items())
         assert tuples(table.read(before=len(steps))) == sorted(before.items())
         # Small changes are folded among themselves, and never cause the bulk to be rewritten.
         assert len(table.folder.names()) <= 4 and (0 in table.versions()) == bool(bulk)
@@ -127,3 +128,12 @@ def test_a_small_look_up_scans_part_of_the_table(spark, folder):
     assert sorted(row.value for row in found.collect()) == [100_007, 499_999]
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() <= 100_000
+
+
+def test_the_ranges_of_a_large_look_up_are_found_without_shuffling_its_keys(spark, folder):
+    table = KeyedTable(folder, ENTRY, ["key"])
+    table.replace(0, frame(spark, ENTRY, [("a1", 1), ("z", 2)]))
+    with measured(spark) as work:
+        found = table.around(spark.range(0, 50_000, 1, 2).selectExpr("md5(string(id)) AS key"))
+    assert tuples(found) == [("a1", 1)]
+    assert 0 < work["shuffled"] < 250_000

@@ -1,6 +1,7 @@
 """Live views give the same result however their input arrives, and across crashes."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,6 +19,7 @@ from tests.support import (
     at,
     crashing_after,
     land,
+    measured,
     post,
     record,
     rows,
@@ -137,3 +139,24 @@ def test_a_bounded_memory_lets_old_copies_through_but_loses_nothing(folder, forg
     arrive(view, [record(2, post("b"), sent=at(days=-400))]).run()
     arrive(view, [record(3, post("a"))]).run()
     assert tuples(view.read(), "id") == list(zip(stored))
+
+
+def test_a_current_post_is_shuffled_once_on_its_way_in_and_out(spark, tmp_path):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    title = "array_join(transform(sequence(0, 15), n -> sha2(string(16 * id + n), 512)), '')"
+
+    def posts(first, last):
+        named = ("string(id) AS id", f"{title} AS title", "string(id) AS object_id")
+        documents = spark.range(first, last).selectExpr(*named)
+        return documents.to(TABLES["stored_posts"].toNullable())
+
+    view = CurrentPosts(Folder(spark, tmp_path))
+    with measured(spark) as work:
+        view.seed(posts(0, 2_000))
+        for batch in range(2):
+            sent = (f"timestamp({batch}) msg_timestamp", "0 msg_partition", "0L msg_offset")
+            view.apply(posts(1_500, 2_500).selectExpr("*", *sent), batch)
+        origins = Counter(row["origin"] for row in rows(view.read()))
+    assert origins == {"kept": 1_500, "replaced": 500, "inserted": 500}
+    assert 0 < work["shuffled"] < 1.25 * 4_000 * 2_048
